@@ -37,14 +37,17 @@ def dedupe_keep_first(df: DataFrame, key: Sequence[str] | None, order: Sequence[
                            for c in df.columns])
 
 
-def row_ordinal(df: DataFrame, order: str, name: str = "ordinal",
+def row_ordinal(df: DataFrame, order: str | Sequence[str], name: str = "ordinal",
                 rows_per_bucket: int = 2_000_000) -> DataFrame:
-    """Number rows 0..N-1 by ``order``: the count of rows with a smaller value.
+    """Number rows 0..N-1 by ``order``: the count of rows that sort before.
 
-    Rows are cut into ranges of the order value at approximate quantiles, ranked
-    inside each range, and shifted by the row count of all earlier ranges.  No window
-    spans the whole table; each range holds about ``rows_per_bucket`` rows.
+    Rows are cut into ranges of the (first) order column at approximate quantiles,
+    ranked inside each range by all order columns, and shifted by the row count of all
+    earlier ranges.  No window spans the whole table; ranges hold about
+    ``rows_per_bucket`` rows unless many rows share one value of the first column.
     """
+    orders = [order] if isinstance(order, str) else list(order)
+    order = orders[0]
     from pyspark.ml.feature import Bucketizer
 
     n = df.count()
@@ -67,7 +70,8 @@ def row_ordinal(df: DataFrame, order: str, name: str = "ordinal",
     sizes = df.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__b", (F.sum("__n").over(Window.orderBy("__b")) - F.col("__n")).alias("__off"))
-    ranked = df.withColumn("__r", F.rank().over(Window.partitionBy("__b").orderBy(o)) - 1)
+    ranked = df.withColumn("__r", F.rank().over(
+        Window.partitionBy("__b").orderBy(*_cols(orders))) - 1)
     out = ranked.join(F.broadcast(offsets), "__b").withColumn(
         name, (F.col("__off") + F.col("__r")).cast("long"))
     return out.drop("__b", "__r", "__off")

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from cinedex.session import ship_package
+
 SCORE_DECIMALS = 6
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
@@ -129,6 +131,7 @@ def top_k_candidates(seeds: DataFrame, items: DataFrame, *, vector: str, k: int,
     values are equal (e.g. the seed's own item).  Null vectors never score.  Use
     :func:`rank_candidates` to turn candidates into the exact top-k.
     """
+    ship_package(seeds.sparkSession)
     seed_cols, item_cols = list(seed_cols), list(item_cols)
     item_order = list(item_order or item_cols)
     ex_seed = [a for a, _ in exclude]
@@ -224,6 +227,7 @@ def all_pair_scores(df: DataFrame, *, key: str, vector: str, block_rows: int = 2
     so no group holds more than two blocks.  Null vectors give null scores; vectors
     of different lengths are compared over the shorter length.
     """
+    ship_package(df.sparkSession)
     n = df.count()
     nb = max(1, math.ceil(n / block_rows))
     base = df.select(F.col(key).alias("__k"), F.col(vector).alias("__v"),

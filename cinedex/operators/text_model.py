@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from cinedex.functions.text import english_stop_words, with_term_counts
+from cinedex.session import ship_package
 
 TERMS = "__terms"
 
@@ -131,6 +132,7 @@ class TextModel:
         With ``dense_tfidf`` (or no components) the column holds the unit TF-IDF vector
         over the vocabulary instead.  Rows without vocabulary terms get zeros.
         """
+        ship_package(df.sparkSession)
         index, idf, dim = self._index, self.idf, len(self.vocabulary)
         comps = None if (dense_tfidf or self.components is None) else self.components.T.copy()
         stop = self.stop_words
@@ -209,6 +211,7 @@ def _sum_matrices(parts: DataFrame, dim: int, width: int) -> np.ndarray:
 def _fold(with_terms: DataFrame, index: pd.Index, idf: np.ndarray, dim: int,
           right: np.ndarray | None) -> np.ndarray:
     """Sum over rows of x^T x (``right=None``) or of x^T (x @ right), x the TF-IDF rows."""
+    ship_package(with_terms.sparkSession)
     width = dim if right is None else right.shape[1]
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
