@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+# ISO-8601 with microseconds: Spark's default JSON format would cut to milliseconds.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -66,13 +69,15 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists",
     ``order_by`` (a bounded top-n), otherwise every row is written."""
     if cap is not None:
         df = df.orderBy(order_by).limit(cap)
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    (df.write.mode(mode).option("ignoreNullFields", "false")
+       .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
               array_file: bool = False) -> DataFrame:
     """Read JSON Lines, or with ``array_file`` files holding one JSON array each."""
-    reader = spark.read.option("multiLine", str(array_file).lower())
+    reader = (spark.read.option("multiLine", str(array_file).lower())
+              .option("timestampFormat", JSON_TIMESTAMP_FORMAT))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -85,7 +90,8 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
     the JSON of ``_source`` with null fields kept.
     """
     action = F.to_json(F.struct(F.struct("_index", "_id").alias("index")))
-    source = F.to_json("_source", {"ignoreNullFields": "false"})
+    source = F.to_json("_source", {"ignoreNullFields": "false",
+                                   "timestampFormat": JSON_TIMESTAMP_FORMAT})
     return docs.select("_id", action.alias("action_line"), source.alias("source_line"))
 
 
