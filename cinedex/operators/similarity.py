@@ -29,6 +29,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from cinedex.session import ship_package
 
 SCORE_DECIMALS = 6
+_NULL_KEY = -1e300      # sort key of a null score: below every real score
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
@@ -70,27 +71,30 @@ def _best(seed_pdf: pd.DataFrame, item_pdf: pd.DataFrame, vector: str, k: int,
     seeds_out, items_out, scores_out = [], [], []
     for s0 in range(0, len(seed_pdf), seed_chunk):
         s_idx = np.arange(s0, min(s0 + seed_chunk, len(seed_pdf)))
-        cand_items, cand_scores = [], []
+        cand_items, cand_scores, cand_keys = [], [], []
         for i0 in range(0, len(item_pdf), item_chunk):
             i_idx = np.arange(i0, min(i0 + item_chunk, len(item_pdf)))
             raw = s_mat[s_idx] @ i_mat[i_idx].T
-            bad = ~i_ok[i_idx][None, :] | ~s_ok[s_idx][:, None]
+            # a null vector scores null: it still ranks, after every real score
+            raw = np.where(~i_ok[i_idx][None, :] | ~s_ok[s_idx][:, None], np.nan, raw)
+            excluded = np.zeros(raw.shape, dtype=bool)
             for sc, ic in exclude:
-                bad |= (seed_pdf[sc].to_numpy()[s_idx][:, None]
-                        == item_pdf[ic].to_numpy()[i_idx][None, :])
-            raw = np.where(bad, -np.inf, raw)
+                excluded |= (seed_pdf[sc].to_numpy()[s_idx][:, None]
+                             == item_pdf[ic].to_numpy()[i_idx][None, :])
+            key = np.where(np.isnan(raw), _NULL_KEY, _half_up(np.nan_to_num(raw), SCORE_DECIMALS))
             cand_items.append(np.broadcast_to(i_idx, raw.shape))
             cand_scores.append(raw)
+            cand_keys.append(np.where(excluded, -np.inf, key))
         items_m = np.concatenate(cand_items, axis=1)
         raw_m = np.concatenate(cand_scores, axis=1)
-        rounded = _half_up(raw_m, SCORE_DECIMALS)
+        key_m = np.concatenate(cand_keys, axis=1)
         kk = min(k, raw_m.shape[1])
         if kk == 0:
             continue
         for r in range(len(s_idx)):
-            row = rounded[r]
+            row = key_m[r]
             thresh = -np.partition(-row, kk - 1)[kk - 1]
-            cand = np.nonzero((row >= thresh) & np.isfinite(row))[0]
+            cand = np.nonzero((row >= thresh) & (row > -np.inf))[0]
             if len(cand) == 0:
                 continue
             ranked = cand[np.lexsort((pos[items_m[r, cand]], -row[cand]))][:kk]
@@ -128,7 +132,8 @@ def top_k_candidates(seeds: DataFrame, items: DataFrame, *, vector: str, k: int,
     """Per seed, up to ``k`` best items per task: ``(seed_cols, item_cols, score)``.
 
     ``exclude`` pairs (seed column, item column) drop an item for a seed when the two
-    values are equal (e.g. the seed's own item).  Null vectors never score.  Use
+    values are equal (e.g. the seed's own item).  A null vector scores null and ranks
+    after every real score.  Use
     :func:`rank_candidates` to turn candidates into the exact top-k.
     """
     ship_package(seeds.sparkSession)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinedex.functions import duckdb_text as sql
 from cinedex.functions.numbers import blend_ratings, parse_decimal, rescale_rating, sentinel_to_null
 from cinedex.operators.cleaning import drop_columns, drop_nulls, filter_allowed_values
 from cinedex.operators.ordering import dedupe_keep_first
@@ -120,6 +121,54 @@ def clean_items(catalogue_df: DataFrame) -> DataFrame:
     return filter_allowed_values(complete, "Type", ITEM_TYPES)
 
 
+# ---- reference SQL (DuckDB, views named after the tables) ------------------------
+
+SERVICE_ROWS_SQL = f"""
+WITH r AS (
+  SELECT *, {sql.rescale(sql.parse_decimal('imdb_score', decimal_comma=False))} AS rating
+  FROM service_raw),
+m AS (SELECT avg(rating) AS mean_rating FROM r)
+SELECT title AS Title, genre AS Genre, series_or_movie AS Type,
+       coalesce(runtime, '1-2 hour') AS Runtime, actors AS Actors,
+       coalesce(rating, mean_rating) AS Rating, summary AS Summary, row_no AS source_row
+FROM r, m WHERE summary IS NOT NULL AND actors IS NOT NULL
+"""
+
+REVIEW_RATING_SQL = f"""
+WITH r AS (
+  SELECT *, {sql.parse_decimal('press_rating')} AS p, {sql.parse_decimal('spectator_rating')} AS s
+  FROM review_raw),
+m AS (SELECT avg(p) AS mp, avg(s) AS ms FROM r)
+SELECT r.*, {sql.blend('coalesce(p, mp::FLOAT)', 'coalesce(s, ms::FLOAT)')} AS Rating FROM r, m
+"""
+
+MERGED_RATINGS_SQL = f"SELECT row_no, Rating FROM ({REVIEW_RATING_SQL})"
+
+REVIEW_ROWS_SQL = f"""
+SELECT title AS Title, genre AS Genre, 'Movie' AS Type, duration AS Runtime, actors AS Actors,
+       Rating, synopsis AS Summary, row_no AS source_row
+FROM ({REVIEW_RATING_SQL})
+"""
+
+CATALOGUE_SQL = f"""
+SELECT Title, Genre, Type, Runtime, Actors, Rating, Summary, 0 AS source_rank, source_row
+FROM ({SERVICE_ROWS_SQL})
+UNION ALL
+SELECT Title, Genre, Type, Runtime, Actors, Rating, Summary, 1 AS source_rank, source_row
+FROM ({REVIEW_ROWS_SQL})
+"""
+
+CLEAN_ITEMS_SQL = f"""
+WITH c AS ({CATALOGUE_SQL}),
+f AS (SELECT *, row_number() OVER (PARTITION BY Title ORDER BY source_rank, source_row) AS k
+      FROM c)
+SELECT Title, Genre, Type, Runtime, Actors, Rating, Summary, source_rank, source_row FROM f
+WHERE k = 1 AND Title IS NOT NULL AND Genre IS NOT NULL AND Type IS NOT NULL
+  AND Runtime IS NOT NULL AND Actors IS NOT NULL AND Rating IS NOT NULL AND NOT isnan(Rating)
+  AND Summary IS NOT NULL AND Type IN ('Movie', 'Series')
+"""
+
+
 # ---- jobs over landed tables -------------------------------------------------------
 
 def normalize_service_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:

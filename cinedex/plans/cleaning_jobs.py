@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinedex.functions import duckdb_text as sql
 from cinedex.functions.labels import GENRE_RENAMES, regex_replace, remap_values, split_list
 from cinedex.functions.numbers import blend_ratings, parse_decimal, rescale_rating, sentinel_to_null
 from cinedex.functions.runtime import bucket_runtime, parse_duration
@@ -24,6 +25,124 @@ from cinedex.plans.catalogue import SERVICE_UNUSED_COLUMNS, impute_rating, parse
 from cinedex.session import read_table
 
 
+# ---- reference SQL (DuckDB, views named after the tables) ------------------------
+
+PRESS_NUMBER_SQL = f"SELECT row_no, {sql.parse_decimal('press_rating')} AS press FROM review_raw"
+
+SERVICE_RATING_SQL = (f"SELECT row_no, "
+                      f"{sql.rescale(sql.parse_decimal('imdb_score', decimal_comma=False))} AS Rating "
+                      f"FROM service_raw")
+
+BLENDED_NOTES_SQL = (f"SELECT row_no, {sql.blend(sql.parse_decimal('press_rating'), sql.parse_decimal('spectator_rating'))} "
+                     f"AS Rating FROM review_raw")
+
+NOTES_WITHOUT_SENTINEL_SQL = """
+SELECT row_no,
+       CASE WHEN press_rating = '--' THEN NULL ELSE press_rating END AS press_rating,
+       CASE WHEN spectator_rating = '--' THEN NULL ELSE spectator_rating END AS spectator_rating
+FROM review_raw
+"""
+
+GENRE_SEPARATORS_SQL = r"SELECT row_no, regexp_replace(genre, ',\s*', ', ', 'g') AS genre FROM service_raw"
+
+DURATION_MINUTES_SQL = f"SELECT row_no, {sql.parse_duration('duration')} AS minutes FROM review_raw"
+
+RUNTIME_LABEL_SQL = f"SELECT row_no, {sql.bucket_runtime('duration')} AS Runtime FROM review_raw"
+
+GENRE_RENAMED_SQL = """
+SELECT row_no, CASE genre
+  WHEN 'Science fiction' THEN 'Sci-Fi' WHEN 'Science Fiction' THEN 'Sci-Fi'
+  WHEN 'Comédie' THEN 'Comedy' WHEN 'Drame' THEN 'Drama' WHEN 'Comédie dramatique' THEN 'Drama'
+  WHEN 'Police' THEN 'Crime' WHEN 'Policier' THEN 'Crime'
+  WHEN 'Epouvante-horreur' THEN 'Horror' WHEN 'Historique' THEN 'Documentary'
+  ELSE genre END AS genre
+FROM review_raw
+"""
+
+GENRE_LIST_SQL = "SELECT row_no, string_split(genre, ', ') AS genres FROM service_raw"
+
+SUMMARY_TOKENS_SQL = f"SELECT row_no, {sql.tokens('summary')} AS tokens FROM service_raw"
+
+SERVICE_USED_COLUMNS_SQL = """
+SELECT row_no, title, genre, series_or_movie, hidden_gem_score, runtime, actors, imdb_score, summary
+FROM service_raw
+"""
+
+SERVICE_WITH_TEXT_SQL = """
+SELECT row_no, title, actors, summary FROM service_raw
+WHERE summary IS NOT NULL AND actors IS NOT NULL
+"""
+
+COMPLETE_REVIEW_ROWS_SQL = """
+SELECT * FROM review_raw
+WHERE row_no IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL AND genre IS NOT NULL
+  AND release_date IS NOT NULL AND director IS NOT NULL AND actors IS NOT NULL
+  AND press_rating IS NOT NULL AND spectator_rating IS NOT NULL AND synopsis IS NOT NULL
+"""
+
+MOVIES_AND_SERIES_SQL = """
+SELECT row_no, title, series_or_movie FROM service_raw
+WHERE series_or_movie IN ('Movie', 'Series')
+"""
+
+FIRST_ROW_PER_TITLE_SQL = """
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY row_no) AS k FROM review_raw)
+WHERE k = 1
+"""
+
+ROW_ORDINALS_SQL = "SELECT row_no, (rank() OVER (ORDER BY row_no) - 1)::BIGINT AS ordinal FROM review_raw"
+
+ALIGNED_UNION_SQL = """
+SELECT row_no, title, genre, actors, 0 AS side FROM service_raw
+UNION ALL
+SELECT row_no, title, genre, actors, 1 AS side FROM review_raw
+"""
+
+SOURCES_BY_NAME_SQL = """
+SELECT row_no, title, duration, genre, release_date, director, actors, press_rating,
+       spectator_rating, synopsis, NULL::VARCHAR AS tags, NULL::VARCHAR AS languages,
+       NULL::VARCHAR AS series_or_movie, NULL::VARCHAR AS hidden_gem_score,
+       NULL::VARCHAR AS country_availability, NULL::VARCHAR AS runtime, NULL::VARCHAR AS writer,
+       NULL::VARCHAR AS view_rating, NULL::VARCHAR AS imdb_score,
+       NULL::VARCHAR AS awards_received, NULL::VARCHAR AS awards_nominated_for,
+       NULL::VARCHAR AS boxoffice, NULL::VARCHAR AS netflix_release_date,
+       NULL::VARCHAR AS production_house, NULL::VARCHAR AS netflix_link,
+       NULL::VARCHAR AS imdb_votes, NULL::VARCHAR AS image, NULL::VARCHAR AS summary,
+       NULL::VARCHAR AS awards_nominated, 0 AS source_rank
+FROM review_raw
+UNION ALL
+SELECT row_no, title, NULL, genre, release_date, director, actors, NULL, NULL, NULL, tags,
+       languages, series_or_movie, hidden_gem_score, country_availability, runtime, writer,
+       view_rating, imdb_score, awards_received, awards_nominated_for, boxoffice,
+       netflix_release_date, production_house, netflix_link, imdb_votes, image, summary,
+       awards_nominated, 1
+FROM service_raw
+"""
+
+RATING_MEANS_SQL = f"""
+SELECT (SELECT avg({sql.parse_decimal('press_rating')}) FROM review_raw) AS press_mean,
+       (SELECT avg({sql.parse_decimal('spectator_rating')}) FROM review_raw) AS spectator_mean,
+       (SELECT avg({sql.parse_decimal('imdb_score', decimal_comma=False)}) FROM service_raw)
+         AS imdb_mean
+"""
+
+IMPUTED_RATING_SQL = f"""
+WITH r AS ({SERVICE_RATING_SQL}), m AS (SELECT avg(Rating) AS mean FROM r)
+SELECT row_no, coalesce(Rating, mean) AS Rating FROM r, m
+"""
+
+TYPE_ONE_HOT_SQL = """
+WITH c AS (SELECT list_sort(list(DISTINCT series_or_movie)) AS cats FROM service_raw
+           WHERE series_or_movie IS NOT NULL),
+rows AS (SELECT 0 AS side, row_no, series_or_movie AS v FROM service_raw
+         UNION ALL SELECT 1, row_no, 'Movie' FROM review_raw)
+SELECT side, row_no, cats AS categories,
+       list_transform(cats, lambda x: CASE WHEN v = x THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS encoded
+FROM rows, c
+"""
+
+
 def _review(spark, d):
     return read_table(spark, d, "review_raw")
 

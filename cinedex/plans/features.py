@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinedex.functions import duckdb_text as sql
 from cinedex.functions.labels import GENRE_FLAGS, multi_hot, remap_values, split_list
 from cinedex.functions.runtime import bucket_runtime
 from cinedex.operators.cleaning import drop_nulls, filter_allowed_values
@@ -38,6 +39,28 @@ def feature_table(catalogue_df: DataFrame, n_terms: int = 1000, k: int = 50) ->
     return out.select(*[c for c in out.columns if c != "__latent"], *latent)
 
 
+# ---- reference SQL (DuckDB, views named after the tables) ------------------------
+
+_TERM_COUNTS = f"""
+WITH t AS (SELECT row_no, unnest({sql.tokens('summary')}) AS term FROM service_raw),
+c AS (SELECT row_no, term, count(*) AS c FROM t GROUP BY ALL),
+v AS (SELECT term, sum(c)::BIGINT AS total_count, count(*)::BIGINT AS doc_count FROM c
+      GROUP BY term ORDER BY total_count DESC, term LIMIT 1000)
+"""
+
+SUMMARY_VOCABULARY_SQL = _TERM_COUNTS + """
+SELECT term, total_count, doc_count, (row_number() OVER (ORDER BY term) - 1)::INTEGER AS term_index
+FROM v
+"""
+
+SUMMARY_TFIDF_SQL = _TERM_COUNTS + """,
+n AS (SELECT count(*) AS n FROM service_raw),
+w AS (SELECT c.row_no, c.term, c.c * (ln((1 + n.n) / (1 + v.doc_count)) + 1) AS raw
+      FROM c JOIN v USING (term), n)
+SELECT row_no, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY row_no)) AS weight FROM w
+"""
+
+
 def _service(spark, d):
     return read_table(spark, d, "service_raw")
 

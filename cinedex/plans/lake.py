@@ -14,6 +14,25 @@ REVIEW_TEXT_COLUMNS = ["title", "duration", "genre", "release_date", "director",
                        "press_rating", "spectator_rating", "synopsis"]
 
 
+# ---- reference SQL (DuckDB, views named after the tables) ------------------------
+
+BUCKET_CSV_FILES_SQL = """
+SELECT object_key, size_bytes, modified_at, etag FROM (
+  SELECT *, row_number() OVER (PARTITION BY object_key
+                               ORDER BY modified_at DESC, object_id DESC) AS k
+  FROM lake_objects WHERE location = 'bucket' AND ends_with(object_key, '.csv'))
+WHERE k = 1
+"""
+
+NEW_LOCAL_PARQUET_FILES_SQL = """
+SELECT object_key, size_bytes, modified_at, etag FROM (
+  SELECT *, row_number() OVER (PARTITION BY object_key
+                               ORDER BY modified_at DESC, object_id DESC) AS k
+  FROM lake_objects WHERE location = 'local' AND ends_with(object_key, '.parquet'))
+WHERE k = 1 AND object_key NOT IN (SELECT object_key FROM lake_objects WHERE location = 'bucket')
+"""
+
+
 def file_inventory_job(spark: SparkSession, tables_dir: str, suffix: str = ".csv") -> DataFrame:
     return file_inventory(read_table(spark, tables_dir, "lake_objects"), suffix)
 

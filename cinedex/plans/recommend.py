@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cinedex.operators.similarity import top_k_neighbours, unit_vectors
 from cinedex.operators.text_model import TextModel, fit_text_model
-from cinedex.plans.catalogue import ORDER_COLUMNS, catalogue_from_tables, clean_items
+from cinedex.plans.catalogue import (CLEAN_ITEMS_SQL, ORDER_COLUMNS, catalogue_from_tables,
+                                     clean_items)
 from cinedex.session import materialize, read_table, scratch_path
 
 DISPLAY_FIELDS = ["Title", "Actors", "Rating", "Summary", "Genre", "Runtime", "Type"]
@@ -120,6 +121,25 @@ def recommend_all_items(index: ItemIndex, k: int = 10) -> DataFrame:
                          F.col("source_row").cast("long").alias("neighbour_row"))
 
 
+# ---- reference SQL (DuckDB, views named after the tables) ------------------------
+
+SEED_ITEMS_SQL = f"""
+WITH items AS ({CLEAN_ITEMS_SQL})
+SELECT s.seed_id, s.title, i.Title IS NOT NULL AS found, i.source_rank::INTEGER AS source_rank,
+       i.source_row::BIGINT AS source_row
+FROM seed_titles s LEFT JOIN items i ON s.title = i.Title
+"""
+
+EMBEDDING_NEIGHBOURS_SQL = """
+WITH e AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings),
+p AS (SELECT a.vec_id, b.vec_id AS neighbour_id, round(list_dot_product(a.v, b.v), 6) AS score
+      FROM e a, e b WHERE a.vec_id <> b.vec_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, neighbour_id) AS rank
+      FROM p)
+SELECT vec_id, rank::INTEGER AS rank, neighbour_id, score FROM r WHERE rank <= 10
+"""
+
+
 # ---- jobs over landed tables -------------------------------------------------------
 
 def _index(spark: SparkSession, tables_dir: str, scoring: str = "latent") -> ItemIndex:
