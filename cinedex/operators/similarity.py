@@ -77,9 +77,10 @@ def _best(seed_pdf: pd.DataFrame, item_pdf: pd.DataFrame, vector: str, k: int,
             raw = s_mat[s_idx] @ i_mat[i_idx].T
             # a null vector scores null: it still ranks, after every real score
             raw = np.where(~i_ok[i_idx][None, :] | ~s_ok[s_idx][:, None], np.nan, raw)
-            excluded = np.zeros(raw.shape, dtype=bool)
+            # an item is excluded for a seed when every exclusion pair matches
+            excluded = np.full(raw.shape, bool(exclude))
             for sc, ic in exclude:
-                excluded |= (seed_pdf[sc].to_numpy()[s_idx][:, None]
+                excluded &= (seed_pdf[sc].to_numpy()[s_idx][:, None]
                              == item_pdf[ic].to_numpy()[i_idx][None, :])
             key = np.where(np.isnan(raw), _NULL_KEY, _half_up(np.nan_to_num(raw), SCORE_DECIMALS))
             cand_items.append(np.broadcast_to(i_idx, raw.shape))
@@ -131,8 +132,8 @@ def top_k_candidates(seeds: DataFrame, items: DataFrame, *, vector: str, k: int,
                      block_rows: int = 20_000) -> DataFrame:
     """Per seed, up to ``k`` best items per task: ``(seed_cols, item_cols, score)``.
 
-    ``exclude`` pairs (seed column, item column) drop an item for a seed when the two
-    values are equal (e.g. the seed's own item).  A null vector scores null and ranks
+    ``exclude`` pairs (seed column, item column) drop an item for a seed when every
+    pair holds equal values (e.g. the seed's own item, by all its key columns).  A null vector scores null and ranks
     after every real score.  Use
     :func:`rank_candidates` to turn candidates into the exact top-k.
     """
@@ -261,3 +262,106 @@ def all_pair_scores(df: DataFrame, *, key: str, vector: str, block_rows: int = 2
 
     out = lhs.groupBy("__lb", "__rb").cogroup(rhs.groupBy("__lb", "__rb")).applyInPandas(block, schema)
     return out.withColumn("score", F.when(~F.isnan("score"), F.col("score")))
+
+
+def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols: Sequence[str],
+                            n_clusters: int | None = None, n_probes: int | None = None,
+                            n_hubs: int | None = None, max_block: int = 20_000,
+                            seed: int = 0) -> DataFrame:
+    """Approximate top-k other items per item by dot product (inverted-file search).
+
+    Items are clustered with Spark ML k-means.  Each item q is scored exactly against
+    the members of the ``n_probes`` clusters ranked highest by ``n_c * cos(q, c)``,
+    c the cluster centre and n_c the largest member norm (raw dot products favour
+    long vectors, so a cluster's reach grows with its longest member).  A cluster larger than
+    ``max_block`` is split into sub-blocks by hash and its probing items are
+    replicated to each sub-block, so no group grows with a hot cluster.  Returned
+    scores are exact; only recall is approximate.
+
+    Raw dot products favour long vectors, which k-means places in few clusters, so
+    the ``n_hubs`` longest vectors (a bounded, broadcast set; default 2% of the items,
+    at most 4096) are also scored against every item.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    ship_package(items.sparkSession)
+    key_cols = list(key_cols)
+    base = items.select(*key_cols, F.col(vector).alias("__v"))
+    n_items = base.count()
+    n_clusters = n_clusters or max(2, int(round(math.sqrt(max(n_items, 1)))))
+    n_probes = min(n_clusters, n_probes or max(2, math.ceil(n_clusters * 0.25)))
+    n_hubs = min(4096, n_hubs if n_hubs is not None else math.ceil(0.02 * n_items))
+    km = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="__f", predictionCol="__c")
+    feats = base.withColumn("__f", array_to_vector("__v"))
+    model = km.fit(feats)
+    centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    assigned = model.transform(feats).select(*key_cols, "__v", F.col("__c").cast("int").alias("__c"))
+
+    vec_norm = F.sqrt(F.aggregate("__v", F.lit(0.0), lambda acc, x: acc + x * x))
+    stats = (assigned.groupBy("__c").agg(F.count(F.lit(1)).alias("n"),
+                                         F.max(vec_norm).alias("m")).collect())
+    reach = np.zeros(len(centres))
+    n_sub = {}
+    for r in stats:
+        reach[r["__c"]] = r["m"] or 0.0
+        n_sub[r["__c"]] = max(1, math.ceil(r["n"] / max_block))
+    centre_dirs = centres / np.maximum(np.linalg.norm(centres, axis=1), 1e-300)[:, None]
+    subs = F.create_map(*[x for c, s in n_sub.items() for x in (F.lit(c), F.lit(s))])
+    items_b = assigned.select(
+        *[F.col(c).alias(f"__i_{c}") for c in key_cols], F.col("__v").alias("__i___v"),
+        F.col("__c"), F.pmod(F.xxhash64(*key_cols), subs[F.col("__c")]).cast("int").alias("__s"))
+
+    probes = n_probes
+
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            q = np.stack(pdf["__v"].to_numpy())
+            reach_score = (q @ centre_dirs.T) * reach[None, :]
+            best = np.argsort(-reach_score, axis=1)[:, :probes]
+            rep = np.repeat(np.arange(len(pdf)), best.shape[1])
+            out = pdf.iloc[rep][[*key_cols, "__v"]].reset_index(drop=True)
+            out["__c"] = best.ravel().astype(np.int32)
+            yield out
+
+    probe_schema = assigned.select(*key_cols, "__v", "__c").schema
+    seeds = assigned.select(*key_cols, "__v").mapInPandas(probe, probe_schema)
+    seeds = seeds.withColumn("__s", F.explode(F.sequence(F.lit(0), subs[F.col("__c")] - 1)))
+    seeds = seeds.select(*[F.col(c).alias(f"__q_{c}") for c in key_cols],
+                         F.col("__v").alias("__q___v"), "__c", "__s")
+    q_cols = [f"__q_{c}" for c in key_cols]
+    i_cols = [f"__i_{c}" for c in key_cols]
+    schema = StructType([StructField(f"__q_{c}", items.schema[c].dataType) for c in key_cols]
+                        + [StructField(f"__i_{c}", items.schema[c].dataType) for c in key_cols]
+                        + [StructField("score", DoubleType())])
+
+    def block(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or it.empty:
+            return pd.DataFrame({f.name: [] for f in schema.fields})
+        q = q.rename(columns={"__q___v": "__v"})
+        it = it.rename(columns={"__i___v": "__v"})
+        picks = _best(q, it, "__v", k, i_cols, list(zip(q_cols, i_cols)))
+        return _emit(q, it, q_cols, i_cols, picks)
+
+    cands = (seeds.groupBy("__c", "__s").cogroup(items_b.groupBy("__c", "__s"))
+             .applyInPandas(block, schema))
+    if n_hubs > 0:
+        norm = F.sqrt(F.aggregate("__v", F.lit(0.0), lambda acc, x: acc + x * x))
+        hubs = (base.orderBy(norm.desc(), *key_cols).limit(n_hubs)
+                .select(*[F.col(c).alias(f"__i_{c}") for c in key_cols],
+                        F.col("__v").alias("__i___v")).toPandas())
+
+        def hub_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            it = hubs.rename(columns={"__i___v": "__v"})
+            for q in batches:
+                q = q.rename(columns={"__q___v": "__v"})
+                picks = _best(q, it, "__v", k, i_cols, list(zip(q_cols, i_cols)))
+                yield _emit(q, it, q_cols, i_cols, picks)
+
+        queries = base.select(*[F.col(c).alias(f"__q_{c}") for c in key_cols],
+                              F.col("__v").alias("__q___v"))
+        cands = cands.unionByName(queries.mapInPandas(hub_scan, schema))
+    ranked = rank_candidates(cands.dropDuplicates(q_cols + i_cols), seed_cols=q_cols,
+                             order=i_cols, k=k)
+    return ranked.select(*[F.col(f"__q_{c}").alias(f"seed_{c}") for c in key_cols], "rank",
+                         "score", *[F.col(f"__i_{c}").alias(f"neighbour_{c}") for c in key_cols])

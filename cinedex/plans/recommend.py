@@ -189,6 +189,22 @@ def recommend_all_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def recommend_all_items_approx(index: ItemIndex, k: int = 10, **options) -> DataFrame:
+    """Approximate k nearest other items of every item (inverted-file search)."""
+    from cinedex.operators.similarity import approx_top_k_neighbours
+    ranked = approx_top_k_neighbours(index.items, vector=VECTOR, k=k, key_cols=ORDER_COLUMNS,
+                                     **options)
+    return ranked.select(F.col("seed_source_rank").cast("int").alias("seed_rank"),
+                         F.col("seed_source_row").cast("long").alias("seed_row"),
+                         F.col("rank").cast("int"), "score",
+                         F.col("neighbour_source_rank").cast("int").alias("neighbour_rank"),
+                         F.col("neighbour_source_row").cast("long").alias("neighbour_row"))
+
+
+def recommend_all_items_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend_all_items_approx(_index(spark, tables_dir))
+
+
 def seed_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = clean_items(catalogue_from_tables(spark, tables_dir))
     return seed_lookup(read_table(spark, tables_dir, "seed_titles"), items)
