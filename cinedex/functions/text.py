@@ -61,7 +61,8 @@ def term_counts(sorted_tokens: Column | str) -> Column:
     terms = F.filter(F.zip_with(s, flags, lambda t, f: F.when(f, t)), lambda x: x.isNotNull())
     ends = F.concat(F.slice(starts, 2, F.size(starts) + 1), F.array(n + 1))
     counts = F.zip_with(starts, ends, lambda a, b: (b - a).cast("long"))
-    return F.zip_with(terms, counts, lambda t, c: F.struct(t.alias("term"), c.alias("count")))
+    pairs = F.zip_with(terms, counts, lambda t, c: F.struct(t.alias("term"), c.alias("count")))
+    return F.filter(pairs, lambda e: e.getField("term").isNotNull())
 
 
 def with_term_counts(df: DataFrame, text_col: str, stop_words: Iterable[str] | None = None,
