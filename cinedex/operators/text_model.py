@@ -20,25 +20,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from cinedex.functions.text import english_stop_words, with_term_counts
-from cinedex.session import ship_package
+from cinedex.functions.text import english_stop_words, tokenize, with_term_counts
+from cinedex.session import ship_package, spread
 
 TERMS = "__terms"
 
 
-def split_terms(df: DataFrame, terms_col: str = TERMS) -> DataFrame:
-    """Replace the term-count structs by parallel ``__t`` (terms) and ``__n`` (counts)."""
-    return df.withColumns({"__t": F.col(terms_col).getField("term"),
-                           "__n": F.col(terms_col).getField("count")}).drop(terms_col)
+def with_tokens(df: DataFrame, text_col: str, stop_words: Iterable[str] | None = None,
+                out: str = "__t") -> DataFrame:
+    """Add ``out``: the tokens of ``text_col`` (see ``tokenize``)."""
+    return df.withColumn(out, tokenize(text_col, stop_words))
 
 
-def term_statistics(df: DataFrame, terms_col: str = TERMS) -> DataFrame:
-    """Per term: ``total_count`` (occurrences) and ``doc_count`` (rows holding it)."""
-    # explode_outer keeps the optimizer from re-deriving (and re-tokenising) a size filter
-    e = df.select(F.explode_outer(terms_col).alias("e")).where(F.col("e").isNotNull())
-    return e.groupBy(F.col("e.term").alias("term")).agg(
-        F.sum("e.count").cast("long").alias("total_count"),
-        F.count(F.lit(1)).cast("long").alias("doc_count"))
+def term_statistics(df: DataFrame, tokens_col: str = "__t") -> DataFrame:
+    """Per term: ``total_count`` (occurrences) and ``doc_count`` (rows holding it).
+
+    Two explodes, each reduced by a partial hash aggregate before its shuffle, so only
+    per-partition distinct terms move.
+    """
+    total = (df.select(F.explode(tokens_col).alias("term"))
+             .groupBy("term").agg(F.count(F.lit(1)).alias("total_count")))
+    docs = (df.select(F.explode(F.array_distinct(tokens_col)).alias("term"))
+            .groupBy("term").agg(F.count(F.lit(1)).alias("doc_count")))
+    return total.join(docs, "term").select("term", "total_count", "doc_count")
 
 
 def top_vocabulary(df: DataFrame, text_col: str, n: int = 1000,
@@ -48,7 +52,7 @@ def top_vocabulary(df: DataFrame, text_col: str, n: int = 1000,
     ``term_index`` numbers the kept terms 0.. in code-point order.  The top-n is a
     bounded ``TakeOrderedAndProject``; the index window runs over those n rows only.
     """
-    stats = term_statistics(with_term_counts(df, text_col, stop_words))
+    stats = term_statistics(with_tokens(spread(df.select(text_col)), text_col, stop_words))
     top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(n)
     return top.withColumn("term_index",
                           (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
@@ -66,7 +70,7 @@ def tfidf_weights(df: DataFrame, keys: list[str], text_col: str, vocabulary: Dat
         n_docs = df.count()
     vocab = vocabulary.select(
         "term", (F.log((F.lit(1.0) + n_docs) / (F.col("doc_count") + 1.0)) + 1.0).alias("__idf"))
-    e = with_term_counts(df.select(*keys, text_col), text_col, stop_words).select(
+    e = with_term_counts(spread(df.select(*keys, text_col)), text_col, stop_words).select(
         *keys, F.explode_outer(TERMS).alias("e")).where(F.col("e").isNotNull())
     e = e.select(*keys, F.col("e.term").alias("term"), F.col("e.count").alias("__c"))
     raw = e.join(F.broadcast(vocab), "term").withColumn("__raw", F.col("__c") * F.col("__idf"))
@@ -76,19 +80,20 @@ def tfidf_weights(df: DataFrame, keys: list[str], text_col: str, vocabulary: Dat
 
 # ---- NumPy kernels used inside tasks ------------------------------------------------
 
-def _tfidf_rows(terms: pd.Series, counts: pd.Series, index: pd.Index, idf: np.ndarray):
-    """Row numbers, term indices and unit-normalised weights of a batch of rows."""
-    n = len(terms)
-    lengths = np.fromiter((0 if a is None else len(a) for a in terms), np.int64, count=n)
-    if lengths.sum() == 0:
+def _tfidf_rows(tokens: pd.Series, index: pd.Index, idf: np.ndarray):
+    """Row numbers, term indices and unit-normalised weights of a batch of token lists."""
+    n = len(tokens)
+    dim = len(index)
+    lengths = np.fromiter((0 if a is None else len(a) for a in tokens), np.int64, count=n)
+    if lengths.sum() == 0 or dim == 0:
         return n, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    words = np.concatenate([a for a in terms if a is not None and len(a)])
-    cnt = np.concatenate([a for a in counts if a is not None and len(a)]).astype(np.float64)
+    words = np.concatenate([a for a in tokens if a is not None and len(a)])
     rows = np.repeat(np.arange(n), lengths)
     cols = index.get_indexer(words)
     keep = cols >= 0
-    rows, cols, cnt = rows[keep], cols[keep], cnt[keep]
-    w = cnt * idf[cols]
+    keys, counts = np.unique(rows[keep] * dim + cols[keep], return_counts=True)
+    rows, cols = keys // dim, keys % dim
+    w = counts * idf[cols]
     norm = np.sqrt(np.bincount(rows, weights=w * w, minlength=n))
     w = w / np.where(norm[rows] > 0, norm[rows], 1.0)
     return n, rows, cols, w
@@ -136,8 +141,8 @@ class TextModel:
         index, idf, dim = self._index, self.idf, len(self.vocabulary)
         comps = None if (dense_tfidf or self.components is None) else self.components.T.copy()
         stop = self.stop_words
-        with_terms = split_terms(with_term_counts(df, text_col, stop, out=TERMS))
-        names = [c for c in with_terms.columns if c not in ("__t", "__n")]
+        with_terms = with_tokens(spread(df), text_col, stop)
+        names = [c for c in with_terms.columns if c != "__t"]
         schema = with_terms.select(*[F.col(f"`{c}`") for c in names]).schema.add(
             out_col, ArrayType(DoubleType()))
 
@@ -145,7 +150,7 @@ class TextModel:
             for pdf in batches:
                 for start in range(0, len(pdf), 2048):
                     part = pdf.iloc[start:start + 2048]
-                    n, rows, cols, w = _tfidf_rows(part["__t"], part["__n"], index, idf)
+                    n, rows, cols, w = _tfidf_rows(part["__t"], index, idf)
                     x = _dense(n, rows, cols, w, dim)
                     z = x if comps is None else x @ comps
                     out = part[names].copy()
@@ -208,29 +213,58 @@ def _sum_matrices(parts: DataFrame, dim: int, width: int) -> np.ndarray:
     return out
 
 
+def _pair_indices(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For entries grouped by row (``rows`` sorted), every (left, right) entry pair of
+    the same row: the sparse outer product of each row with itself."""
+    if len(rows) == 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    lengths = np.diff(np.r_[starts, len(rows)])
+    per_entry = np.repeat(lengths, lengths)            # row length of each entry
+    entry_start = np.repeat(starts, lengths)            # first entry of each entry's row
+    left = np.repeat(np.arange(len(rows)), per_entry)
+    # right: for each left entry, its row's entries in order
+    block_start = np.repeat(entry_start, per_entry)
+    offsets = np.arange(len(left)) - np.repeat(np.cumsum(per_entry) - per_entry, per_entry)
+    return left, block_start + offsets
+
+
 def _fold(with_terms: DataFrame, index: pd.Index, idf: np.ndarray, dim: int,
-          right: np.ndarray | None) -> np.ndarray:
-    """Sum over rows of x^T x (``right=None``) or of x^T (x @ right), x the TF-IDF rows."""
+          right: np.ndarray | None, rows_per_task: int = 1_000_000) -> np.ndarray:
+    """Sum over rows of x^T x (``right=None``) or of x^T (x @ right), x the TF-IDF rows.
+
+    Each task accumulates sparse outer products (work ~ nnz^2 per row, not V^2) and
+    emits one dim x width partial; inputs are coalesced so a task folds about
+    ``rows_per_task`` rows, bounding the partials shuffled to the final sum.
+    """
     ship_package(with_terms.sparkSession)
     width = dim if right is None else right.shape[1]
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros((dim, width))
+        acc = np.zeros(dim * width) if right is None else np.zeros((dim, width))
         seen = False
         for pdf in batches:
-            for start in range(0, len(pdf), 2048):
-                chunk = pdf.iloc[start:start + 2048]
-                n, rows, cols, w = _tfidf_rows(chunk["__t"], chunk["__n"], index, idf)
-                if len(w) == 0:
-                    continue
-                x = _dense(n, rows, cols, w, dim)
-                acc += x.T @ (x if right is None else x @ right)
-                seen = True
+            n, rows, cols, w = _tfidf_rows(pdf["__t"], index, idf)
+            if len(w) == 0:
+                continue
+            seen = True
+            if right is None:
+                left, other = _pair_indices(rows)
+                acc += np.bincount(cols[left] * dim + cols[other], weights=w[left] * w[other],
+                                   minlength=dim * dim)
+            else:
+                y = np.zeros((n, width))
+                np.add.at(y, rows, w[:, None] * right[cols])
+                np.add.at(acc, cols, w[:, None] * y[rows])
         if seen:
+            acc = acc.reshape(dim, width)
             nz = np.nonzero(np.any(acc != 0, axis=1))[0]
             yield pd.DataFrame({"row": nz.astype(np.int32), "values": list(acc[nz])})
 
-    parts = with_terms.select("__t", "__n").mapInPandas(fold, "row int, values array<double>")
+    source = with_terms.select("__t")
+    n_rows = source.count()
+    tasks = max(1, min(source.rdd.getNumPartitions(), -(-n_rows // rows_per_task)))
+    parts = source.coalesce(tasks).mapInPandas(fold, "row int, values array<double>")
     return _sum_matrices(parts, dim, width)
 
 
@@ -272,7 +306,7 @@ def fit_text_model(df: DataFrame, text_col: str, n_terms: int = 1000, k: int | N
     model = fit_vocabulary(df, text_col, n_terms, stop_words)
     if k is None or not model.vocabulary:
         return model
-    with_terms = split_terms(with_term_counts(df.select(text_col), text_col, model.stop_words))
+    with_terms = with_tokens(spread(df.select(text_col)), text_col, model.stop_words)
     gram = _fold(with_terms, model._index, model.idf, len(model.vocabulary), None)
     model.singular_values, model.components = _top_eigen(gram, k)
     return model
@@ -290,8 +324,7 @@ def fit_text_model_randomized(df: DataFrame, text_col: str, n_terms: int = 1000,
     dim = len(model.vocabulary)
     if dim == 0:
         return model
-    with_terms = split_terms(
-        with_term_counts(df.select(text_col), text_col, model.stop_words)).cache()
+    with_terms = with_tokens(spread(df.select(text_col)), text_col, model.stop_words).cache()
     try:
         width = min(dim, k + oversample)
         q = np.random.default_rng(seed).standard_normal((dim, width))
