@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinedex.functions import duckdb_text as sql
 from cinedex.operators.similarity import top_k_neighbours, unit_vectors
 from cinedex.operators.text_model import TextModel, fit_text_model
 from cinedex.plans.catalogue import (CLEAN_ITEMS_SQL, ORDER_COLUMNS, catalogue_from_tables,
@@ -143,6 +144,41 @@ SELECT vec_id, rank::INTEGER AS rank, neighbour_id, score FROM r WHERE rank <= 1
 """
 
 
+EMBEDDING_PAIR_SCORES_SQL = """
+WITH e AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings)
+SELECT a.vec_id AS vec_a, b.vec_id AS vec_b, list_dot_product(a.v, b.v) AS score
+FROM e a, e b
+"""
+
+TFIDF_RECOMMENDATIONS_SQL = f"""
+WITH items AS ({CLEAN_ITEMS_SQL}),
+t AS (SELECT source_rank, source_row, unnest({sql.tokens('Summary')}) AS term FROM items),
+c AS (SELECT source_rank, source_row, term, count(*) AS c FROM t GROUP BY ALL),
+v AS (SELECT term, sum(c) AS total, count(*) AS dfc FROM c GROUP BY term
+      ORDER BY total DESC, term LIMIT 1000),
+n AS (SELECT count(*) AS n FROM items),
+w0 AS (SELECT c.source_rank, c.source_row, c.term, c.c * (ln((1 + n.n) / (1 + v.dfc)) + 1) AS raw
+       FROM c JOIN v USING (term), n),
+w AS (SELECT source_rank, source_row, term,
+             raw / sqrt(sum(raw * raw) OVER (PARTITION BY source_rank, source_row)) AS wt FROM w0),
+seeds AS (SELECT s.seed_id, s.title AS input_title, i.source_rank AS sr, i.source_row AS srow
+          FROM seed_titles s JOIN items i ON s.title = i.Title),
+dots AS (SELECT s.seed_id, b.source_rank, b.source_row, sum(a.wt * b.wt) AS score
+         FROM seeds s JOIN w a ON a.source_rank = s.sr AND a.source_row = s.srow
+         JOIN w b ON a.term = b.term GROUP BY ALL),
+cand AS (SELECT s.seed_id, s.input_title, i.*, round(coalesce(d.score, 0), 6) AS score
+         FROM seeds s JOIN items i ON NOT (i.source_rank = s.sr AND i.source_row = s.srow)
+         LEFT JOIN dots d ON d.seed_id = s.seed_id AND d.source_rank = i.source_rank
+                         AND d.source_row = i.source_row),
+r AS (SELECT *, row_number() OVER (PARTITION BY seed_id
+                                   ORDER BY score DESC, source_rank, source_row) AS rank FROM cand)
+SELECT seed_id, input_title, rank::INTEGER AS rank, score,
+       struct_pack(Title := Title, Actors := Actors, Rating := Rating, Summary := Summary,
+                   Genre := Genre, Runtime := Runtime, Type := Type) AS recommended_title
+FROM r WHERE rank <= 10
+"""
+
+
 # ---- jobs over landed tables -------------------------------------------------------
 
 def _index(spark: SparkSession, tables_dir: str, scoring: str = "latent") -> ItemIndex:

@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, datetime.datetime):
         v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
