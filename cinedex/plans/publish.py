@@ -65,13 +65,15 @@ def search_tokens(c: Column | str) -> Column:
 
 
 def search_ranked(docs: DataFrame, queries: DataFrame, text: Column, doc_keys: Sequence[str],
-                  default_size: int = 10, k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
+                  default_size: int = 10, k1: float = BM25_K1, b: float = BM25_B,
+                  broadcast_terms: int = 1_000_000) -> DataFrame:
     """BM25 keyword search: per query, the best documents with a positive score.
 
     Postings ``(doc, term, tf)`` join the queries' terms on term; hits are summed per
     (query, doc) and the top ``size`` per query kept (descending score, then the
-    document keys).  Query terms are few per query; the join is on term, so a common
-    term's postings are spread by the shuffle and AQE splits a skewed term.
+    document keys).  When the (query, term) table has at most ``broadcast_terms`` rows
+    (counted first) it is broadcast; otherwise both sides shuffle on term and AQE
+    splits a skewed term.
     """
     doc_keys = list(doc_keys)
     toks = docs.select(*doc_keys, search_tokens(text).alias("__tok"))
@@ -89,6 +91,8 @@ def search_ranked(docs: DataFrame, queries: DataFrame, text: Column, doc_keys: S
                        F.explode(search_tokens("query_text")).alias("term"))
     q = q.groupBy("query_id", "__size", "term").agg(F.count(F.lit(1)).alias("qf"))
     q = q.join(df_t, "term")
+    if q.count() <= broadcast_terms:
+        q = F.broadcast(q)          # few query terms: postings stream past them, no shuffle
     tf = F.col("tf")
     part = F.col("qf") * idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("__len") / avg))
     scored = (q.join(postings, "term").groupBy("query_id", "__size", *doc_keys)
