@@ -194,10 +194,15 @@ class TextModel:
     # -- inspection ------------------------------------------------------------------
     def components_frame(self, spark: SparkSession) -> DataFrame:
         """``(component, singular_value, term, loading)``, one row per component and term."""
-        rows = [(i, float(self.singular_values[i]), t, float(self.components[i, j]))
-                for i in range(self.k) for j, t in enumerate(self.vocabulary)]
-        return spark.createDataFrame(
-            rows, "component int, singular_value double, term string, loading double")
+        comps = spark.createDataFrame(
+            [(i, float(self.singular_values[i]), [float(x) for x in self.components[i]])
+             for i in range(self.k)],
+            "component int, singular_value double, loadings array<double>")
+        vocab = spark.createDataFrame(list(enumerate(self.vocabulary)), "term_index int, term string")
+        long = comps.select("component", "singular_value",
+                            F.posexplode("loadings").alias("term_index", "loading"))
+        return long.join(F.broadcast(vocab), "term_index").select(
+            "component", "singular_value", "term", "loading")
 
 
 # ---- fitting -------------------------------------------------------------------------
