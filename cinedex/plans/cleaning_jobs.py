@@ -80,6 +80,14 @@ WHERE row_no IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL AND genr
   AND press_rating IS NOT NULL AND spectator_rating IS NOT NULL AND synopsis IS NOT NULL
 """
 
+RENAMED_SERVICE_COLUMNS_SQL = """
+SELECT row_no, title, series_or_movie AS Type, imdb_score AS Rating FROM service_raw
+"""
+
+MOVIE_TYPE_SQL = "SELECT row_no, title, 'Movie' AS Type FROM review_raw"
+
+RUNTIME_FILLED_SQL = "SELECT row_no, coalesce(runtime, '1-2 hour') AS runtime FROM service_raw"
+
 MOVIES_AND_SERIES_SQL = """
 SELECT row_no, title, series_or_movie FROM service_raw
 WHERE series_or_movie IN ('Movie', 'Series')
@@ -224,6 +232,35 @@ def row_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_ordinal(_review(spark, tables_dir).select("row_no"), "row_no")
 
 
+def rename_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service columns under their catalogue names (type and rating)."""
+    from cinedex.operators.cleaning import rename_columns
+    return rename_columns(_service(spark, tables_dir).select(
+        "row_no", "title", "series_or_movie", "imdb_score"),
+        {"series_or_movie": "Type", "imdb_score": "Rating"})
+
+
+def constant_column_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review rows tagged with the constant type ``Movie``."""
+    return _review(spark, tables_dir).select("row_no", "title", F.lit("Movie").alias("Type"))
+
+
+def fill_constant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service runtimes with nulls replaced by ``1-2 hour``."""
+    from cinedex.operators.cleaning import fill_constant
+    return fill_constant(_service(spark, tables_dir).select("row_no", "runtime"),
+                         {"runtime": "1-2 hour"})
+
+
+def multi_hot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre flags of every catalogue row: labels translated, split, one 0/1 column each."""
+    from cinedex.functions.labels import multi_hot
+    from cinedex.plans.catalogue import catalogue_from_tables
+    cat = catalogue_from_tables(spark, tables_dir)
+    return cat.select("source_rank", "source_row",
+                      *multi_hot(split_list(remap_values("Genre"))))
+
+
 def union_aligned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = _service(spark, tables_dir).select("row_no", "title", "genre", "actors")
     right = _review(spark, tables_dir)

@@ -55,6 +55,12 @@ def publish_new_only_job(spark: SparkSession, tables_dir: str,
     return published
 
 
+def parquet_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table with each row's file and position in it."""
+    from cinedex.sources.files import read_parquet_ordered
+    return read_parquet_ordered(spark, f"{tables_dir.rstrip('/')}/review_raw.parquet")
+
+
 def csv_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the review table as CSV and read it back as text (``row_no`` as bigint)."""
     path = scratch_path(spark, "review-csv")

@@ -244,6 +244,27 @@ def recommend_all_items_approx_job(spark: SparkSession, tables_dir: str) -> Data
     return recommend_all_items_approx(_index(spark, tables_dir))
 
 
+def attach_attributes(neighbours: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each neighbour's display fields, joined by its catalogue position."""
+    shown = items.select(F.col("source_rank").alias("neighbour_rank"),
+                         F.col("source_row").alias("neighbour_row"), *DISPLAY_FIELDS)
+    return neighbours.join(shown, ["neighbour_rank", "neighbour_row"])
+
+
+def attach_attributes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-items neighbours with the neighbour's display fields."""
+    index = _index(spark, tables_dir)
+    return attach_attributes(recommend_all_items(index), index.items).select(
+        "seed_rank", "seed_row", "rank", "score", *DISPLAY_FIELDS)
+
+
+def nest_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's display fields packed into one record beside its title."""
+    items = clean_items(catalogue_from_tables(spark, tables_dir))
+    return items.select("source_rank", "source_row", F.col("Title").alias("input_title"),
+                        F.struct(*DISPLAY_FIELDS).alias("recommended_title"))
+
+
 def seed_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = clean_items(catalogue_from_tables(spark, tables_dir))
     return seed_lookup(read_table(spark, tables_dir, "seed_titles"), items)

@@ -80,25 +80,31 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
+    """Make this package importable in local-mode Python workers (once per application).
 
-    Python-side operators pickle functions by module; workers started from another
-    directory would not find the package, so it is zipped and added with ``addPyFile``.
+    Python-side operators pickle functions by module, and a local worker started from
+    another directory would not find the package, so it is zipped into the checkpoint
+    folder and added with ``addPyFile``.  On a cluster the package ships with the job
+    (``--py-files`` or the executor image) and nothing is done here.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not (sc.master or "").startswith("local"):
         return
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    folder = os.path.join(local_root, "cinedex", f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "cinedex.zip")
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="cinedex-pyfiles-"), "cinedex.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg):
+        for here, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith((".py", ".txt", ".sql")):
-                    full = os.path.join(folder, f)
+                    full = os.path.join(here, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(app)

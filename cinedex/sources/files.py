@@ -49,6 +49,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return df
 
 
+def read_parquet_ordered(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet with its file order: ``source_file`` and ``source_row_index``.
+
+    Row order matters to keep-first dedupe and tie-breaks; Parquet exposes each row's
+    file and position as metadata, so no ordering pass is needed.
+    """
+    df = spark.read.parquet(path)
+    return df.select("*", F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.row_index").alias("source_row_index"))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write Parquet; the default mode fails on an existing path, ``overwrite`` replaces."""
     df.write.mode(mode).parquet(path)
