@@ -41,36 +41,24 @@ def row_ordinal(df: DataFrame, order: str | Sequence[str], name: str = "ordinal"
                 rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Number rows 0..N-1 by ``order``: the count of rows that sort before.
 
-    Rows are cut into ranges of the (first) order column at approximate quantiles,
-    ranked inside each range by all order columns, and shifted by the row count of all
-    earlier ranges.  No window spans the whole table; ranges hold about
-    ``rows_per_bucket`` rows unless many rows share one value of the first column.
+    Rows are range-partitioned on all order columns (Spark samples the boundaries, and
+    equal keys always land in the same range), ranked inside each range, and shifted
+    by the row count of all earlier ranges.  The range of each row is written once
+    before counting, so counts and ranks see the same assignment; no window spans the
+    whole table and each range holds about ``rows_per_bucket`` rows.
     """
-    orders = [order] if isinstance(order, str) else list(order)
-    order = orders[0]
-    from pyspark.ml.feature import Bucketizer
+    from cinedex.session import materialize
 
+    orders = [order] if isinstance(order, str) else list(order)
     n = df.count()
-    n_buckets = max(1, min(100_000, math.ceil(n / rows_per_bucket)))
-    o = F.col(f"`{order}`")
-    cuts: list[float] = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted({float(c) for c in (df.select(
-            F.percentile_approx(o, probs, 10_000)).first()[0] or [])})
-    if cuts:
-        # equal order values always fall in the same range, so ranks stay exact
-        splits = [-math.inf] + cuts + [math.inf]
-        df = Bucketizer(splits=splits, inputCol="__o", outputCol="__b",
-                        handleInvalid="keep").transform(
-            df.withColumn("__o", o.cast("double"))).drop("__o")
-        df = df.withColumn("__b", F.col("__b").cast("int"))
-    else:
-        df = df.withColumn("__b", F.lit(0))
-    sizes = df.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    n_ranges = max(1, min(100_000, math.ceil(n / rows_per_bucket)))
+    ranged = df.repartitionByRange(n_ranges, *_cols(orders)).withColumn(
+        "__b", F.spark_partition_id())
+    ranged = materialize(ranged, "ordinal-ranges")
+    sizes = ranged.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__b", (F.sum("__n").over(Window.orderBy("__b")) - F.col("__n")).alias("__off"))
-    ranked = df.withColumn("__r", F.rank().over(
+    ranked = ranged.withColumn("__r", F.rank().over(
         Window.partitionBy("__b").orderBy(*_cols(orders))) - 1)
     out = ranked.join(F.broadcast(offsets), "__b").withColumn(
         name, (F.col("__off") + F.col("__r")).cast("long"))
