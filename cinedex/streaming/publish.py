@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cinedex.sources.lake import OBJECT_COLUMNS, new_objects
+from cinedex.sources.lake import OBJECT_COLUMNS, latest_per_key, with_suffix
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -18,20 +18,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+RECORD_COLUMNS = ["object_id"] + OBJECT_COLUMNS
+
+
 def publish_batch(batch: DataFrame, epoch_id: int, bucket_table: str, published_root: str,
                   extension: str) -> None:
     """Publish one micro-batch of listing rows; safe to replay for the same ``epoch_id``.
 
-    The batch's new keys are recorded once under ``published_root/batch=<id>``; the
-    append to the bucket listing re-checks keys, so a replay appends nothing twice.
+    Candidates are local keys with the extension that the bucket lacks, or that this
+    stream published itself (so a later, newer landing of such a key updates its
+    record).  They are recorded once under ``published_root/batch=<id>``; only keys the
+    bucket listing lacks are appended to it, so each key is uploaded once.
     """
     spark = batch.sparkSession
     record = f"{published_root}/batch={epoch_id}"
     if not _exists(spark, record):
-        bucket = spark.read.parquet(bucket_table)
-        local = batch.where(F.col("location") == "local")
-        new_objects(local, bucket, extension).select(OBJECT_COLUMNS).write.mode(
-            "overwrite").parquet(record)
+        bucket_keys = spark.read.parquet(bucket_table).select("object_key")
+        if _exists(spark, published_root):
+            mine = spark.read.parquet(published_root).select("object_key")
+            bucket_keys = bucket_keys.join(mine, "object_key", "left_anti")
+        local = with_suffix(batch.where(F.col("location") == "local"), extension)
+        fresh = local.join(bucket_keys.distinct(), "object_key", "left_anti")
+        best = fresh.groupBy("object_key").agg(F.max(F.struct(
+            "modified_at", "object_id", "size_bytes", "etag")).alias("b"))
+        best.select("b.object_id", "object_key", "b.size_bytes", "b.modified_at", "b.etag") \
+            .write.mode("overwrite").parquet(record)
     rows = spark.read.parquet(record)
     missing = rows.join(spark.read.parquet(bucket_table).select("object_key"), "object_key",
                         "left_anti")
@@ -57,5 +68,6 @@ def start_publish_stream(spark: SparkSession, landing: str, schema: StructType |
 
 
 def published_rows(spark: SparkSession, published_root: str) -> DataFrame:
-    """Everything the stream has published so far."""
-    return spark.read.parquet(published_root).select(OBJECT_COLUMNS)
+    """One row per key the stream published, with its latest local metadata."""
+    records = spark.read.parquet(published_root).select(*RECORD_COLUMNS)
+    return latest_per_key(records).select(OBJECT_COLUMNS)

@@ -52,13 +52,14 @@ def test_publish_stream_restart_publishes_each_key_once(spark, tmp_path):
     spark.createDataFrame([("b.parquet", 1, ts, "e")], "object_key string, size_bytes long, "
                           "modified_at timestamp, etag string").write.parquet(bucket)
     landing, out, chk = str(tmp_path / "land"), str(tmp_path / "pub"), str(tmp_path / "chk")
+    later = ts + datetime.timedelta(days=1)
     batches = [[(1, "local", "a.parquet", 5, ts, "x"), (2, "local", "b.parquet", 5, ts, "y")],
-               [(3, "local", "a.parquet", 5, ts, "x"), (4, "local", "c.parquet", 7, ts, "z"),
+               [(3, "local", "a.parquet", 8, later, "x2"), (4, "local", "c.parquet", 7, ts, "z"),
                 (5, "local", "d.csv", 7, ts, "w")]]
     for rows in batches:
         spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
         start_publish_stream(spark, landing, schema, bucket, out, chk).awaitTermination()
-    got = sorted(r["object_key"] for r in published_rows(spark, out).collect())
-    assert got == ["a.parquet", "c.parquet"]
-    assert spark.read.parquet(bucket).count() == 3
+    got = sorted((r["object_key"], r["etag"]) for r in published_rows(spark, out).collect())
+    assert got == [("a.parquet", "x2"), ("c.parquet", "z")]     # latest landing of a.parquet
+    assert spark.read.parquet(bucket).count() == 3               # each key appended once
     assert os.path.isdir(chk)
