@@ -21,9 +21,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
+def decimal_text(c: Column | str, decimal_comma: bool = True) -> Column:
+    """Trimmed text with a decimal comma turned into a point: the input of ``parse_cleaned``."""
+    t = strip_spaces(c)
+    return F.translate(t, ",", ".") if decimal_comma else t
+
+
+def parse_cleaned(t: Column | str) -> Column:
+    """A 32-bit float from text already passed through ``decimal_text``; null unless it
+    is a plain decimal number or when it overflows."""
+    t = _col(t)
+    value = F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("float"))
+    return F.when(F.abs(value) <= F.lit(_FLOAT_MAX), value).cast("float")
 
 
 def parse_decimal(c: Column | str, decimal_comma: bool = True) -> Column:
@@ -33,11 +51,7 @@ def parse_decimal(c: Column | str, decimal_comma: bool = True) -> Column:
     after trimming white space (and turning a comma into a point when
     ``decimal_comma``).  Overflow to infinity gives null.
     """
-    t = strip_spaces(c)
-    if decimal_comma:
-        t = F.translate(t, ",", ".")
-    value = F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("float"))
-    return F.when(F.abs(value) <= F.lit(_FLOAT_MAX), value).cast("float")
+    return parse_cleaned(decimal_text(c, decimal_comma))
 
 
 def sentinel_to_null(c: Column | str, sentinels: Iterable[str] = ("--",)) -> Column:

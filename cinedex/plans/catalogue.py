@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedex.functions import duckdb_text as sql
-from cinedex.functions.numbers import blend_ratings, parse_decimal, rescale_rating, sentinel_to_null
+from cinedex.functions.numbers import (blend_ratings, decimal_text, parse_cleaned, rescale_rating,
+                                       sentinel_to_null)
 from cinedex.operators.cleaning import drop_columns, drop_nulls, filter_allowed_values
 from cinedex.operators.ordering import dedupe_keep_first
 from cinedex.session import read_table, scratch_path
@@ -32,8 +33,14 @@ ITEM_TYPES = ("Movie", "Series")
 
 
 def service_rating(df: DataFrame, score: str = "imdb_score") -> DataFrame:
-    """Add ``Rating``: the 0-10 score as a 32-bit float, halved, one decimal."""
-    return df.withColumn("Rating", rescale_rating(parse_decimal(score, decimal_comma=False)))
+    """Add ``Rating``: the 0-10 score as a 32-bit float, halved, one decimal.
+
+    The trimmed text is its own projection so the regular-expression check and the
+    cast read it once per row.
+    """
+    staged = df.withColumn("__score_text", decimal_text(score, decimal_comma=False))
+    return staged.withColumn("Rating", rescale_rating(parse_cleaned("__score_text"))) \
+        .drop("__score_text")
 
 
 def impute_rating(df: DataFrame, column: str = "Rating") -> DataFrame:
@@ -63,10 +70,14 @@ def normalize_service_source(raw: DataFrame) -> DataFrame:
 def parsed_notes(raw: DataFrame, press: str = "press_rating",
                  spectator: str = "spectator_rating") -> DataFrame:
     """Add ``__press`` and ``__spectator``: the notes as 32-bit floats, ``--`` null."""
-    return raw.withColumns({
-        "__press": parse_decimal(sentinel_to_null(press)),
-        "__spectator": parse_decimal(sentinel_to_null(spectator)),
+    staged = raw.withColumns({
+        "__press_text": decimal_text(sentinel_to_null(press)),
+        "__spectator_text": decimal_text(sentinel_to_null(spectator)),
     })
+    return staged.withColumns({
+        "__press": parse_cleaned("__press_text"),
+        "__spectator": parse_cleaned("__spectator_text"),
+    }).drop("__press_text", "__spectator_text")
 
 
 def merge_ratings(raw: DataFrame, press: str = "press_rating",
