@@ -51,3 +51,21 @@ def test_recommend_title_and_zero_vectors_rank_last(spark):
     assert all(r["score"] == 0 for r in rows)          # N/A has no tokens: all scores 0
     assert [r["Title"] for r in rows] == ["Alpha", "Beta", "Gamma", "Delta", "Eps"]
     assert recommend_title("Nobody", index).count() == 0
+
+
+def test_seed_stream_with_restart_equals_batch(spark, tmp_path):
+    from cinedex.streaming.seeds import answered, start_seed_stream
+    import datetime
+    index = build_item_index(_items(spark), n_terms=50, k=3)
+    ts = datetime.datetime(2026, 6, 1)
+    seeds = spark.createDataFrame(
+        [(1, "Alpha", ts), (2, "Eps", ts), (3, "Nope", ts), (4, "Alpha", ts), (5, None, ts)],
+        "seed_id long, title string, requested_at timestamp")
+    landing, out, chk = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "chk")
+    for part in (seeds.where("seed_id <= 2"), seeds.where("seed_id > 2")):
+        part.write.mode("append").parquet(landing)     # land, run, stop; land more, restart
+        start_seed_stream(spark, landing, seeds.schema, index, out, chk).awaitTermination()
+    cols = ["seed_id", "rank", "score"]
+    streamed = sorted(tuple(r[c] for c in cols) for r in answered(spark, out).collect())
+    batch = sorted(tuple(r[c] for c in cols) for r in recommend_batch(seeds, index).collect())
+    assert streamed == batch and {s for s, _, _ in streamed} == {1, 2, 4}

@@ -144,3 +144,20 @@ def test_all_pairs_with_nulls_and_ragged_vectors(spark):
 def test_unit_vectors(spark):
     df = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],)], "v array<double>")
     assert [r[0] for r in df.select(unit_vectors("v")).collect()] == [[0.6, 0.8], [0.0, 0.0]]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["space", "war", "love", "été", "the", "x", "n/a", "42"]),
+                         max_size=8), min_size=1, max_size=20))
+def test_tfidf_rows_have_unit_or_zero_norm(spark, docs):
+    rows = [(i, " ".join(d)) for i, d in enumerate(docs)]
+    df = spark.createDataFrame(rows, "id long, s string")
+    model = fit_vocabulary(df, "s", n_terms=5)
+    for r in model.transform(df, "s", out_col="v", dense_tfidf=True).collect():
+        norm = float(np.linalg.norm(r["v"]))
+        assert abs(norm - 1.0) < 1e-9 or norm == 0.0
+    weights = tfidf_weights(df, ["id"], "s", top_vocabulary(df, "s", 5))
+    sums = {}
+    for r in weights.collect():
+        sums[r["id"]] = sums.get(r["id"], 0.0) + r["weight"] ** 2
+    assert all(abs(v - 1.0) < 1e-9 for v in sums.values())
