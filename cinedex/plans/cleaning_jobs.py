@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinedex.functions import duckdb_text as sql
 from cinedex.functions.labels import GENRE_RENAMES, regex_replace, remap_values, split_list
-from cinedex.functions.numbers import blend_ratings, parse_decimal, rescale_rating, sentinel_to_null
+from cinedex.functions.numbers import blend_ratings, parse_decimal, sentinel_to_null
 from cinedex.functions.runtime import bucket_runtime, parse_duration
 from cinedex.functions.text import tokenize
 from cinedex.functions.timestamps import timestamps_to_utc
