@@ -79,18 +79,29 @@ def recommend_batch(seed_titles: DataFrame, index: ItemIndex, k: int = 10,
     """Nested recommendation rows, one per matched seed request and rank 1..k.
 
     Unknown and null titles give no rows (see :func:`unknown_seeds`); a title
-    requested by several seed ids gives rows for each.
+    requested by several seed ids gives rows for each.  Each distinct seed item is
+    scored once, however often it is requested, and the ranked neighbours are joined
+    back to the requests.
     """
     items = index.items
-    seeds = seed_titles.join(
+    requests = seed_titles.join(
         items.select(F.col("Title").alias("title"), F.col("source_rank").alias("__self_rank"),
-                     F.col("source_row").alias("__self_row"), VECTOR), "title")
-    seeds = seeds.select("seed_id", F.col("title").alias("input_title"),
-                         "__self_rank", "__self_row", VECTOR)
-    ranked = _neighbours(seeds, index, ["seed_id"], k, skip_first)
-    titles = seeds.select("seed_id", "input_title")
+                     F.col("source_row").alias("__self_row")), "title")
+    requests = requests.select("seed_id", F.col("title").alias("input_title"),
+                               "__self_rank", "__self_row")
+    seed_items = requests.select("__self_rank", "__self_row").dropDuplicates().join(
+        items.select(F.col("source_rank").alias("__self_rank"),
+                     F.col("source_row").alias("__self_row"), VECTOR),
+        ["__self_rank", "__self_row"])
+    seed_items = seed_items.select(F.col("__self_rank").alias("__seed_rank"),
+                                   F.col("__self_row").alias("__seed_row"),
+                                   "__self_rank", "__self_row", VECTOR)
+    ranked = _neighbours(seed_items, index, ["__seed_rank", "__seed_row"], k, skip_first)
     display = items.select(*ORDER_COLUMNS, F.struct(*DISPLAY_FIELDS).alias("recommended_title"))
-    return (ranked.join(titles, "seed_id").join(display, ORDER_COLUMNS)
+    answered = ranked.join(display, ORDER_COLUMNS).select(
+        F.col("__seed_rank").alias("__self_rank"), F.col("__seed_row").alias("__self_row"),
+        "rank", "score", "recommended_title")
+    return (requests.join(answered, ["__self_rank", "__self_row"])
             .select("seed_id", "input_title", "rank", "score", "recommended_title"))
 
 
