@@ -140,6 +140,16 @@ WITH r AS ({SERVICE_RATING_SQL}), m AS (SELECT avg(Rating) AS mean FROM r)
 SELECT row_no, coalesce(Rating, mean) AS Rating FROM r, m
 """
 
+# Local Paris wall-clock time to UTC; a repeated local time takes the earlier instant.
+EVENTS_IN_UTC_SQL = """
+WITH x AS (SELECT *, ts AT TIME ZONE 'Europe/Paris' AS i FROM events)
+SELECT event_id,
+       (CASE WHEN (i - INTERVAL 1 HOUR) AT TIME ZONE 'Europe/Paris' = ts
+             THEN i - INTERVAL 1 HOUR ELSE i END) AT TIME ZONE 'UTC' AS ts,
+       user_id, event_type, value, props
+FROM x
+"""
+
 TYPE_ONE_HOT_SQL = """
 WITH c AS (SELECT list_sort(list(DISTINCT series_or_movie)) AS cats FROM service_raw
            WHERE series_or_movie IS NOT NULL),
