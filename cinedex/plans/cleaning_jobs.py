@@ -140,6 +140,18 @@ WITH r AS ({SERVICE_RATING_SQL}), m AS (SELECT avg(Rating) AS mean FROM r)
 SELECT row_no, coalesce(Rating, mean) AS Rating FROM r, m
 """
 
+def _genre_flags_sql() -> str:
+    from cinedex.functions.labels import GENRE_FLAGS
+    from cinedex.plans.catalogue import CATALOGUE_SQL
+    flags = ",\n       ".join(
+        f"coalesce(list_contains(g, '{f}'), false)::INTEGER AS \"{f}\"" for f in GENRE_FLAGS)
+    return (f"WITH c AS ({CATALOGUE_SQL}),\n"
+            f"s AS (SELECT source_rank, source_row, string_split({sql.remap('Genre')}, ', ') AS g FROM c)\n"
+            f"SELECT source_rank, source_row,\n       {flags}\nFROM s")
+
+
+GENRE_FLAGS_SQL = _genre_flags_sql()
+
 # Local Paris wall-clock time to UTC; a repeated local time takes the earlier instant.
 EVENTS_IN_UTC_SQL = """
 WITH x AS (SELECT *, ts AT TIME ZONE 'Europe/Paris' AS i FROM events)

@@ -33,6 +33,17 @@ WHERE k = 1 AND object_key NOT IN (SELECT object_key FROM lake_objects WHERE loc
 """
 
 
+REVIEW_TEXT_READ_BACK_SQL = (
+    "SELECT row_no, " + ", ".join(f"nullif({c}, '') AS {c}" for c in REVIEW_TEXT_COLUMNS)
+    + " FROM review_raw")
+
+SERVICE_KEPT_COLUMNS_SQL = """
+SELECT row_no, title, genre, series_or_movie, runtime, actors, imdb_score, summary FROM service_raw
+"""
+
+SEED_REQUESTS_SQL = "SELECT seed_id, title, requested_at FROM seed_titles"
+
+
 def file_inventory_job(spark: SparkSession, tables_dir: str, suffix: str = ".csv") -> DataFrame:
     return file_inventory(read_table(spark, tables_dir, "lake_objects"), suffix)
 

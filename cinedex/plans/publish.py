@@ -104,6 +104,15 @@ def search_ranked(docs: DataFrame, queries: DataFrame, text: Column, doc_keys: S
         "query_id", F.col("hit").cast("int"), *doc_keys, "score")
 
 
+# ---- reference SQL (DuckDB, views named after the tables) ------------------------
+
+SEED_DOCUMENTS_SQL = """
+SELECT 'recommendations' AS _index, sha256('{"seed_id":' || seed_id || '}') AS _id,
+       struct_pack(seed_id := seed_id, title := title, requested_at := requested_at) AS _source
+FROM seed_titles
+"""
+
+
 # ---- jobs over landed tables -------------------------------------------------------
 
 def recommendation_documents(recs: DataFrame, index: str = DEFAULT_INDEX) -> DataFrame:

@@ -155,6 +155,13 @@ SELECT vec_id, rank::INTEGER AS rank, neighbour_id, score FROM r WHERE rank <= 1
 """
 
 
+ITEM_RECORDS_SQL = f"""
+SELECT source_rank, source_row, Title AS input_title,
+       struct_pack(Title := Title, Actors := Actors, Rating := Rating, Summary := Summary,
+                   Genre := Genre, Runtime := Runtime, Type := Type) AS recommended_title
+FROM ({CLEAN_ITEMS_SQL})
+"""
+
 EMBEDDING_PAIR_SCORES_SQL = """
 WITH e AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings)
 SELECT a.vec_id AS vec_a, b.vec_id AS vec_b, list_dot_product(a.v, b.v) AS score
