@@ -29,7 +29,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from cinedex.session import ship_package
 
 SCORE_DECIMALS = 6
-_NULL_KEY = -1e300      # sort key of a null score: below every real score
+_NULL_KEY = -(2 ** 62)          # integer key of a null score: ranks below every real score
+_EXCLUDED = -(2 ** 62) - 1      # integer key of an excluded pair: never selected
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
@@ -57,10 +58,39 @@ def _half_up(x: np.ndarray, decimals: int) -> np.ndarray:
     return np.sign(x) * np.floor(np.abs(x) * scale + 0.5) / scale
 
 
+def _select(keys: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
+    """Per row, column positions of the ``k`` best entries by (key desc, order asc).
+
+    ``keys`` hold integer score keys (``_EXCLUDED`` marks dropped entries); ``order``
+    (same shape) holds the item order rank.  Returns an n x k' index array, -1 padded.
+    """
+    n, m = keys.shape
+    kk = min(k, m)
+    if kk == 0:
+        return np.full((n, 0), -1)
+    span = int(order.max()) + 1 if order.size else 1
+    real = (keys != _NULL_KEY) & (keys != _EXCLUDED)
+    low = int(keys[real].min()) if real.any() else 0
+    dense = np.where(keys == _NULL_KEY, low - 1, np.where(keys == _EXCLUDED, low - 2, keys))
+    composite = dense.astype(np.float64) * span - order     # exact while below 2**53
+    if (np.abs(dense).max(initial=0) + 2) * span < 2 ** 52:
+        part = np.argpartition(-composite, kk - 1, axis=1)[:, :kk]
+        rows = np.arange(n)[:, None]
+        best = part[rows, np.argsort(-composite[rows, part], axis=1, kind="stable")]
+    else:                                                     # huge scores: exact lexsort
+        best = np.stack([np.lexsort((order[r], -dense[r]))[:kk] for r in range(n)])
+    picked = np.take_along_axis(keys, best, axis=1)
+    return np.where(picked == _EXCLUDED, -1, best)
+
+
 def _best(seed_pdf: pd.DataFrame, item_pdf: pd.DataFrame, vector: str, k: int,
           item_order: Sequence[str], exclude: Sequence[tuple[str, str]],
-          seed_chunk: int = 1024, item_chunk: int = 8192):
-    """Per seed row: positions of its best ``k`` items and their raw scores."""
+          seed_chunk: int = 1024, item_chunk: int = 4096):
+    """Per seed row: positions of its best ``k`` items and their raw scores.
+
+    Item chunks are scored one at a time and merged into a running top-k per seed, so
+    memory stays at seed_chunk x item_chunk whatever the block size.
+    """
     dim = max(_max_len(seed_pdf[vector]), _max_len(item_pdf[vector]))
     s_mat, s_ok = _matrix(seed_pdf[vector], dim)
     i_mat, i_ok = _matrix(item_pdf[vector], dim)
@@ -68,45 +98,56 @@ def _best(seed_pdf: pd.DataFrame, item_pdf: pd.DataFrame, vector: str, k: int,
     order_keys = [item_pdf[c].to_numpy() for c in reversed(list(item_order))]
     pos = np.empty(len(item_pdf), dtype=np.int64)
     pos[np.lexsort(order_keys)] = np.arange(len(item_pdf))
+    ex_seed = [seed_pdf[a].to_numpy() for a, _ in exclude]
+    ex_item = [item_pdf[b].to_numpy() for _, b in exclude]
     seeds_out, items_out, scores_out = [], [], []
     for s0 in range(0, len(seed_pdf), seed_chunk):
         s_idx = np.arange(s0, min(s0 + seed_chunk, len(seed_pdf)))
-        cand_items, cand_scores, cand_keys = [], [], []
+        best_items = np.zeros((len(s_idx), 0), dtype=np.int64)
         for i0 in range(0, len(item_pdf), item_chunk):
             i_idx = np.arange(i0, min(i0 + item_chunk, len(item_pdf)))
             raw = s_mat[s_idx] @ i_mat[i_idx].T
             # a null vector scores null: it still ranks, after every real score
-            raw = np.where(~i_ok[i_idx][None, :] | ~s_ok[s_idx][:, None], np.nan, raw)
-            # an item is excluded for a seed when every exclusion pair matches
-            excluded = np.full(raw.shape, bool(exclude))
-            for sc, ic in exclude:
-                excluded &= (seed_pdf[sc].to_numpy()[s_idx][:, None]
-                             == item_pdf[ic].to_numpy()[i_idx][None, :])
-            key = np.where(np.isnan(raw), _NULL_KEY, _half_up(np.nan_to_num(raw), SCORE_DECIMALS))
-            cand_items.append(np.broadcast_to(i_idx, raw.shape))
-            cand_scores.append(raw)
-            cand_keys.append(np.where(excluded, -np.inf, key))
-        items_m = np.concatenate(cand_items, axis=1)
-        raw_m = np.concatenate(cand_scores, axis=1)
-        key_m = np.concatenate(cand_keys, axis=1)
-        kk = min(k, raw_m.shape[1])
-        if kk == 0:
-            continue
-        for r in range(len(s_idx)):
-            row = key_m[r]
-            thresh = -np.partition(-row, kk - 1)[kk - 1]
-            cand = np.nonzero((row >= thresh) & (row > -np.inf))[0]
-            if len(cand) == 0:
+            null = ~i_ok[i_idx][None, :] | ~s_ok[s_idx][:, None]
+            keys = np.where(null, _NULL_KEY, np.rint(_half_up(raw, SCORE_DECIMALS)
+                                                     * 10 ** SCORE_DECIMALS)).astype(np.int64)
+            if exclude:
+                # an item is excluded for a seed when every exclusion pair matches
+                excluded = np.ones(raw.shape, dtype=bool)
+                for a, b in zip(ex_seed, ex_item):
+                    excluded &= a[s_idx][:, None] == b[i_idx][None, :]
+                keys = np.where(excluded, _EXCLUDED, keys)
+            cand = np.concatenate([best_items, np.broadcast_to(i_idx, raw.shape)], axis=1)
+            cand_keys = np.concatenate([_item_keys(best_items, s_mat[s_idx], i_mat, i_ok, s_ok[s_idx],
+                                                   ex_seed, ex_item, s_idx), keys], axis=1)
+            cand_pos = np.where(cand >= 0, pos[np.maximum(cand, 0)], np.iinfo(np.int64).max // 4)
+            chosen = _select(cand_keys, cand_pos, k)
+            best_items = np.where(chosen >= 0, np.take_along_axis(cand, np.maximum(chosen, 0), axis=1), -1)
+        for r, row in enumerate(best_items):
+            row = row[row >= 0]
+            if len(row) == 0:
                 continue
-            ranked = cand[np.lexsort((pos[items_m[r, cand]], -row[cand]))][:kk]
-            seeds_out.append(np.full(len(ranked), s_idx[r]))
-            items_out.append(items_m[r, ranked])
-            scores_out.append(raw_m[r, ranked])
+            seeds_out.append(np.full(len(row), s_idx[r]))
+            items_out.append(row)
+            sc = i_mat[row] @ s_mat[s_idx[r]]
+            scores_out.append(np.where(i_ok[row] & s_ok[s_idx[r]], sc, np.nan))
     if not seeds_out:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     return np.concatenate(seeds_out), np.concatenate(items_out), np.concatenate(scores_out)
 
 
+def _item_keys(best_items, seeds, i_mat, i_ok, s_ok, ex_seed, ex_item, s_idx):
+    """Integer score keys of the running best items (recomputed, -1 slots excluded)."""
+    if best_items.shape[1] == 0:
+        return np.zeros(best_items.shape, dtype=np.int64)
+    safe = np.maximum(best_items, 0)
+    raw = np.einsum("sd,skd->sk", seeds, i_mat[safe])
+    null = ~i_ok[safe] | ~s_ok[:, None]
+    keys = np.where(null, _NULL_KEY, np.rint(_half_up(raw, SCORE_DECIMALS)
+                                             * 10 ** SCORE_DECIMALS)).astype(np.int64)
+    return np.where(best_items < 0, _EXCLUDED, keys)
+
+
 def _emit(seed_pdf, item_pdf, seed_cols, item_cols, picks) -> pd.DataFrame:
     s, i, sc = picks
     out = {}
