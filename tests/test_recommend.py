@@ -69,3 +69,27 @@ def test_seed_stream_with_restart_equals_batch(spark, tmp_path):
     streamed = sorted(tuple(r[c] for c in cols) for r in answered(spark, out).collect())
     batch = sorted(tuple(r[c] for c in cols) for r in recommend_batch(seeds, index).collect())
     assert streamed == batch and {s for s, _, _ in streamed} == {1, 2, 4}
+
+
+def test_feature_table_columns(spark):
+    from cinedex.functions.labels import GENRE_FLAGS
+    from cinedex.plans.features import feature_table
+    rows = [(r, s, t, g, ty, rt, "A, B", 3.5, text) for (r, s, t, text), g, ty, rt in zip(
+        ITEMS, ["Drame", "Comedy, Romance", "Policier", "Action", "Drama", None],
+        ["Movie", "Series", "Movie", "Short", "Movie", "Movie"],
+        ["1h 45min", "< 30 minutes", "2h 01min", "1h", "0h 20min", "1h 00min"])]
+    cat = spark.createDataFrame(rows, "source_rank int, source_row long, Title string, "
+                                "Genre string, Type string, Runtime string, Actors string, "
+                                "Rating double, Summary string")
+    out = feature_table(cat, n_terms=20, k=2)
+    cols = out.columns
+    assert all(f in cols for f in GENRE_FLAGS) and "Genre" not in cols
+    assert {c for c in cols if c.startswith("Type_")} == {"Type_Movie", "Type_Series"}
+    assert {c for c in cols if c.startswith("Runtime_")} == {
+        "Runtime_1-2 hours", "Runtime_< 30 minutes", "Runtime_> 2 hrs"}
+    assert [c for c in cols if c.startswith("Summary_tfidf_")] == ["Summary_tfidf_0", "Summary_tfidf_1"]
+    got = {r["Title"]: r for r in out.collect()}
+    assert set(got) == {"Alpha", "Beta", "Gamma", "Eps"}        # Short and null genre drop
+    assert got["Alpha"]["Drama"] == 1 and got["Gamma"]["Crime"] == 1
+    assert got["Beta"]["Comedy"] == 1 and got["Beta"]["Romance"] == 1
+    assert got["Gamma"]["Runtime_> 2 hrs"] == 1.0 and got["Beta"]["Type_Series"] == 1.0
