@@ -316,7 +316,8 @@ def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols:
     c the cluster centre and n_c the largest member norm (raw dot products favour
     long vectors, so a cluster's reach grows with its longest member).  A cluster larger than
     ``max_block`` is split into sub-blocks by hash and its probing items are
-    replicated to each sub-block, so no group grows with a hot cluster.  Returned
+    replicated to each sub-block; a cluster probed by more than ``max_block`` items
+    splits its probers the same way, so no group grows with a hot cluster.  Returned
     scores are exact; only recall is approximate.
 
     Raw dot products favour long vectors, which k-means places in few clusters, so
@@ -366,10 +367,19 @@ def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols:
             yield out
 
     probe_schema = assigned.select(*key_cols, "__v", "__c").schema
-    seeds = assigned.select(*key_cols, "__v").mapInPandas(probe, probe_schema)
-    seeds = seeds.withColumn("__s", F.explode(F.sequence(F.lit(0), subs[F.col("__c")] - 1)))
+    probes = assigned.select(*key_cols, "__v").mapInPandas(probe, probe_schema)
+    # the probing side is split too: a cluster probed by many items gets several
+    # probe sub-blocks, and its members are replicated to each of them
+    probe_counts = {r["__c"]: r["n"] for r in probes.groupBy("__c").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    q_sub = {c: max(1, math.ceil(probe_counts.get(c, 0) / max_block)) for c in n_sub}
+    q_subs = F.create_map(*[x for c, s in q_sub.items() for x in (F.lit(c), F.lit(s))])
+    seeds = probes.withColumns({
+        "__s": F.explode(F.sequence(F.lit(0), subs[F.col("__c")] - 1)),
+        "__q": F.pmod(F.xxhash64(*key_cols), q_subs[F.col("__c")]).cast("int")})
     seeds = seeds.select(*[F.col(c).alias(f"__q_{c}") for c in key_cols],
-                         F.col("__v").alias("__q___v"), "__c", "__s")
+                         F.col("__v").alias("__q___v"), "__c", "__s", "__q")
+    items_b = items_b.withColumn("__q", F.explode(F.sequence(F.lit(0), q_subs[F.col("__c")] - 1)))
     q_cols = [f"__q_{c}" for c in key_cols]
     i_cols = [f"__i_{c}" for c in key_cols]
     schema = StructType([StructField(f"__q_{c}", items.schema[c].dataType) for c in key_cols]
@@ -384,7 +394,7 @@ def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols:
         picks = _best(q, it, "__v", k, i_cols, list(zip(q_cols, i_cols)))
         return _emit(q, it, q_cols, i_cols, picks)
 
-    cands = (seeds.groupBy("__c", "__s").cogroup(items_b.groupBy("__c", "__s"))
+    cands = (seeds.groupBy("__c", "__s", "__q").cogroup(items_b.groupBy("__c", "__s", "__q"))
              .applyInPandas(block, schema))
     if n_hubs > 0:
         norm = F.sqrt(F.aggregate("__v", F.lit(0.0), lambda acc, x: acc + x * x))

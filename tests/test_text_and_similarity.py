@@ -161,3 +161,24 @@ def test_tfidf_rows_have_unit_or_zero_norm(spark, docs):
     for r in weights.collect():
         sums[r["id"]] = sums.get(r["id"], 0.0) + r["weight"] ** 2
     assert all(abs(v - 1.0) < 1e-9 for v in sums.values())
+
+
+def test_approximate_neighbours_recall_and_exact_scores(spark):
+    from cinedex.operators.similarity import approx_top_k_neighbours
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(6, 8))
+    vecs = centres[rng.integers(0, 6, 400)] + 0.3 * rng.normal(size=(400, 8))
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)],
+                               "id long, v array<double>")
+    got = approx_top_k_neighbours(df, vector="v", k=10, key_cols=["id"], max_block=40).collect()
+    s = vecs @ vecs.T
+    np.fill_diagonal(s, -np.inf)
+    hits = 0
+    for r in got:
+        a, b = r["seed_id"], r["neighbour_id"]
+        assert a != b
+        assert abs(r["score"] - round(float(s[a, b]), 6)) < 1e-6
+    found = {(r["seed_id"], r["neighbour_id"]) for r in got}
+    for a in range(400):
+        hits += sum((a, int(b)) in found for b in np.argsort(-s[a])[:10])
+    assert hits / 4000 >= 0.9
