@@ -197,9 +197,11 @@ def top_k_candidates(seeds: DataFrame, items: DataFrame, *, vector: str, k: int,
         return seeds.sparkSession.createDataFrame([], schema)
 
     if seed_bytes <= broadcast_bytes:
-        seed_pdf = seeds.toPandas()
+        # one copy per executor, not one per task
+        shared = seeds.sparkSession.sparkContext.broadcast(seeds.toPandas())
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            seed_pdf = shared.value
             for pdf in batches:
                 picks = _best(seed_pdf, pdf, vector, k, item_order, exclude)
                 yield _emit(seed_pdf, pdf, seed_cols, item_cols, picks)
@@ -398,12 +400,13 @@ def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols:
              .applyInPandas(block, schema))
     if n_hubs > 0:
         norm = F.sqrt(F.aggregate("__v", F.lit(0.0), lambda acc, x: acc + x * x))
-        hubs = (base.orderBy(norm.desc(), *key_cols).limit(n_hubs)
-                .select(*[F.col(c).alias(f"__i_{c}") for c in key_cols],
-                        F.col("__v").alias("__i___v")).toPandas())
+        hubs = items.sparkSession.sparkContext.broadcast(
+            base.orderBy(norm.desc(), *key_cols).limit(n_hubs)
+            .select(*[F.col(c).alias(f"__i_{c}") for c in key_cols],
+                    F.col("__v").alias("__i___v")).toPandas())
 
         def hub_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            it = hubs.rename(columns={"__i___v": "__v"})
+            it = hubs.value.rename(columns={"__i___v": "__v"})
             for q in batches:
                 q = q.rename(columns={"__q___v": "__v"})
                 picks = _best(q, it, "__v", k, i_cols, list(zip(q_cols, i_cols)))
