@@ -27,6 +27,7 @@ def _bm25(docs, query, k1=1.2, b=0.75):
 
 
 def test_bm25_matches_direct_computation(spark):
+    # made-up documents and queries (upper case, repeats, an empty query)
     docs = {1: "Space war in space", 2: "Love in Paris", 3: "war and love", 4: "Nothing here"}
     ddf = spark.createDataFrame([(k, 1, v) for k, v in docs.items()], "seed_id long, rank int, t string")
     queries = spark.createDataFrame([(10, "space LOVE love", None), (11, "", 5), (12, "war", 1)],

@@ -15,6 +15,7 @@ from cinedex.sources.lake import csv_folder_to_parquet, file_inventory, publish_
 
 
 def test_csv_round_trip_keeps_hard_text(spark, tmp_path):
+    # made-up text with commas, quotes, a line break, padding, accents, empty and null
     rows = [(1, 'a, "quoted" value'), (2, "two\nlines"), (3, "  padded  "), (4, "été ✓"),
             (5, ""), (6, None)]
     df = spark.createDataFrame(rows, "k long, t string")
@@ -48,6 +49,7 @@ def test_parquet_modes(spark, tmp_path):
 
 
 def _seed_docs(spark):
+    # made-up seed requests, one with a null title
     ts = datetime.datetime(2026, 6, 1, 12, 0, 0, 123456)
     rows = [(i, None if i == 3 else f"title {i}", ts) for i in range(5)]
     df = spark.createDataFrame(rows, "seed_id long, title string, requested_at timestamp")
@@ -97,6 +99,7 @@ def test_search_filter_null_fails_condition(spark):
 
 
 def _listing(spark, rows):
+    # made-up object listings: repeated rows, both locations, suffix look-alikes
     ts = datetime.datetime(2026, 6, 1)
     return spark.createDataFrame(
         [(i, loc, key, size, ts + datetime.timedelta(hours=h), tag) for i, loc, key, size, h, tag in rows],
