@@ -1,11 +1,13 @@
 """Summary vectorisation: vocabulary, smoothed TF-IDF, truncated SVD, projection.
 
-Per-row term counts are computed inside each row (no shuffle).  The vocabulary is one
-partial/final aggregate over terms followed by a top-n; only the n kept terms (model
-state) reach the driver.  The SVD needs one more pass: every task folds its rows into
-a V x V Gram matrix with NumPy, Spark sums the partial matrices by row, and the
-driver solves the small V x V eigenproblem.  Projection is a per-batch NumPy product
-with the broadcast V x k components.
+Tokens come from a native regular expression.  The vocabulary is two partial/final
+aggregates over exploded terms (occurrences and rows holding the term) followed by a
+top-n; only the n kept terms (model state) reach the driver.  The SVD needs one more
+pass: every task counts its rows' vocabulary terms with NumPy, folds their sparse
+outer products into a V x V Gram matrix, Spark sums the partial matrices by row, and
+the driver solves the small V x V eigenproblem.  Projection is a per-batch NumPy
+product with the V x k components.  The long TF-IDF table counts terms inside each
+row with native array functions.
 """
 
 from __future__ import annotations
