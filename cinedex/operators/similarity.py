@@ -34,23 +34,49 @@ _EXCLUDED = -(2 ** 62) - 1      # integer key of an excluded pair: never selecte
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
+def _is_sparse(v) -> bool:
+    return isinstance(v, dict) or hasattr(v, "asDict")
+
+
+def _sparse(v) -> dict:
+    return v if isinstance(v, dict) else v.asDict()
+
+
 def _matrix(vectors: pd.Series, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    """Stack vectors into an n x dim float64 matrix (zero padded) and a validity mask."""
+    """Stack vectors into an n x dim float64 matrix (zero padded) and a validity mask.
+
+    A vector is an array of numbers or a sparse ``{size, indices, values}`` record.
+    """
     n = len(vectors)
     out = np.zeros((n, dim))
     valid = np.zeros(n, dtype=bool)
     for i, v in enumerate(vectors):
         if v is None:
             continue
-        a = np.asarray(v, dtype=np.float64)
-        m = min(len(a), dim)
-        out[i, :m] = a[:m]
+        if _is_sparse(v):
+            v = _sparse(v)
+            idx = np.asarray(v["indices"], dtype=np.int64)
+            keep = idx < dim
+            out[i, idx[keep]] = np.asarray(v["values"], dtype=np.float64)[keep]
+        else:
+            a = np.asarray(v, dtype=np.float64)
+            m = min(len(a), dim)
+            out[i, :m] = a[:m]
         valid[i] = True
     return out, valid
 
 
 def _max_len(vectors: pd.Series) -> int:
-    return max((len(v) for v in vectors if v is not None), default=0)
+    return max((int(_sparse(v)["size"]) if _is_sparse(v) else len(v)
+                for v in vectors if v is not None), default=0)
+
+
+def _vector_length(df: DataFrame, vector: str) -> Column:
+    """The dimension of a vector column: array size, or the sparse record's size."""
+    from pyspark.sql.types import StructType as _Struct
+    if isinstance(df.schema[vector].dataType, _Struct):
+        return F.col(vector).getField("size")
+    return F.size(vector)
 
 
 def _half_up(x: np.ndarray, decimals: int) -> np.ndarray:
@@ -190,7 +216,7 @@ def top_k_candidates(seeds: DataFrame, items: DataFrame, *, vector: str, k: int,
     schema = _out_schema(seeds, items, seed_cols, item_cols)
 
     stats = seeds.agg(F.count(F.lit(1)).alias("n"),
-                      F.max(F.size(vector)).alias("d")).first()
+                      F.max(_vector_length(seeds, vector)).alias("d")).first()
     n_seeds, dim = int(stats["n"]), max(int(stats["d"] or 0), 1)
     seed_bytes = n_seeds * dim * 8
     if n_seeds == 0:

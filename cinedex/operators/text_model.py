@@ -20,12 +20,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from cinedex.functions.text import english_stop_words, tokenize, with_term_counts
 from cinedex.session import ship_package, spread
 
 TERMS = "__terms"
+SPARSE_VECTOR = StructType([StructField("size", IntegerType()),
+                            StructField("indices", ArrayType(IntegerType())),
+                            StructField("values", ArrayType(DoubleType()))])
 
 
 def with_tokens(df: DataFrame, text_col: str, stop_words: Iterable[str] | None = None,
@@ -133,12 +136,16 @@ class TextModel:
 
     # -- transform -------------------------------------------------------------------
     def transform(self, df: DataFrame, text_col: str, out_col: str = "latent",
-                  dense_tfidf: bool = False) -> DataFrame:
+                  dense_tfidf: bool = False, sparse_tfidf: bool = False) -> DataFrame:
         """Add ``out_col``: the latent vector (``array<double>`` of length k).
 
         With ``dense_tfidf`` (or no components) the column holds the unit TF-IDF vector
-        over the vocabulary instead.  Rows without vocabulary terms get zeros.
+        over the vocabulary instead; with ``sparse_tfidf`` the same vector as
+        ``struct<size, indices, values>``, holding only the row's terms.  Rows without
+        vocabulary terms get zeros (an empty sparse vector).
         """
+        if sparse_tfidf:
+            return self._transform_sparse(df, text_col, out_col)
         ship_package(df.sparkSession)
         index, idf, dim = self._index, self.idf, len(self.vocabulary)
         comps = None if (dense_tfidf or self.components is None) else self.components.T.copy()
@@ -161,6 +168,25 @@ class TextModel:
 
         return with_terms.mapInPandas(project, schema)
 
+    def _transform_sparse(self, df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+        ship_package(df.sparkSession)
+        index, idf, dim = self._index, self.idf, len(self.vocabulary)
+        with_terms = with_tokens(spread(df), text_col, self.stop_words)
+        names = [c for c in with_terms.columns if c != "__t"]
+        schema = with_terms.select(*[F.col(f"`{c}`") for c in names]).schema.add(
+            out_col, SPARSE_VECTOR)
+
+        def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                n, rows, cols, w = _tfidf_rows(pdf["__t"], index, idf)
+                cuts = np.searchsorted(rows, np.arange(1, n))
+                out = pdf[names].copy()
+                out[out_col] = [{"size": dim, "indices": c.astype(np.int32), "values": v}
+                                for c, v in zip(np.split(cols, cuts), np.split(w, cuts))]
+                yield out
+
+        return with_terms.mapInPandas(project, schema)
+
     # -- persistence -----------------------------------------------------------------
     def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
         """Write the model as Parquet tables below ``path``."""

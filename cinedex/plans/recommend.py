@@ -38,14 +38,14 @@ def build_item_index(items: DataFrame, n_terms: int = 1000, k: int | None = 50,
     """Fit the text model on the items' summaries and attach each item's vector.
 
     ``scoring``: ``latent`` (k SVD components), ``cosine`` (latent, unit length) or
-    ``tfidf`` (the unit TF-IDF vector itself, no reduction).  The items are written
+    ``tfidf`` (the unit TF-IDF vector itself, no reduction, stored sparse).  The items are written
     once first: fitting reads them several times (vocabulary, Gram matrix, vectors).
     """
     if materialize_vectors:
         items = materialize(items, "items")
     model = fit_text_model(items, "Summary", n_terms=n_terms,
                            k=None if scoring == "tfidf" else k)
-    vec = model.transform(items, "Summary", out_col=VECTOR, dense_tfidf=(scoring == "tfidf"))
+    vec = model.transform(items, "Summary", out_col=VECTOR, sparse_tfidf=(scoring == "tfidf"))
     if scoring == "cosine":
         vec = vec.withColumn(VECTOR, unit_vectors(VECTOR))
     if materialize_vectors:

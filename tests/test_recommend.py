@@ -21,8 +21,12 @@ def _items(spark):
 
 def test_batch_excludes_only_the_seed_itself(spark):
     index = build_item_index(_items(spark), n_terms=50, scoring="tfidf")
-    vec = {(r["source_rank"], r["source_row"]): np.array(r["vector"])
-           for r in index.items.collect()}
+    def dense(v):
+        out = np.zeros(v["size"])
+        out[v["indices"]] = v["values"]
+        return out
+
+    vec = {(r["source_rank"], r["source_row"]): dense(r["vector"]) for r in index.items.collect()}
     seeds = spark.createDataFrame([(1, "Alpha"), (2, "Alpha"), (3, "Nope"), (4, None), (5, "Eps")],
                                   "seed_id long, title string")
     got = recommend_batch(seeds, index, k=3).orderBy("seed_id", "rank").collect()
