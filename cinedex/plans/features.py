@@ -20,7 +20,7 @@ from cinedex.operators.text_model import (TextModel, fit_text_model, fit_text_mo
                                           tfidf_weights, top_vocabulary)
 from cinedex.plans.catalogue import (CATALOGUE_COLUMNS, ITEM_TYPES, ORDER_COLUMNS,
                                      catalogue_from_tables)
-from cinedex.session import read_table, scratch_path
+from cinedex.session import materialize, read_table, scratch_path
 
 
 def feature_table(catalogue_df: DataFrame, n_terms: int = 1000, k: int = 50) -> DataFrame:
@@ -31,6 +31,8 @@ def feature_table(catalogue_df: DataFrame, n_terms: int = 1000, k: int = 50) ->
     df = df.withColumn("Genre", remap_values("Genre"))
     df = df.select("*", *multi_hot(split_list("Genre"), GENRE_FLAGS)).drop("Genre")
     df = filter_allowed_values(df, "Type", ITEM_TYPES)
+    # the encoders and the text model each read the cleaned rows: write them once
+    df = materialize(df, "feature-rows")
     for column in ("Runtime", "Type"):
         df = one_hot_fit(df, column).columns(df, column)
     model = fit_text_model(df, "Summary", n_terms=n_terms, k=k)
