@@ -124,3 +124,12 @@ def test_inventory_and_publish_new_only(spark, tmp_path):
     assert [(r["object_key"], r["size_bytes"]) for r in first.collect()] == [("x.parquet", 6)]
     assert publish_new_only(local, bucket, str(tmp_path / "s2")).count() == 0
     assert spark.read.parquet(bucket).where("object_key = 'x.parquet'").count() == 1
+
+
+def test_ordered_parquet_scan_gives_file_positions(spark, tmp_path):
+    from cinedex.sources.files import read_parquet_ordered
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(50)], "k long, v string")
+    df.coalesce(1).write.parquet(str(tmp_path / "t"))
+    got = sorted((r["k"], r["source_row_index"]) for r in
+                 read_parquet_ordered(spark, str(tmp_path / "t")).collect())
+    assert got == [(i, i) for i in range(50)]
