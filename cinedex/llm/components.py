@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinedex.session import materialize
+from cinedex.llm.steps import stored
 
 
 def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -34,10 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of passes grows with the logarithm of the longest one.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = materialize(links, "links")
+    links = stored(links, "links")
     seen = None
     while True:
-        links = materialize(_towards_smallest(_towards_smallest(links, True), False), "links")
+        links = stored(_towards_smallest(_towards_smallest(links, True), False), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

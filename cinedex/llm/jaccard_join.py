@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinedex.llm.components import connected_components
+from cinedex.llm.steps import stored
 from cinedex.llm.text_arrays import distinct_in_rows, mix, text_shingles, text_slices
-from cinedex.session import materialize, read_table, ship_package
+from cinedex.session import read_table, ship_package
 
 #: Share of documents from which a shingle counts as frequent.  At most (mean set size / share)
 #: shingles can be, however many documents there are, which bounds what is broadcast.
@@ -31,6 +32,8 @@ FREQUENT_SHARE = 0.002
 _SEEN_NEARBY = 4
 #: Sets below this size use every shingle as a key by itself.
 _SMALL_SET = 8
+#: Bits of a set's parity sketch.
+_SKETCH_BITS = 4096
 
 
 def _summaries(batches):
@@ -124,24 +127,41 @@ def _keys(frequent, percent):
 
 
 def _sets(batches):
+    """Each document's shingles and their parity sketch.
+
+    A bit tells whether an odd number of shingles falls on it, so two sketches differ in at most
+    as many bits as the sets differ in shingles.
+    """
     for batch in batches:
         for row, offsets, data in text_slices(batch.column(1)):
             values, at = distinct_in_rows(*text_shingles(data, offsets))
+            rows = len(offsets) - 1
+            bit = np.repeat(np.arange(rows), np.diff(at)) * _SKETCH_BITS + (values % np.uint64(_SKETCH_BITS)).astype(np.int64)
+            odd = np.bincount(bit, minlength=rows * _SKETCH_BITS) & 1
+            sketch = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(offsets) - 1),
-                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values.view(np.int64)))],
-                names=["doc_id", "shingles"])
+                [batch.column(0).slice(row, rows),
+                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values.view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * (_SKETCH_BITS // 64), pa.int32()), pa.array(sketch))],
+                names=["doc_id", "shingles", "sketch"])
+
+
+def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with ``column`` of both documents as ``x`` and ``y``."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col(column).alias("x"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col(column).alias("y"))
+    return pairs.join(left, "a").join(right, "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b")
-            .withColumn("both", both)
-            .where(F.expr(f"100 * both >= {percent} * (size(sa) + size(sb) - both)"))
-            .select("a", "b"))
+    """The pairs (a, b, n, m) that are similar enough: by sketch, which only drops others, then by the sets."""
+    differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    # Sets of n and m shingles with similarity p / 100 differ in (n + m) * (100 - p) / (100 + p) shingles.
+    near = stored(_beside(pairs, sets, "sketch").withColumn("differ", differ)
+                  .where(f"differ * {100 + percent} <= (n + m) * {100 - percent}").select("a", "b"), "near-pairs")
+    both = F.size(F.array_intersect("x", "y"))
+    return (_beside(near, sets, "shingles").withColumn("both", both)
+            .where(f"100 * both >= {percent} * (size(x) + size(y) - both)").select("a", "b"))
 
 
 def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -155,7 +175,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    summary = materialize(texts.mapInArrow(
+    summary = stored(texts.mapInArrow(
         _summaries, "doc_id bigint, n_shingles bigint, low bigint, high bigint"), "shingle-summaries")
     # Documents have a digest in ``high``; the other rows count frequent shingles.
     documents = summary.where("high is not null")
@@ -166,21 +186,21 @@ def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     copies = (documents.where("n_shingles > 0").groupBy("n_shingles", "low", "high")
               .agg(F.min("doc_id").alias("first_id")))
-    first = materialize(documents.join(copies, ["n_shingles", "low", "high"], "left")
+    first = stored(documents.join(copies, ["n_shingles", "low", "high"], "left")
                         .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
 
     keys = texts.mapInArrow(_keys(common, percent), "key bigint, doc_id bigint, n int")
     by_key = Window.partitionBy("key")
-    shared = materialize(keys.withColumn("least", F.min("doc_id").over(by_key))
+    shared = stored(keys.withColumn("least", F.min("doc_id").over(by_key))
                          .withColumn("most", F.max("doc_id").over(by_key))
                          .where("least < most").select("key", "doc_id", "n"), "shared-keys")
     moved = first.where("doc_id <> first_id").select("doc_id", "first_id").distinct()
-    shared = materialize(shared.join(moved, "doc_id", "left")
+    shared = stored(shared.join(moved, "doc_id", "left")
                          .select("key", F.coalesce("first_id", "doc_id").alias("doc_id"), "n").distinct(), "shared-keys")
 
     members = shared.select("doc_id").distinct()
-    sets = materialize(texts.join(members, "doc_id", "left_semi").mapInArrow(
-        _sets, "doc_id bigint, shingles array<bigint>"), "shingle-sets")
+    sets = stored(texts.join(members, "doc_id", "left_semi").mapInArrow(
+        _sets, "doc_id bigint, shingles array<bigint>, sketch array<bigint>"), "shingle-sets")
 
     links = moved.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     place = shared.withColumn("component", F.col("doc_id"))
@@ -188,12 +208,13 @@ def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
         pairs = _pairs_with_hub(place, choose) if choose else _pairs_across(place)
         pairs = (pairs.where("component <> other")
                  .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-                 .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
-        links = materialize(links.union(_similar(pairs, sets, percent)), "similar")
+                 .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"), "n", "m")
+                 .dropDuplicates(["a", "b"]))
+        links = stored(links.union(_similar(pairs, sets, percent)), "similar")
         found = connected_components(links)
         if choose is None:
             break
-        place = materialize(_unsettled(shared, found), "open-keys")
+        place = stored(_unsettled(shared, found), "open-keys")
         if place.isEmpty():
             break
     return (first.join(found, first["doc_id"] == found["node"], "left")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinedex.session import materialize, read_table
+from cinedex.llm.steps import stored
+from cinedex.session import read_table
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: One list of phase weights per source, dealt to the sources in name order and repeated.  The
@@ -79,8 +80,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most_repeats: int = MOST_REPEA
     sizes = docs.select(
         F.col("doc_id").cast("bigint"), F.col("source").cast("string"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size"))
-    sizes = materialize(sizes, "document-sizes")
-    sources = materialize(source_targets(sizes, weights, most_repeats), "source-targets")
+    sizes = stored(sizes, "document-sizes")
+    sources = stored(source_targets(sizes, weights, most_repeats), "source-targets")
     # Groups of a source are ranges of the pseudo-random order, so their sums give every group its start.
     order = F.xxhash64("doc_id", "size")
     groups = F.ceil(F.col("n_docs") / ROWS_PER_GROUP)
