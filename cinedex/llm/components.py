@@ -34,7 +34,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of passes grows with the logarithm of the longest one.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = stored(links, "links")
     seen = None
     while True:
         links = stored(_towards_smallest(_towards_smallest(links, True), False), "links")

@@ -21,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinedex.llm.components import connected_components
-from cinedex.llm.steps import stored
+from cinedex.llm.steps import shuffle_space_freed, stored
 from cinedex.llm.text_arrays import distinct_in_rows, mix, text_shingles, text_slices
 from cinedex.session import read_table, ship_package
 
-#: Share of documents from which a shingle counts as frequent.  At most (mean set size / share)
-#: shingles can be, however many documents there are, which bounds what is broadcast.
-FREQUENT_SHARE = 0.002
-#: Occurrences within a few megabytes of text from which a shingle is counted over all documents.
-_SEEN_NEARBY = 4
+#: Share of documents from which a shingle counts as frequent, and the least number of them.
+FREQUENT_SHARE = 1e-4
+_LEAST_FREQUENT = 5
+#: Shingles are counted in this many cells, which keeps the counts' error at a fraction of the
+#: threshold however many documents there are.  One bit per cell is all that is broadcast (4 MB).
+_CELLS = 1 << 25
+_SEGMENT = 1 << 15
 #: Sets below this size use every shingle as a key by itself.
 _SMALL_SET = 8
 #: Bits of a set's parity sketch.
@@ -37,24 +39,69 @@ _SKETCH_BITS = 4096
 
 
 def _summaries(batches):
-    """A row per document (set size and digest), and rows with counts of locally frequent shingles."""
+    """Set size and digest of every document."""
     for batch in batches:
         for row, offsets, data in text_slices(batch.column(1)):
             values, at = distinct_in_rows(*text_shingles(data, offsets))
-            sizes, ids = np.diff(at), batch.column(0).slice(row, len(offsets) - 1)
             sums = [np.cumsum(np.append(np.uint64(0), v), dtype=np.uint64)
                     for v in (mix(values), mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)))]
             low, high = [(s[at[1:]] - s[at[:-1]]).view(np.int64) for s in sums]
-            yield _batch(ids, sizes, low, high)
-            seen, counts = np.unique(values, return_counts=True)
-            often = counts >= _SEEN_NEARBY
-            yield _batch(pa.nulls(int(often.sum()), pa.int64()), counts[often], seen[often].view(np.int64), None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(row, len(offsets) - 1), pa.array(np.diff(at)), pa.array(low), pa.array(high)],
+                names=["doc_id", "n_shingles", "low", "high"])
+
 
+def _cell(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(20)) & np.uint64(_CELLS - 1)
 
-def _batch(ids, sizes, low, high):
-    high = pa.nulls(len(sizes), pa.int64()) if high is None else pa.array(high, pa.int64())
-    return pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), high],
-                                      names=["doc_id", "n_shingles", "low", "high"])
+
+def _cell_counts(batches):
+    """How many distinct sets of this task touch each cell, as used cells by segment."""
+    counts, done = np.zeros(_CELLS, np.uint8), set()
+    for batch in batches:
+        for _, offsets, data in text_slices(batch.column(1)):
+            values, at = distinct_in_rows(*text_shingles(data, offsets))
+            fresh = np.zeros(len(at) - 1, bool)
+            for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+                digest = hash(values[a:b].tobytes())
+                fresh[i] = digest not in done
+                done.add(digest)
+            cells, seen = np.unique(_cell(values[np.repeat(fresh, np.diff(at))]), return_counts=True)
+            counts[cells] += np.minimum(seen, 255 - counts[cells]).astype(np.uint8)
+    used = np.flatnonzero(counts)
+    bounds = np.searchsorted(used, np.arange(0, _CELLS + 1, _SEGMENT))
+    low, amounts = (used % _SEGMENT).astype(np.uint16), counts[used]
+    for i in range(0, len(bounds) - 1, 64):
+        parts = range(i, min(i + 64, len(bounds) - 1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(parts), pa.int32()), pa.array([low[bounds[p]:bounds[p + 1]].tobytes() for p in parts]),
+             pa.array([amounts[bounds[p]:bounds[p + 1]].tobytes() for p in parts])], names=["segment", "cells", "counts"])
+
+
+def _frequent_bits(least):
+    """Add up the counts of whole segments and mark the cells that reach ``least``."""
+    def run(batches):
+        totals = {}
+        for batch in batches:
+            for segment, cells, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                total = totals.setdefault(segment, np.zeros(_SEGMENT, np.uint32))
+                total[np.frombuffer(cells.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint8)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int32()),
+             pa.array([np.packbits(t >= least, bitorder="little").tobytes() for t in totals.values()], pa.binary())],
+            names=["segment", "bits"])
+    return run
+
+
+def _frequent_cells(texts: DataFrame, least: float) -> np.ndarray:
+    found = (texts.mapInArrow(_cell_counts, "segment int, cells binary, counts binary").repartition("segment")
+             .mapInArrow(_frequent_bits(least), "segment int, bits binary"))
+    with shuffle_space_freed(texts.sparkSession):
+        found = found.toArrow()
+    bits = np.zeros((_CELLS // _SEGMENT, _SEGMENT // 8), np.uint8)
+    for segment, row in zip(found["segment"].to_pylist(), found["bits"].to_pylist()):
+        bits[segment] = np.frombuffer(row, np.uint8)
+    return bits.ravel()
 
 
 def _most_missing(n: int, percent: int) -> int:
@@ -103,8 +150,8 @@ def _keys(frequent, percent):
         for batch in batches:
             for row, offsets, data in text_slices(batch.column(1)):
                 values, at = distinct_in_rows(*text_shingles(data, offsets))
-                found = np.searchsorted(common, values)
-                often = common[np.minimum(found, len(common) - 1)] == values if len(common) else np.zeros(len(values), bool)
+                cells = _cell(values)
+                often = (common[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 ids = batch.column(0).slice(row, len(offsets) - 1).to_numpy(zero_copy_only=False)
                 keys, owners, sizes = [], [], []
                 for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
@@ -175,48 +222,43 @@ def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    summary = stored(texts.mapInArrow(
+    documents = stored(texts.mapInArrow(
         _summaries, "doc_id bigint, n_shingles bigint, low bigint, high bigint"), "shingle-summaries")
-    # Documents have a digest in ``high``; the other rows count frequent shingles.
-    documents = summary.where("high is not null")
-    total = documents.count()
-    frequent = (summary.where("high is null").groupBy("low").agg(F.sum("n_shingles").alias("seen"))
-                .where(F.col("seen") >= max(2 * _SEEN_NEARBY, FREQUENT_SHARE * total)).select("low").toPandas()["low"])
-    common = spark.sparkContext.broadcast(np.sort(frequent.to_numpy(np.int64).view(np.uint64)))
+    least = max(_LEAST_FREQUENT, FREQUENT_SHARE * documents.count())
+    common = spark.sparkContext.broadcast(_frequent_cells(texts, least))
 
     copies = (documents.where("n_shingles > 0").groupBy("n_shingles", "low", "high")
-              .agg(F.min("doc_id").alias("first_id")))
+              .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     first = stored(documents.join(copies, ["n_shingles", "low", "high"], "left")
-                        .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
+                   .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
 
     keys = texts.mapInArrow(_keys(common, percent), "key bigint, doc_id bigint, n int")
-    by_key = Window.partitionBy("key")
-    shared = stored(keys.withColumn("least", F.min("doc_id").over(by_key))
-                         .withColumn("most", F.max("doc_id").over(by_key))
-                         .where("least < most").select("key", "doc_id", "n"), "shared-keys")
     moved = first.where("doc_id <> first_id").select("doc_id", "first_id").distinct()
-    shared = stored(shared.join(moved, "doc_id", "left")
-                         .select("key", F.coalesce("first_id", "doc_id").alias("doc_id"), "n").distinct(), "shared-keys")
+    shared = stored(_with_company(keys, "doc_id"), "shared-keys")
+    shared = (shared.join(moved, "doc_id", "left")
+              .select("key", F.coalesce("first_id", "doc_id").alias("doc_id"), "n").distinct())
+    shared = stored(_with_company(shared, "doc_id"), "shared-keys")
 
     members = shared.select("doc_id").distinct()
     sets = stored(texts.join(members, "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id bigint, shingles array<bigint>, sketch array<bigint>"), "shingle-sets")
 
     links = moved.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    place = shared.withColumn("component", F.col("doc_id"))
+    place = shared.withColumn("label", F.col("doc_id"))
     for choose in (F.min, F.max, None):
         pairs = _pairs_with_hub(place, choose) if choose else _pairs_across(place)
-        pairs = (pairs.where("component <> other")
+        pairs = (pairs.where("label <> other")
                  .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
                  .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"), "n", "m")
                  .dropDuplicates(["a", "b"]))
-        links = stored(links.union(_similar(pairs, sets, percent)), "similar")
-        found = connected_components(links)
+        similar = stored(_similar(pairs, sets, percent), "similar")
+        links = links.union(similar)
         if choose is None:
             break
-        place = stored(_unsettled(shared, found), "open-keys")
+        place = stored(_unsettled(place, similar), "open-keys")
         if place.isEmpty():
             break
+    found = connected_components(links)
     return (first.join(found, first["doc_id"] == found["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
@@ -224,23 +266,37 @@ def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 def _pairs_with_hub(place: DataFrame, choose) -> DataFrame:
     """Every document beside one partner of its key; a document prefers the same partner in all keys."""
     hub = choose(F.struct(F.xxhash64("doc_id").alias("h"), "doc_id", F.col("n").alias("m"),
-                          F.col("component").alias("other"))).over(Window.partitionBy("key"))
-    return place.withColumn("least", hub).select(
-        "n", "doc_id", "component", "least.m", "least.other", F.col("least.doc_id").alias("hub"))
+                          F.col("label").alias("other"))).over(Window.partitionBy("key"))
+    return place.withColumn("hub", hub).select(
+        "n", "doc_id", "label", "hub.m", "hub.other", F.col("hub.doc_id").alias("hub"))
 
 
 def _pairs_across(place: DataFrame) -> DataFrame:
-    """Documents of one key that are still in different components."""
-    other = place.select("key", F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("component").alias("other"))
-    return place.join(other, "key").where("component < other")
+    """Documents of one key that still have different labels."""
+    other = place.select("key", F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("label").alias("other"))
+    return place.join(other, "key").where("label < other")
+
 
+def _unsettled(place: DataFrame, similar: DataFrame) -> DataFrame:
+    """Relabel documents by the links found, and keep the keys whose documents differ in label.
 
-def _unsettled(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """The keys whose documents are not all in one component yet."""
+    Documents of one label are connected; documents of one component may still have several.
+    """
+    names = place.select("doc_id", "label").distinct()
+    a, b = (names.select(F.col("doc_id").alias(c), F.col("label").alias(f"l{c}")) for c in "ab")
+    ends = similar.join(a, "a").join(b, "b")
+    best = F.min(F.struct(F.xxhash64("to").alias("h"), "to"))
+    moved = (ends.select(F.col("la").alias("label"), F.col("lb").alias("to"))
+             .union(ends.select("lb", "la")).union(ends.select("la", "la")).union(ends.select("lb", "lb"))
+             .groupBy("label").agg(best["to"].alias("new")))
+    return _with_company(place.join(moved, "label", "left").select(
+        "key", "doc_id", "n", F.coalesce("new", "label").alias("label")), "label")
+
+
+def _with_company(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose key has more than one value of ``column``."""
     by_key = Window.partitionBy("key")
-    return (shared.join(found, shared["doc_id"] == found["node"], "left")
-            .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-            .withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key))
+    return (rows.withColumn("low", F.min(column).over(by_key)).withColumn("high", F.max(column).over(by_key))
             .where("low < high").drop("low", "high"))
 
 
