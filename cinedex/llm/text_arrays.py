@@ -144,3 +144,11 @@ def distinct_in_rows(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np
     keep[1:] = values[1:] != values[:-1]
     keep[at[:-1][at[:-1] < at[1:]]] = True
     return values[keep], np.concatenate([[0], np.cumsum(keep)])[at]
+
+
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums that give any span's fingerprint: ``(sums[end] - sums[start]) * down[start]``."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * up[:-1], out=sums[1:])
+    return sums, down
