@@ -1,8 +1,10 @@
-"""Connected components of a link table, by repeated star contractions."""
+"""Links between rows that share keys, and the connected components of a link table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinedex.llm.steps import stored
@@ -41,3 +43,65 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = state
+
+
+def with_company(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``key`` has more than one value of ``column``."""
+    by_key = Window.partitionBy("key")
+    return (rows.withColumn("low", F.min(column).over(by_key)).withColumn("high", F.max(column).over(by_key))
+            .where("low < high").drop("low", "high"))
+
+
+def links_by_key(shared: DataFrame, close: str, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Enough links (a, b) to connect all nodes that similar nodes sharing a key connect.
+
+    ``shared`` has ``key``, ``node`` and the node's size ``n``.  ``close`` is a condition on two sizes
+    ``n`` and ``m``; ``similar`` keeps the similar ones of the pairs (a, b, n, m) and returns (a, b).
+    Every node is first compared with one partner of its key, in two rounds with different
+    partners.  Only nodes that this leaves apart are then compared with each other, so a large
+    group of copies costs a few comparisons per member and no link between groups is lost.
+    """
+    place, links = shared.withColumn("label", F.col("node")), None
+    for choose in (F.min, F.max, None):
+        pairs = _pairs_with_hub(place, choose) if choose else _pairs_across(place)
+        pairs = (pairs.where("label <> other").where(close)
+                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "n", "m")
+                 .dropDuplicates(["a", "b"]))
+        found = stored(similar(pairs), "similar")
+        links = found if links is None else links.union(found)
+        if choose is None:
+            break
+        place = stored(_unsettled(place, found), "open-keys")
+        if place.isEmpty():
+            break
+    return links
+
+
+def _pairs_with_hub(place: DataFrame, choose) -> DataFrame:
+    """Every node beside one partner of its key; a node prefers the same partner in all keys."""
+    hub = choose(F.struct(F.xxhash64("node").alias("h"), "node", F.col("n").alias("m"),
+                          F.col("label").alias("other"))).over(Window.partitionBy("key"))
+    return place.withColumn("hub", hub).select(
+        "n", "node", "label", "hub.m", "hub.other", F.col("hub.node").alias("hub"))
+
+
+def _pairs_across(place: DataFrame) -> DataFrame:
+    """Nodes of one key that still have different labels."""
+    other = place.select("key", F.col("node").alias("hub"), F.col("n").alias("m"), F.col("label").alias("other"))
+    return place.join(other, "key").where("label < other")
+
+
+def _unsettled(place: DataFrame, similar: DataFrame) -> DataFrame:
+    """Relabel nodes by the links found, and keep the keys whose nodes differ in label.
+
+    Nodes of one label are connected; nodes of one component may still have several.
+    """
+    names = place.select("node", "label").distinct()
+    a, b = (names.select(F.col("node").alias(c), F.col("label").alias(f"l{c}")) for c in "ab")
+    ends = similar.join(a, "a").join(b, "b")
+    best = F.min(F.struct(F.xxhash64("to").alias("h"), "to"))
+    moved = (ends.select(F.col("la").alias("label"), F.col("lb").alias("to"))
+             .union(ends.select("lb", "la")).union(ends.select("la", "la")).union(ends.select("lb", "lb"))
+             .groupBy("label").agg(best["to"].alias("new")))
+    return with_company(place.join(moved, "label", "left").select(
+        "key", "node", "n", F.coalesce("new", "label").alias("label")), "label")

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.llm.components import connected_components
+from cinedex.llm.components import connected_components, links_by_key, with_company
 from cinedex.llm.steps import shuffle_space_freed, stored
 from cinedex.llm.text_arrays import distinct_in_rows, mix, text_shingles, text_slices
 from cinedex.session import read_table, ship_package
@@ -234,72 +234,23 @@ def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     keys = texts.mapInArrow(_keys(common, percent), "key bigint, doc_id bigint, n int")
     moved = first.where("doc_id <> first_id").select("doc_id", "first_id").distinct()
-    shared = stored(_with_company(keys, "doc_id"), "shared-keys")
+    shared = stored(with_company(keys, "doc_id"), "shared-keys")
     shared = (shared.join(moved, "doc_id", "left")
               .select("key", F.coalesce("first_id", "doc_id").alias("doc_id"), "n").distinct())
-    shared = stored(_with_company(shared, "doc_id"), "shared-keys")
+    shared = stored(with_company(shared, "doc_id"), "shared-keys")
 
     members = shared.select("doc_id").distinct()
     sets = stored(texts.join(members, "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id bigint, shingles array<bigint>, sketch array<bigint>"), "shingle-sets")
 
-    links = moved.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    place = shared.withColumn("label", F.col("doc_id"))
-    for choose in (F.min, F.max, None):
-        pairs = _pairs_with_hub(place, choose) if choose else _pairs_across(place)
-        pairs = (pairs.where("label <> other")
-                 .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-                 .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"), "n", "m")
-                 .dropDuplicates(["a", "b"]))
-        similar = stored(_similar(pairs, sets, percent), "similar")
-        links = links.union(similar)
-        if choose is None:
-            break
-        place = stored(_unsettled(place, similar), "open-keys")
-        if place.isEmpty():
-            break
-    found = connected_components(links)
+    copies = moved.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    found = connected_components(copies.union(links_by_key(
+        shared.withColumnRenamed("doc_id", "node"), close, lambda pairs: _similar(pairs, sets, percent))))
     return (first.join(found, first["doc_id"] == found["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _pairs_with_hub(place: DataFrame, choose) -> DataFrame:
-    """Every document beside one partner of its key; a document prefers the same partner in all keys."""
-    hub = choose(F.struct(F.xxhash64("doc_id").alias("h"), "doc_id", F.col("n").alias("m"),
-                          F.col("label").alias("other"))).over(Window.partitionBy("key"))
-    return place.withColumn("hub", hub).select(
-        "n", "doc_id", "label", "hub.m", "hub.other", F.col("hub.doc_id").alias("hub"))
-
-
-def _pairs_across(place: DataFrame) -> DataFrame:
-    """Documents of one key that still have different labels."""
-    other = place.select("key", F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("label").alias("other"))
-    return place.join(other, "key").where("label < other")
-
-
-def _unsettled(place: DataFrame, similar: DataFrame) -> DataFrame:
-    """Relabel documents by the links found, and keep the keys whose documents differ in label.
-
-    Documents of one label are connected; documents of one component may still have several.
-    """
-    names = place.select("doc_id", "label").distinct()
-    a, b = (names.select(F.col("doc_id").alias(c), F.col("label").alias(f"l{c}")) for c in "ab")
-    ends = similar.join(a, "a").join(b, "b")
-    best = F.min(F.struct(F.xxhash64("to").alias("h"), "to"))
-    moved = (ends.select(F.col("la").alias("label"), F.col("lb").alias("to"))
-             .union(ends.select("lb", "la")).union(ends.select("la", "la")).union(ends.select("lb", "lb"))
-             .groupBy("label").agg(best["to"].alias("new")))
-    return _with_company(place.join(moved, "label", "left").select(
-        "key", "doc_id", "n", F.coalesce("new", "label").alias("label")), "label")
-
-
-def _with_company(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose key has more than one value of ``column``."""
-    by_key = Window.partitionBy("key")
-    return (rows.withColumn("low", F.min(column).over(by_key)).withColumn("high", F.max(column).over(by_key))
-            .where("low < high").drop("low", "high"))
-
-
 def jaccard_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and component of every document."""
     return jaccard_components(read_table(spark, tables_dir, "documents"))
