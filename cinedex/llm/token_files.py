@@ -30,7 +30,7 @@ from cinedex.llm.text_arrays import hash_spans, mix, split_words, text_slices
 from cinedex.session import read_table, scratch_path, ship_package
 
 #: Ids after which a shard ends at the next document.
-SHARD_IDS = 8_000_000
+SHARD_IDS = 4_000_000
 #: Distinct word pieces whose ids a worker remembers before it starts afresh (about 100 MB).
 REMEMBERED_PIECES = 2_000_000
 
@@ -216,7 +216,7 @@ def _shards(definition, end_id, shard_ids):
         encoder, part, made = _encoder(definition.value), TaskContext.get().partitionId() << 32, 0
         doc_ids, counts, ids, last = [], [], [], None
         for batch in batches:
-            for row, offsets, data in text_slices(batch.column(1), 8 << 20):
+            for row, offsets, data in text_slices(batch.column(1), 2 << 20):
                 keys = batch.column(0).slice(row, len(offsets) - 1)
                 if sum(map(len, ids)) >= shard_ids and keys[0].as_py() != last:
                     yield shard(part + made, doc_ids, counts, ids)
