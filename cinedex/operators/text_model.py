@@ -236,10 +236,19 @@ class TextModel:
 # ---- fitting -------------------------------------------------------------------------
 
 def _sum_matrices(parts: DataFrame, dim: int, width: int) -> np.ndarray:
-    """Sum partial matrices emitted as ``(row, values)`` rows; returns dim x width."""
-    summed = parts.groupBy("row").agg(
-        F.aggregate(F.collect_list("values"), F.array_repeat(F.lit(0.0), width),
-                    lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("values"))
+    """Sum partial matrices emitted as ``(row, values)`` rows; returns dim x width.
+
+    Each task adds up its share of the matrix rows as they arrive, so it holds one running
+    sum per row and never all partials of a row.
+    """
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for row, values in zip(pdf["row"], pdf["values"]):
+                sums[row] = sums[row] + values if row in sums else np.array(values)
+        yield pd.DataFrame({"row": np.array(list(sums), np.int32), "values": list(sums.values())})
+
+    summed = parts.repartition("row").mapInPandas(add, "row int, values array<double>")
     out = np.zeros((dim, width))
     for r in summed.collect():
         out[r["row"]] = r["values"]
@@ -262,13 +271,21 @@ def _pair_indices(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return left, block_start + offsets
 
 
+def _row_blocks(rows: np.ndarray, most_pairs: int = 2_000_000) -> list[slice]:
+    """Cut entries grouped by row into runs of whole rows with about ``most_pairs`` entry pairs."""
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    pairs = np.cumsum(np.diff(np.r_[starts, len(rows)]) ** 2)
+    cuts = starts[np.flatnonzero(np.diff(pairs // most_pairs)) + 1]
+    return [slice(a, b) for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(rows)])]
+
+
 def _fold(with_terms: DataFrame, index: pd.Index, idf: np.ndarray, dim: int,
-          right: np.ndarray | None, rows_per_task: int = 1_000_000) -> np.ndarray:
+          right: np.ndarray | None) -> np.ndarray:
     """Sum over rows of x^T x (``right=None``) or of x^T (x @ right), x the TF-IDF rows.
 
     Each task accumulates sparse outer products (work ~ nnz^2 per row, not V^2) and
-    emits one dim x width partial; inputs are coalesced so a task folds about
-    ``rows_per_task`` rows, bounding the partials shuffled to the final sum.
+    emits one dim x width partial.  Outer products are formed for a bounded number of
+    term pairs at a time, however many terms the rows of a batch have.
     """
     ship_package(with_terms.sparkSession)
     width = dim if right is None else right.shape[1]
@@ -282,9 +299,11 @@ def _fold(with_terms: DataFrame, index: pd.Index, idf: np.ndarray, dim: int,
                 continue
             seen = True
             if right is None:
-                left, other = _pair_indices(rows)
-                acc += np.bincount(cols[left] * dim + cols[other], weights=w[left] * w[other],
-                                   minlength=dim * dim)
+                for part in _row_blocks(rows):
+                    left, other = _pair_indices(rows[part])
+                    c, v = cols[part], w[part]
+                    acc += np.bincount(c[left] * dim + c[other], weights=v[left] * v[other],
+                                       minlength=dim * dim)
             else:
                 y = np.zeros((n, width))
                 np.add.at(y, rows, w[:, None] * right[cols])
@@ -294,10 +313,7 @@ def _fold(with_terms: DataFrame, index: pd.Index, idf: np.ndarray, dim: int,
             nz = np.nonzero(np.any(acc != 0, axis=1))[0]
             yield pd.DataFrame({"row": nz.astype(np.int32), "values": list(acc[nz])})
 
-    source = with_terms.select("__t")
-    n_rows = source.count()
-    tasks = max(1, min(source.rdd.getNumPartitions(), -(-n_rows // rows_per_task)))
-    parts = source.coalesce(tasks).mapInPandas(fold, "row int, values array<double>")
+    parts = with_terms.select("__t").mapInPandas(fold, "row int, values array<double>")
     return _sum_matrices(parts, dim, width)
 
 

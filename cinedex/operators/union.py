@@ -23,8 +23,13 @@ def union_many(frames: Sequence[DataFrame], rank_col: str = "source_rank") -> Da
     """Append tables by column name, tagging rows with their input's position.
 
     Columns follow first appearance across inputs; a column an input lacks is null in
-    its rows.  Nothing is deduplicated.
+    its rows.  Nothing is deduplicated.  Names match exactly: two that differ only in
+    case are two columns, which needs ``spark.sql.caseSensitive`` and raises without it.
     """
+    names = {c for f in frames for c in f.columns}
+    if len({c.lower() for c in names}) < len(names) and \
+            frames[0].sparkSession.conf.get("spark.sql.caseSensitive") != "true":
+        raise ValueError("columns differ only in case; set spark.sql.caseSensitive to keep both")
     out = None
     for i, f in enumerate(frames):
         tagged = f.withColumn(rank_col, F.lit(i).cast("int"))

@@ -82,6 +82,10 @@ def search_ranked(docs: DataFrame, queries: DataFrame, text: Column, doc_keys: S
     lens = docs.select(*doc_keys, F.size(search_tokens(text)).alias("__len"))
     stats = lens.select(F.struct(F.count(F.lit(1)).alias("n"),
                                  F.avg("__len").alias("avg")).alias("s")).scalar()
+    terms = queries.select(F.explode(search_tokens("query_text")).alias("term")).distinct()
+    few = terms.count() <= broadcast_terms
+    # Only the queries' terms leave their rows: nothing else is counted or shuffled.
+    toks = toks.join(F.broadcast(terms) if few else terms, "term", "left_semi")
     postings = (toks.where(F.col("term").isNotNull())
                 .groupBy(*doc_keys, "__len", "term").agg(F.count(F.lit(1)).alias("tf")))
     df_t = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
@@ -96,7 +100,10 @@ def search_ranked(docs: DataFrame, queries: DataFrame, text: Column, doc_keys: S
     tf = F.col("tf")
     part = F.col("qf") * idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("__len") / avg))
     scored = (q.join(postings, "term").groupBy("query_id", "__size", *doc_keys)
-              .agg(F.sum(part).alias("score")).where(F.col("score") > 0))
+              .agg(F.collect_list(F.struct("term", part.alias("part"))).alias("parts"))
+              # Added in term order, so equal documents get equal scores however rows are dealt.
+              .withColumn("score", F.aggregate(F.array_sort("parts"), F.lit(0.0), lambda s, p: s + p["part"]))
+              .drop("parts").where(F.col("score") > 0))
     max_size = queries.select(F.max(F.coalesce("size", F.lit(default_size)))).first()[0] or 0
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), *doc_keys)
     ranked = scored.withColumn("hit", F.row_number().over(w)).where(F.col("hit") <= max_size)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,24 +17,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def run_id(checkpoint: str) -> str:
+    """Name of the stream that a checkpoint belongs to; batch numbers only count within it."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
 RECORD_COLUMNS = ["object_id"] + OBJECT_COLUMNS
 
 
 def publish_batch(batch: DataFrame, epoch_id: int, bucket_table: str, published_root: str,
-                  extension: str) -> None:
+                  extension: str, run: str = "0") -> None:
     """Publish one micro-batch of listing rows; safe to replay for the same ``epoch_id``.
 
     Candidates are local keys with the extension that the bucket lacks, or that this
     stream published itself (so a later, newer landing of such a key updates its
-    record).  They are recorded once under ``published_root/batch=<id>``; only keys the
+    record).  They are recorded once under ``published_root/run=<run>/batch=<id>``; only keys the
     bucket listing lacks are appended to it, so each key is uploaded once.
     """
     spark = batch.sparkSession
-    record = f"{published_root}/batch={epoch_id}"
+    record = f"{published_root}/run={run}/batch={epoch_id}"
     if not _exists(spark, record):
         bucket_keys = spark.read.parquet(bucket_table).select("object_key")
         if _exists(spark, published_root):
@@ -61,7 +71,7 @@ def start_publish_stream(spark: SparkSession, landing: str, schema: StructType |
               .parquet(landing))
     return (stream.writeStream
             .foreachBatch(lambda df, eid: publish_batch(df, eid, bucket_table, published_root,
-                                                        extension))
+                                                        extension, run_id(checkpoint)))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())

@@ -7,17 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cinedex.plans.recommend import ItemIndex, recommend_batch
+from cinedex.streaming.publish import run_id
 
 
 def answer_batch(batch: DataFrame, epoch_id: int, index: ItemIndex, out_root: str,
-                 k: int = 10) -> None:
+                 k: int = 10, run: str = "0") -> None:
     """Recommendations for one micro-batch of seed requests, written to its own folder.
 
     The folder is overwritten on replay, so a batch re-run after a failure leaves
     exactly one copy of its rows.
     """
     recommend_batch(batch, index, k=k).write.mode("overwrite").parquet(
-        f"{out_root}/batch={epoch_id}")
+        f"{out_root}/run={run}/batch={epoch_id}")
 
 
 def start_seed_stream(spark: SparkSession, landing: str, schema: StructType | str,
@@ -31,7 +32,7 @@ def start_seed_stream(spark: SparkSession, landing: str, schema: StructType | st
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
     return (stream.writeStream
-            .foreachBatch(lambda df, eid: answer_batch(df, eid, index, out_root))
+            .foreachBatch(lambda df, eid: answer_batch(df, eid, index, out_root, run=run_id(checkpoint)))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
@@ -39,4 +40,4 @@ def start_seed_stream(spark: SparkSession, landing: str, schema: StructType | st
 
 def answered(spark: SparkSession, out_root: str) -> DataFrame:
     """All recommendation rows written by the stream so far."""
-    return spark.read.parquet(out_root).drop("batch")
+    return spark.read.parquet(out_root).drop("run", "batch")
