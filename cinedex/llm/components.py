@@ -55,8 +55,8 @@ def with_company(rows: DataFrame, column: str) -> DataFrame:
 def links_by_key(shared: DataFrame, close: str, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Enough links (a, b) to connect all nodes that similar nodes sharing a key connect.
 
-    ``shared`` has ``key``, ``node`` and the node's size ``n``.  ``close`` is a condition on two sizes
-    ``n`` and ``m``; ``similar`` keeps the similar ones of the pairs (a, b, n, m) and returns (a, b).
+    ``shared`` has ``key``, ``node`` and the node's size or profile ``n``.  ``close`` is a condition on
+    two of them, ``n`` and ``m``, that all similar nodes meet; ``similar`` keeps the similar ones of the pairs (a, b, n, m) and returns (a, b).
     Every node is first compared with one partner of its key, in two rounds with different
     partners.  Only nodes that this leaves apart are then compared with each other, so a large
     group of copies costs a few comparisons per member and no link between groups is lost.

@@ -21,6 +21,8 @@ from cinedex.session import read_table, ship_package
 MOST_EDITS = 2
 #: Bytes in the shortest segment; shorter lines only match equal lines.
 SHORTEST_SEGMENT = 8
+#: Classes of bytes that a line's profile counts.
+_CLASSES = 24
 
 
 class _Lines:
@@ -101,10 +103,11 @@ def _texts(edits):
             for _, offsets, data in text_slices(batch.column(1)):
                 lines = _Lines(data, offsets)
                 own = _new_lines(lines, done, SHORTEST_SEGMENT * (edits + 1))
+                texts = [data[a:b].tobytes() for a, b in zip(lines.start[own].tolist(), lines.end[own].tolist())]
+                profiles = [np.bincount(np.frombuffer(t, np.uint8) % _CLASSES, minlength=_CLASSES) for t in texts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.id[own].view(np.int64)),
-                     pa.array([data[a:b].tobytes() for a, b in zip(lines.start[own].tolist(), lines.end[own].tolist())], pa.binary())],
-                    names=["node", "line"])
+                    [pa.array(lines.id[own].view(np.int64)), pa.array(texts, pa.binary()), pa.array(profiles, pa.list_(pa.int32()))],
+                    names=["node", "line", "profile"])
     return run
 
 
@@ -167,7 +170,7 @@ def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
     lines = stored(texts.mapInArrow(_occurrences, "doc_id bigint, line_no bigint, line_id bigint"), "lines")
     shared = stored(with_company(texts.mapInArrow(_published(edits), "key bigint, node bigint, n int"), "node"), "shared-segments")
     members = shared.select("node").distinct()
-    held = stored(texts.mapInArrow(_texts(edits), "node bigint, line binary").join(members, "node", "left_semi")
+    held = stored(texts.mapInArrow(_texts(edits), "node bigint, line binary, profile array<int>").join(members, "node", "left_semi")
                   .dropDuplicates(["node"]), "line-texts")
 
     def similar(pairs):
@@ -176,7 +179,11 @@ def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
         return (pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
                 .mapInArrow(_verified(edits), "a bigint, b bigint"))
 
-    classes = connected_components(links_by_key(shared.distinct(), f"abs(n - m) <= {edits}", similar))
+    # An edit changes at most two of a profile's counts, by one each.
+    profiles = held.select("node", F.col("profile").alias("n"))
+    alike = f"aggregate(zip_with(n, m, (x, y) -> abs(x - y)), 0, (s, d) -> s + d) <= {2 * edits}"
+    shared = shared.select("key", "node").distinct().join(profiles, "node").select("key", "node", "n")
+    classes = connected_components(links_by_key(shared, alike, similar))
     lines = (lines.join(classes, lines["line_id"] == classes["node"], "left")
              .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("line_class")))
     place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "line_no")
