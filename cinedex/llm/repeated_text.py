@@ -89,7 +89,7 @@ class _Slice:
         self.key = (mix(anchor[self.start]) & high) | (content >> np.uint64(32))
 
     def prints(self, start, length):
-        return mix((self.sums[start + length] - self.sums[start]) * self.down[start] + np.uint64(1) * np.asarray(length).astype(np.uint64))
+        return mix((self.sums[start + length] - self.sums[start]) * self.down[start] + np.asarray(length).astype(np.uint64))
 
     def strings(self, runs):
         """Start and run of every ``min_bytes`` string of the chosen runs."""
