@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10_000
-
 
 @dataclass
 class OneHotEncoding:
@@ -26,24 +24,35 @@ class OneHotEncoding:
         return df.withColumn(out_col, F.transform(
             cats, lambda c: F.when(value == c, F.lit(1.0)).otherwise(F.lit(0.0))))
 
+    def column_names(self, column: str) -> list[str]:
+        """``<column>_<category>`` per category.
+
+        Column names ignore case, so of categories that differ only in case the later ones
+        get a number: ``Runtime_2H``, ``Runtime_2h_2``.
+        """
+        names, taken = [], {f"{column}_{c}".lower() for c in self.categories}
+        used: set[str] = set()
+        for category in self.categories:
+            name, n = f"{column}_{category}", 1
+            while name.lower() in used or (n > 1 and name.lower() in taken):
+                n += 1
+                name = f"{column}_{category}_{n}"
+            used.add(name.lower())
+            names.append(name)
+        return names
+
     def columns(self, df: DataFrame, column: str) -> DataFrame:
-        """Replace ``column`` by one double column ``<column>_<category>`` per category."""
-        names = [f"{column}_{c}" for c in self.categories]
-        if len({n.lower() for n in names}) != len(names):
-            raise ValueError(f"one-hot column names of {column} collide when case is ignored")
+        """Replace ``column`` by one double column per category (see ``column_names``)."""
         value = F.col(column)
         return df.withColumns({n: F.when(value == F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0))
-                               for n, c in zip(names, self.categories)}).drop(column)
+                               for n, c in zip(self.column_names(column), self.categories)}).drop(column)
 
 
-def one_hot_fit(df: DataFrame, column: str, max_categories: int = MAX_CATEGORIES) -> OneHotEncoding:
+def one_hot_fit(df: DataFrame, column: str) -> OneHotEncoding:
     """Learn the distinct non-null values of ``column``, sorted by code point.
 
-    The distinct set is aggregated in Spark; only the categories reach the driver, and
-    more than ``max_categories`` raises instead of building an unbounded encoder.
+    The distinct set is aggregated in Spark.  The categories reach the driver because they
+    become the columns of the encoded table, so use it on columns of labels, not of free text.
     """
-    values = (df.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct()
-              .orderBy("v").limit(max_categories + 1).collect())
-    if len(values) > max_categories:
-        raise ValueError(f"{column} has more than {max_categories} categories")
-    return OneHotEncoding([r["v"] for r in values])
+    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct().collect()
+    return OneHotEncoding(sorted(r["v"] for r in values))

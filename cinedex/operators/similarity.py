@@ -111,15 +111,16 @@ def _select(keys: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
 
 def _best(seed_pdf: pd.DataFrame, item_pdf: pd.DataFrame, vector: str, k: int,
           item_order: Sequence[str], exclude: Sequence[tuple[str, str]],
+          seed_matrix: tuple[np.ndarray, np.ndarray] | None = None,
           seed_chunk: int = 1024, item_chunk: int = 4096):
     """Per seed row: positions of its best ``k`` items and their raw scores.
 
     Item chunks are scored one at a time and merged into a running top-k per seed, so
-    memory stays at seed_chunk x item_chunk whatever the block size.
+    memory stays at seed_chunk x item_chunk whatever the block size.  Components that the
+    seeds lack add nothing to a score and are cut off.
     """
-    dim = max(_max_len(seed_pdf[vector]), _max_len(item_pdf[vector]))
-    s_mat, s_ok = _matrix(seed_pdf[vector], dim)
-    i_mat, i_ok = _matrix(item_pdf[vector], dim)
+    s_mat, s_ok = seed_matrix or _matrix(seed_pdf[vector], _max_len(seed_pdf[vector]))
+    i_mat, i_ok = _matrix(item_pdf[vector], s_mat.shape[1])
     # item rank within this block by the order columns (ties broken the same everywhere)
     order_keys = [item_pdf[c].to_numpy() for c in reversed(list(item_order))]
     pos = np.empty(len(item_pdf), dtype=np.int64)
@@ -185,6 +186,16 @@ def _emit(seed_pdf, item_pdf, seed_cols, item_cols, picks) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
+def _merge_best(best: pd.DataFrame, found: pd.DataFrame, item_order: Sequence[str], k: int) -> pd.DataFrame:
+    """The ``k`` best rows per seed of two candidate tables; null scores come last."""
+    if best.empty or found.empty:
+        return found if best.empty else best
+    rows = pd.concat([best, found], ignore_index=True)
+    rows["__key"] = -_half_up(rows["score"].to_numpy(), SCORE_DECIMALS)
+    rows = rows.sort_values(["__seed", "__key", *item_order])
+    return rows.groupby("__seed", sort=False).head(k).drop(columns="__key")
+
+
 def _out_schema(seeds: DataFrame, items: DataFrame, seed_cols, item_cols) -> StructType:
     fields = [seeds.schema[c] for c in seed_cols] + [items.schema[c] for c in item_cols]
     return StructType([StructField(f.name, f.dataType, True) for f in fields]
@@ -226,11 +237,19 @@ def top_k_candidates(seeds: DataFrame, items: DataFrame, *, vector: str, k: int,
         # one copy per executor, not one per task
         shared = seeds.sparkSession.sparkContext.broadcast(seeds.toPandas())
 
+        held = list(dict.fromkeys(item_cols + item_order))
+
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            seed_pdf = shared.value
+            seed_pdf = shared.value.assign(__seed=np.arange(n_seeds))
+            matrix = _matrix(seed_pdf[vector], _max_len(seed_pdf[vector]))
+            best = None
             for pdf in batches:
-                picks = _best(seed_pdf, pdf, vector, k, item_order, exclude)
-                yield _emit(seed_pdf, pdf, seed_cols, item_cols, picks)
+                picks = _best(seed_pdf, pdf, vector, k, item_order, exclude, matrix)
+                found = _emit(seed_pdf, pdf, ["__seed"], held, picks)
+                best = found if best is None else _merge_best(best, found, item_order, k)
+            if best is not None:
+                of_seed = seed_pdf[seed_cols].iloc[best["__seed"]].reset_index(drop=True)
+                yield pd.concat([of_seed, best[[*item_cols, "score"]].reset_index(drop=True)], axis=1)
 
         return items.mapInPandas(scan, schema)
 

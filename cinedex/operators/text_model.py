@@ -1,13 +1,11 @@
 """Summary vectorisation: vocabulary, smoothed TF-IDF, truncated SVD, projection.
 
-Tokens come from a native regular expression.  The vocabulary is two partial/final
-aggregates over exploded terms (occurrences and rows holding the term) followed by a
-top-n; only the n kept terms (model state) reach the driver.  The SVD needs one more
-pass: every task counts its rows' vocabulary terms with NumPy, folds their sparse
-outer products into a V x V Gram matrix, Spark sums the partial matrices by row, and
-the driver solves the small V x V eigenproblem.  Projection is a per-batch NumPy
-product with the V x k components.  The long TF-IDF table counts terms inside each
-row with native array functions.
+Tokens come from a native regular expression.  The vocabulary is one aggregate over
+the terms counted in each row, followed by a top-n; only the n kept terms (model state)
+reach the driver.  The SVD needs one more pass: every task counts its rows' vocabulary
+terms with NumPy, folds their sparse outer products into a V x V Gram matrix, Spark sums
+the partial matrices by row, and the driver solves the small V x V eigenproblem.
+Projection is a per-batch NumPy product with the V x k components.
 """
 
 from __future__ import annotations
@@ -18,9 +16,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from cinedex.functions.text import english_stop_words, tokenize, with_term_counts
 from cinedex.session import ship_package, spread
@@ -37,17 +36,15 @@ def with_tokens(df: DataFrame, text_col: str, stop_words: Iterable[str] | None =
     return df.withColumn(out, tokenize(text_col, stop_words))
 
 
-def term_statistics(df: DataFrame, tokens_col: str = "__t") -> DataFrame:
+def term_statistics(df: DataFrame, text_col: str, stop_words: Iterable[str] | None = None) -> DataFrame:
     """Per term: ``total_count`` (occurrences) and ``doc_count`` (rows holding it).
 
-    Two explodes, each reduced by a partial hash aggregate before its shuffle, so only
-    per-partition distinct terms move.
+    Terms are counted inside each row first, so one aggregate over one scan gives both
+    counts, and only per-partition distinct terms move.
     """
-    total = (df.select(F.explode(tokens_col).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("total_count")))
-    docs = (df.select(F.explode(F.array_distinct(tokens_col)).alias("term"))
-            .groupBy("term").agg(F.count(F.lit(1)).alias("doc_count")))
-    return total.join(docs, "term").select("term", "total_count", "doc_count")
+    terms = with_term_counts(df, text_col, stop_words).select(F.explode(TERMS).alias("e"))
+    return terms.groupBy(F.col("e.term").alias("term")).agg(
+        F.sum("e.count").alias("total_count"), F.count(F.lit(1)).alias("doc_count"))
 
 
 def top_vocabulary(df: DataFrame, text_col: str, n: int = 1000,
@@ -57,7 +54,7 @@ def top_vocabulary(df: DataFrame, text_col: str, n: int = 1000,
     ``term_index`` numbers the kept terms 0.. in code-point order.  The top-n is a
     bounded ``TakeOrderedAndProject``; the index window runs over those n rows only.
     """
-    stats = term_statistics(with_tokens(spread(df.select(text_col)), text_col, stop_words))
+    stats = term_statistics(spread(df.select(text_col)), text_col, stop_words)
     top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(n)
     return top.withColumn("term_index",
                           (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
@@ -68,19 +65,25 @@ def tfidf_weights(df: DataFrame, keys: list[str], text_col: str, vocabulary: Dat
     """Long TF-IDF table ``(keys..., term, weight)``, one row per row and kept term.
 
     ``weight = count * (ln((1 + N) / (1 + doc_count)) + 1)``, divided by the row's L2
-    norm over kept terms.  N defaults to the row count of ``df``.  The vocabulary is
-    model-sized and broadcast; the per-row norm is a window over the row's own terms.
+    norm over kept terms.  N defaults to the row count of ``df``.  Tasks hold the
+    vocabulary and weigh each row where it is read, so no term is shuffled.
     """
-    if n_docs is None:
-        n_docs = df.count()
-    vocab = vocabulary.select(
-        "term", (F.log((F.lit(1.0) + n_docs) / (F.col("doc_count") + 1.0)) + 1.0).alias("__idf"))
-    e = with_term_counts(spread(df.select(*keys, text_col)), text_col, stop_words).select(
-        *keys, F.explode_outer(TERMS).alias("e")).where(F.col("e").isNotNull())
-    e = e.select(*keys, F.col("e.term").alias("term"), F.col("e.count").alias("__c"))
-    raw = e.join(F.broadcast(vocab), "term").withColumn("__raw", F.col("__c") * F.col("__idf"))
-    norm = F.sqrt(F.sum(F.col("__raw") * F.col("__raw")).over(Window.partitionBy(*keys)))
-    return raw.select(*keys, "term", (F.col("__raw") / norm).alias("weight"))
+    ship_package(df.sparkSession)
+    kept = sorted(vocabulary.select("term", "doc_count").collect())
+    model = TextModel([r["term"] for r in kept], np.array([r["doc_count"] for r in kept]),
+                      df.count() if n_docs is None else n_docs, ())
+    index, idf, terms = model._index, model.idf, np.array(model.vocabulary, dtype=object)
+    schema = df.select(*keys).schema.add("term", StringType()).add("weight", DoubleType())
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, rows, cols, w = _tfidf_rows(batch.column(len(keys)).to_pandas(), index, idf)
+            of_row = [batch.column(i).take(pa.array(rows)) for i in range(len(keys))]
+            yield pa.RecordBatch.from_arrays(
+                [*of_row, pa.array(terms[cols], pa.string()), pa.array(w)], names=[*keys, "term", "weight"])
+
+    tokens = tokenize(text_col, stop_words).alias("__t")
+    return spread(df.select(*keys, text_col)).select(*keys, tokens).mapInArrow(weigh, schema)
 
 
 # ---- NumPy kernels used inside tasks ------------------------------------------------

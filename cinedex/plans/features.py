@@ -7,6 +7,8 @@ only movies and series, one-hot runtime and type, and fifty latent summary colum
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cinedex.functions import duckdb_text as sql
 from cinedex.functions.labels import GENRE_FLAGS, multi_hot, remap_values, split_list
 from cinedex.functions.runtime import bucket_runtime
 from cinedex.operators.cleaning import drop_nulls, filter_allowed_values
-from cinedex.operators.encoding import one_hot_fit
+from cinedex.operators.encoding import OneHotEncoding, one_hot_fit
 from cinedex.operators.ordering import dedupe_keep_first
 from cinedex.operators.text_model import (TextModel, fit_text_model, fit_text_model_randomized,
                                           tfidf_weights, top_vocabulary)
@@ -23,22 +25,62 @@ from cinedex.plans.catalogue import (CATALOGUE_COLUMNS, ITEM_TYPES, ORDER_COLUMN
 from cinedex.session import materialize, read_table, scratch_path
 
 
-def feature_table(catalogue_df: DataFrame, n_terms: int = 1000, k: int = 50) -> DataFrame:
-    """Encode the catalogue into the model's features (keys kept for joins)."""
+ENCODED_COLUMNS = ("Runtime", "Type")
+
+
+def feature_rows(catalogue_df: DataFrame) -> DataFrame:
+    """Clean catalogue rows as far as no fitted state is needed."""
     df = dedupe_keep_first(catalogue_df, ["Title"], ORDER_COLUMNS)
     df = drop_nulls(df, CATALOGUE_COLUMNS)
     df = df.withColumn("Runtime", bucket_runtime("Runtime"))
     df = df.withColumn("Genre", remap_values("Genre"))
     df = df.select("*", *multi_hot(split_list("Genre"), GENRE_FLAGS)).drop("Genre")
-    df = filter_allowed_values(df, "Type", ITEM_TYPES)
+    return filter_allowed_values(df, "Type", ITEM_TYPES)
+
+
+@dataclass
+class FeatureModel:
+    """What the features learn from a catalogue: the labels of two columns and the text model.
+
+    Fitted once, it encodes any later rows into the same columns; labels it hasn't seen give zeros.
+    """
+
+    encoders: dict[str, OneHotEncoding]
+    text: TextModel
+
+    @classmethod
+    def fit(cls, rows: DataFrame, n_terms: int = 1000, k: int = 50) -> FeatureModel:
+        """Learn from the result of :func:`feature_rows`."""
+        return cls({c: one_hot_fit(rows, c) for c in ENCODED_COLUMNS},
+                   fit_text_model(rows, "Summary", n_terms=n_terms, k=k))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Encode the result of :func:`feature_rows` (keys kept for joins)."""
+        for column, encoder in self.encoders.items():
+            rows = encoder.columns(rows, column)
+        out = self.text.transform(rows, "Summary", out_col="__latent")
+        latent = [F.col("__latent")[i].alias(f"Summary_tfidf_{i}") for i in range(self.text.k)]
+        return out.select(*[F.col(f"`{c}`") for c in rows.columns], *latent)
+
+    def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
+        """Write the model as Parquet tables below ``path``."""
+        labels = [(c, label) for c, encoder in self.encoders.items() for label in encoder.categories]
+        spark.createDataFrame(labels, "column string, label string").coalesce(1).write.mode(mode).parquet(
+            f"{path}/labels")
+        self.text.save(spark, f"{path}/text", mode)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureModel:
+        labels = spark.read.parquet(f"{path}/labels").collect()
+        return cls({c: OneHotEncoding(sorted(r["label"] for r in labels if r["column"] == c))
+                    for c in ENCODED_COLUMNS}, TextModel.load(spark, f"{path}/text"))
+
+
+def feature_table(catalogue_df: DataFrame, n_terms: int = 1000, k: int = 50) -> DataFrame:
+    """Fit the features on a catalogue and encode it (keys kept for joins)."""
     # the encoders and the text model each read the cleaned rows: write them once
-    df = materialize(df, "feature-rows")
-    for column in ("Runtime", "Type"):
-        df = one_hot_fit(df, column).columns(df, column)
-    model = fit_text_model(df, "Summary", n_terms=n_terms, k=k)
-    out = model.transform(df, "Summary", out_col="__latent")
-    latent = [F.col("__latent")[i].alias(f"Summary_tfidf_{i}") for i in range(model.k)]
-    return out.select(*[c for c in out.columns if c != "__latent"], *latent)
+    rows = materialize(feature_rows(catalogue_df), "feature-rows")
+    return FeatureModel.fit(rows, n_terms, k).transform(rows)
 
 
 # ---- reference SQL (DuckDB, views named after the tables) ------------------------

@@ -9,6 +9,8 @@ uploaded again, even if its etag or size differs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,16 +64,25 @@ def publish_new_only(local: DataFrame, bucket_table: str, staging_path: str,
 
 
 def csv_folder_to_parquet(spark: SparkSession, landing: str, out_root: str,
-                          mode: str = "errorifexists") -> dict[str, str]:
+                          mode: str = "errorifexists", at_once: int = 16) -> dict[str, str]:
     """Convert every ``.csv`` file below ``landing`` into ``<out_root>/<stem>.parquet``.
 
     Types are inferred; all part files are written; the CSV files stay in place.
+    ``at_once`` files are converted side by side, since a quoted CSV file can't be split.
+    Two files with one stem would share a table, so they raise before anything is written.
     Returns the stem -> table path map.
     """
-    out = {}
+    sources: dict[str, str] = {}
     for path in list_files(spark, landing, ".csv"):
         stem = path.rstrip("/").rsplit("/", 1)[-1][: -len(".csv")]
-        target = f"{out_root.rstrip('/')}/{stem}.parquet"
-        write_parquet(read_csv(spark, path), target, mode)
-        out[stem] = target
+        if stem in sources:
+            raise ValueError(f"{sources[stem]} and {path} would both become {stem}.parquet")
+        sources[stem] = path
+    out = {stem: f"{out_root.rstrip('/')}/{stem}.parquet" for stem in sources}
+
+    def convert(stem: str) -> None:
+        write_parquet(read_csv(spark, sources[stem]), out[stem], mode)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(convert, sources))
     return out
