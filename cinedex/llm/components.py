@@ -57,6 +57,8 @@ def links_by_key(shared: DataFrame, close: str, similar: Callable[[DataFrame], D
 
     ``shared`` has ``key``, ``node`` and the node's size or profile ``n``.  ``close`` is a condition on
     two of them, ``n`` and ``m``, that all similar nodes meet; ``similar`` keeps the similar ones of the pairs (a, b, n, m) and returns (a, b).
+    An optional column ``odd`` ranks nodes as partners: one with little of its own resembles all
+    members of its group, while two edited copies may resemble the original but not each other.
     Every node is first compared with one partner of its key, in two rounds with different
     partners.  Only nodes that this leaves apart are then compared with each other, so a large
     group of copies costs a few comparisons per member and no link between groups is lost.
@@ -79,7 +81,8 @@ def links_by_key(shared: DataFrame, close: str, similar: Callable[[DataFrame], D
 
 def _pairs_with_hub(place: DataFrame, choose) -> DataFrame:
     """Every node beside one partner of its key; a node prefers the same partner in all keys."""
-    hub = choose(F.struct(F.xxhash64("node").alias("h"), "node", F.col("n").alias("m"),
+    rank = [c for c in place.columns if c == "odd"]
+    hub = choose(F.struct(*rank, F.xxhash64("node").alias("h"), "node", F.col("n").alias("m"),
                           F.col("label").alias("other"))).over(Window.partitionBy("key"))
     return place.withColumn("hub", hub).select(
         "n", "node", "label", "hub.m", "hub.other", F.col("hub.node").alias("hub"))

@@ -145,6 +145,11 @@ def prefix_keys(values: np.ndarray, is_frequent: np.ndarray, percent: int) -> np
 
 
 def _keys(frequent, percent):
+    """Keys of every distinct document, with its set size and ``odd``.
+
+    Documents that meet at a key of frequent shingles have published all their rare ones.  Unless
+    they also meet there, those are in one of the sets only: ``odd`` counts them, and is 0 at rare keys.
+    """
     def run(batches):
         common, done = frequent.value, set()
         for batch in batches:
@@ -153,7 +158,7 @@ def _keys(frequent, percent):
                 cells = _cell(values)
                 often = (common[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 ids = batch.column(0).slice(row, len(offsets) - 1).to_numpy(zero_copy_only=False)
-                keys, owners, sizes = [], [], []
+                keys, owners, sizes, odd = [], [], [], []
                 for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
                     if a == b or ids[i] is None or ids[i] != ids[i]:
                         continue
@@ -162,6 +167,8 @@ def _keys(frequent, percent):
                         continue
                     done.add(digest)
                     keys.append(prefix_keys(values[a:b], often[a:b], percent))
+                    rare = values[a:b][~often[a:b]]
+                    odd.append(np.where(np.isin(keys[-1], rare), 0, len(rare)).astype(np.int32))
                     owners.append(ids[i])
                     sizes.append(b - a)
                 if keys:
@@ -169,7 +176,8 @@ def _keys(frequent, percent):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(keys).view(np.int64)),
                          pa.array(np.repeat(np.array(owners, np.int64), each)),
-                         pa.array(np.repeat(np.array(sizes, np.int32), each))], names=["key", "doc_id", "n"])
+                         pa.array(np.repeat(np.array(sizes, np.int32), each)),
+                         pa.array(np.concatenate(odd))], names=["key", "doc_id", "n", "odd"])
     return run
 
 
@@ -201,11 +209,11 @@ def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, n, m) that are similar enough: by sketch, which only drops others, then by the sets."""
+    """The pairs (a, b) that are similar enough: by sketch, which only drops others, then by the sets."""
     differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     # Sets of n and m shingles with similarity p / 100 differ in (n + m) * (100 - p) / (100 + p) shingles.
     near = stored(_beside(pairs, sets, "sketch").withColumn("differ", differ)
-                  .where(f"differ * {100 + percent} <= (n + m) * {100 - percent}").select("a", "b"), "near-pairs")
+                  .where(f"differ * {100 + percent} <= (n.size + m.size) * {100 - percent}").select("a", "b"), "near-pairs")
     both = F.size(F.array_intersect("x", "y"))
     return (_beside(near, sets, "shingles").withColumn("both", both)
             .where(f"100 * both >= {percent} * (size(x) + size(y) - both)").select("a", "b"))
@@ -232,11 +240,11 @@ def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     first = stored(documents.join(copies, ["n_shingles", "low", "high"], "left")
                    .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
 
-    keys = texts.mapInArrow(_keys(common, percent), "key bigint, doc_id bigint, n int")
+    keys = texts.mapInArrow(_keys(common, percent), "key bigint, doc_id bigint, n int, odd int")
     moved = first.where("doc_id <> first_id").select("doc_id", "first_id").distinct()
     shared = stored(with_company(keys, "doc_id"), "shared-keys")
     shared = (shared.join(moved, "doc_id", "left")
-              .select("key", F.coalesce("first_id", "doc_id").alias("doc_id"), "n").distinct())
+              .select("key", F.coalesce("first_id", "doc_id").alias("doc_id"), "n", "odd").distinct())
     shared = stored(with_company(shared, "doc_id"), "shared-keys")
 
     members = shared.select("doc_id").distinct()
@@ -244,9 +252,12 @@ def jaccard_components(docs: DataFrame, percent: int = 80) -> DataFrame:
         _sets, "doc_id bigint, shingles array<bigint>, sketch array<bigint>"), "shingle-sets")
 
     copies = moved.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    found = connected_components(copies.union(links_by_key(
-        shared.withColumnRenamed("doc_id", "node"), close, lambda pairs: _similar(pairs, sets, percent))))
+    # The most that two sets can share, without the shingles that only one of them has, must be enough.
+    close = (f"100 * least(n.size, m.size) >= {percent} * greatest(n.size, m.size) and "
+             f"{100 + percent} * least(n.size - n.odd, m.size - m.odd) >= {percent} * (n.size + m.size)")
+    nodes = shared.select("key", F.col("doc_id").alias("node"), F.struct(F.col("n").alias("size"), "odd").alias("n"), "odd")
+    found = connected_components(copies.union(
+        links_by_key(nodes, close, lambda pairs: _similar(pairs, sets, percent))))
     return (first.join(found, first["doc_id"] == found["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
