@@ -102,9 +102,12 @@ def _unsettled(place: DataFrame, similar: DataFrame) -> DataFrame:
     names = place.select("node", "label").distinct()
     a, b = (names.select(F.col("node").alias(c), F.col("label").alias(f"l{c}")) for c in "ab")
     ends = similar.join(a, "a").join(b, "b")
-    best = F.min(F.struct(F.xxhash64("to").alias("h"), "to"))
-    moved = (ends.select(F.col("la").alias("label"), F.col("lb").alias("to"))
-             .union(ends.select("lb", "la")).union(ends.select("la", "la")).union(ends.select("lb", "lb"))
-             .groupBy("label").agg(best["to"].alias("new")))
+    best = F.min(F.struct(F.xxhash64("to").alias("h"), "to"))["to"]
+    steps = (ends.select(F.col("la").alias("label"), F.col("lb").alias("to"))
+             .union(ends.select("lb", "la")).union(ends.select("la", "la")).union(ends.select("lb", "lb")).distinct())
+    near = steps.groupBy("label").agg(best.alias("new"))
+    # A second step gives all nodes linked to one partner the same label.
+    moved = (steps.withColumnRenamed("to", "via").join(near.select(F.col("label").alias("via"), F.col("new").alias("to")), "via")
+             .groupBy("label").agg(best.alias("new")))
     return with_company(place.join(moved, "label", "left").select(
         "key", "node", "n", F.coalesce("new", "label").alias("label")), "label")
