@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cinedex.llm.steps import stored
 
+#: Keys kept beside a node to tell at which of their common keys two nodes are paired.
+_FEW_KEYS = 16
+
 
 def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Point neighbours at the smallest id of their neighbourhood.
@@ -65,49 +68,47 @@ def links_by_key(shared: DataFrame, close: str, similar: Callable[[DataFrame], D
     """
     place, links = shared.withColumn("label", F.col("node")), None
     for choose in (F.min, F.max, None):
-        pairs = _pairs_with_hub(place, choose) if choose else _pairs_across(place)
-        pairs = (pairs.where("label <> other").where(close)
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "n", "m")
-                 .dropDuplicates(["a", "b"]))
+        pairs = (_pairs_with_hub(place, choose, close) if choose else _pairs_across(place, close)).select(
+            F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "n", "m").dropDuplicates(["a", "b"])
         found = stored(similar(pairs), "similar")
         links = found if links is None else links.union(found)
         if choose is None:
             break
-        place = stored(_unsettled(place, found), "open-keys")
+        place = stored(_unsettled(place, links), "open-keys")
         if place.isEmpty():
             break
     return links
 
 
-def _pairs_with_hub(place: DataFrame, choose) -> DataFrame:
+def _pairs_with_hub(place: DataFrame, choose, close: str) -> DataFrame:
     """Every node beside one partner of its key; a node prefers the same partner in all keys."""
     rank = [c for c in place.columns if c == "odd"]
     hub = choose(F.struct(*rank, F.xxhash64("node").alias("h"), "node", F.col("n").alias("m"),
                           F.col("label").alias("other"))).over(Window.partitionBy("key"))
     return place.withColumn("hub", hub).select(
-        "n", "node", "label", "hub.m", "hub.other", F.col("hub.node").alias("hub"))
-
-
-def _pairs_across(place: DataFrame) -> DataFrame:
-    """Nodes of one key that still have different labels."""
-    other = place.select("key", F.col("node").alias("hub"), F.col("n").alias("m"), F.col("label").alias("other"))
-    return place.join(other, "key").where("label < other")
+        "n", "node", "label", "hub.m", "hub.other", F.col("hub.node").alias("hub")).where("label <> other").where(close)
 
 
-def _unsettled(place: DataFrame, similar: DataFrame) -> DataFrame:
-    """Relabel nodes by the links found, and keep the keys whose nodes differ in label.
+def _pairs_across(place: DataFrame, close: str) -> DataFrame:
+    """Nodes of one key that still have different labels.
 
-    Nodes of one label are connected; nodes of one component may still have several.
+    Nodes with the key's main label are never set against each other.  Similar nodes share many
+    keys: a pair is made at one key only where the few keys kept beside each node show one.  A
+    node's ``n`` may differ between its keys, so each ``n`` has its own few.
     """
-    names = place.select("node", "label").distinct()
-    a, b = (names.select(F.col("node").alias(c), F.col("label").alias(f"l{c}")) for c in "ab")
-    ends = similar.join(a, "a").join(b, "b")
-    best = F.min(F.struct(F.xxhash64("to").alias("h"), "to"))["to"]
-    steps = (ends.select(F.col("la").alias("label"), F.col("lb").alias("to"))
-             .union(ends.select("lb", "la")).union(ends.select("la", "la")).union(ends.select("lb", "lb")).distinct())
-    near = steps.groupBy("label").agg(best.alias("new"))
-    # A second step gives all nodes linked to one partner the same label.
-    moved = (steps.withColumnRenamed("to", "via").join(near.select(F.col("label").alias("via"), F.col("new").alias("to")), "via")
-             .groupBy("label").agg(best.alias("new")))
-    return with_company(place.join(moved, "label", "left").select(
-        "key", "node", "n", F.coalesce("new", "label").alias("label")), "label")
+    main = (place.groupBy("key", "label").agg(F.count("*").alias("nodes"))
+            .groupBy("key").agg(F.max_by("label", "nodes").alias("main")))
+    few = place.groupBy("node", "n").agg(F.array(*[
+        F.min(F.when(F.pmod("key", F.lit(_FEW_KEYS)) == i, F.col("key"))) for i in range(_FEW_KEYS)]).alias("few"))
+    place = stored(place.join(main, "key").join(few, ["node", "n"]), "open-keys")
+    other = place.select("key", F.col("node").alias("hub"), F.col("n").alias("m"), F.col("label").alias("other"),
+                         F.col("few").alias("other_few"))
+    once = F.coalesce(F.array_min(F.array_intersect("few", "other_few")), "key") == F.col("key")
+    return (place.where("label <> main").join(other, "key")
+            .where("label < other or label > other and other = main").where(close).where(once))
+
+
+def _unsettled(place: DataFrame, links: DataFrame) -> DataFrame:
+    """Label nodes by the components of the links found, and keep the keys whose nodes differ in label."""
+    return with_company(place.drop("label").join(connected_components(links), "node", "left")
+                        .withColumn("label", F.coalesce("component", "node")).drop("component"), "label")

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cinedex.llm.chat_format import ROLES, format_conversations
+from cinedex.llm.components import _pairs_across
 from cinedex.llm.decontaminate import benchmark_matches, without_benchmark
 from cinedex.llm.jaccard_join import jaccard_components
 from cinedex.llm.line_dedup import repeated_lines, within_edits
@@ -55,6 +56,16 @@ def test_components_match_all_pairs(spark, seed):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_open_nodes_are_paired_once(spark):
+    """Nodes 0 to 9 share 30 keys and have the labels 0 (five nodes) to 5; only key 7 shows that they are close."""
+    place = spark.createDataFrame([(key, node, int(key != 7), max(0, node - 4)) for key in range(30) for node in range(10)],
+                                  "key long, node long, n int, label long")
+    expected = {(a, b) for a in range(10) for b in range(max(5, a + 1), 10)}
+    for close in ("n + m = 0", "n + m = 2"):
+        found = [tuple(sorted((r["node"], r["hub"]))) for r in _pairs_across(place, close).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_joins_accept_empty_tables(spark):
     empty = frame(spark, [(1, "x")]).where("doc_id < 0")
     assert jaccard_components(empty).count() == remove_repeated_text(empty).count() == repeated_lines(empty).count() == 0
