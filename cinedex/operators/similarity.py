@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cinedex.session import ship_package
+from cinedex.session import materialize, ship_package
 
 SCORE_DECIMALS = 6
 _NULL_KEY = -(2 ** 62)          # integer key of a null score: ranks below every real score
@@ -353,23 +353,22 @@ def all_pair_scores(df: DataFrame, *, key: str, vector: str, block_rows: int = 2
 
 
 def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols: Sequence[str],
-                            n_clusters: int | None = None, n_probes: int | None = None,
-                            n_hubs: int | None = None, max_block: int = 20_000,
-                            seed: int = 0) -> DataFrame:
+                            n_clusters: int | None = None, n_probes: int = 24,
+                            max_block: int = 20_000, seed: int = 0) -> DataFrame:
     """Approximate top-k other items per item by dot product (inverted-file search).
 
-    Items are clustered with Spark ML k-means.  Each item q is scored exactly against
-    the members of the ``n_probes`` clusters ranked highest by ``n_c * cos(q, c)``,
-    c the cluster centre and n_c the largest member norm (raw dot products favour
-    long vectors, so a cluster's reach grows with its longest member).  A cluster larger than
-    ``max_block`` is split into sub-blocks by hash and its probing items are
-    replicated to each sub-block; a cluster probed by more than ``max_block`` items
-    splits its probers the same way, so no group grows with a hot cluster.  Returned
-    scores are exact; only recall is approximate.
-
-    Raw dot products favour long vectors, which k-means places in few clusters, so
-    the ``n_hubs`` longest vectors (a bounded, broadcast set; default 2% of the items,
-    at most 4096) are also scored against every item.
+    Raw dot products favour long vectors.  So each vector x gets one more coordinate,
+    ``sqrt(M^2 - |x|^2)`` with M the largest norm: all are then equally long, and the items
+    with the highest dot products are the nearest ones.  These are clustered with Spark ML
+    k-means into ``n_clusters`` (default: the square root of the item count), and each item is
+    scored exactly against the members of the ``n_probes`` clusters whose centres give it the
+    highest dot products.  The number of probes is fixed, so an item meets a share of the
+    table that shrinks as the table grows.
+
+    A cluster larger than ``max_block`` is split into sub-blocks by hash and its probing items
+    are replicated to each sub-block; a cluster probed by more than ``max_block`` items splits
+    its probers the same way, so no group grows with a hot cluster.  Returned scores are
+    exact; only recall is approximate.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -377,37 +376,21 @@ def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols:
     ship_package(items.sparkSession)
     key_cols = list(key_cols)
     base = items.select(*key_cols, F.col(vector).alias("__v"))
-    n_items = base.count()
+    square = F.aggregate("__v", F.lit(0.0), lambda acc, x: acc + x * x)
+    n_items, longest = base.agg(F.count(F.lit(1)), F.max(square)).first()
     n_clusters = n_clusters or max(2, int(round(math.sqrt(max(n_items, 1)))))
-    n_probes = min(n_clusters, n_probes or max(2, math.ceil(n_clusters * 0.25)))
-    n_hubs = min(4096, n_hubs if n_hubs is not None else math.ceil(0.02 * n_items))
+    n_probes = min(n_clusters, n_probes)
     km = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="__f", predictionCol="__c")
-    feats = base.withColumn("__f", array_to_vector("__v"))
+    rest = F.sqrt(F.greatest(F.lit(longest) - square, F.lit(0.0)))
+    feats = base.withColumn("__f", array_to_vector(F.concat("__v", F.array(rest))))
     model = km.fit(feats)
-    centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    centres = np.array([np.asarray(c, dtype=np.float64)[:-1] for c in model.clusterCenters()])
     assigned = model.transform(feats).select(*key_cols, "__v", F.col("__c").cast("int").alias("__c"))
 
-    vec_norm = F.sqrt(F.aggregate("__v", F.lit(0.0), lambda acc, x: acc + x * x))
-    stats = (assigned.groupBy("__c").agg(F.count(F.lit(1)).alias("n"),
-                                         F.max(vec_norm).alias("m")).collect())
-    reach = np.zeros(len(centres))
-    n_sub = {}
-    for r in stats:
-        reach[r["__c"]] = r["m"] or 0.0
-        n_sub[r["__c"]] = max(1, math.ceil(r["n"] / max_block))
-    centre_dirs = centres / np.maximum(np.linalg.norm(centres, axis=1), 1e-300)[:, None]
-    subs = F.create_map(*[x for c, s in n_sub.items() for x in (F.lit(c), F.lit(s))])
-    items_b = assigned.select(
-        *[F.col(c).alias(f"__i_{c}") for c in key_cols], F.col("__v").alias("__i___v"),
-        F.col("__c"), F.pmod(F.xxhash64(*key_cols), subs[F.col("__c")]).cast("int").alias("__s"))
-
-    probes = n_probes
-
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             q = np.stack(pdf["__v"].to_numpy())
-            reach_score = (q @ centre_dirs.T) * reach[None, :]
-            best = np.argsort(-reach_score, axis=1)[:, :probes]
+            best = np.argsort(-(q @ centres.T), axis=1)[:, :n_probes]
             rep = np.repeat(np.arange(len(pdf)), best.shape[1])
             out = pdf.iloc[rep][[*key_cols, "__v"]].reset_index(drop=True)
             out["__c"] = best.ravel().astype(np.int32)
@@ -415,18 +398,21 @@ def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols:
 
     probe_schema = assigned.select(*key_cols, "__v", "__c").schema
     probes = assigned.select(*key_cols, "__v").mapInPandas(probe, probe_schema)
-    # the probing side is split too: a cluster probed by many items gets several
-    # probe sub-blocks, and its members are replicated to each of them
-    probe_counts = {r["__c"]: r["n"] for r in probes.groupBy("__c").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    q_sub = {c: max(1, math.ceil(probe_counts.get(c, 0) / max_block)) for c in n_sub}
-    q_subs = F.create_map(*[x for c, s in q_sub.items() for x in (F.lit(c), F.lit(s))])
-    seeds = probes.withColumns({
-        "__s": F.explode(F.sequence(F.lit(0), subs[F.col("__c")] - 1)),
-        "__q": F.pmod(F.xxhash64(*key_cols), q_subs[F.col("__c")]).cast("int")})
-    seeds = seeds.select(*[F.col(c).alias(f"__q_{c}") for c in key_cols],
-                         F.col("__v").alias("__q___v"), "__c", "__s", "__q")
-    items_b = items_b.withColumn("__q", F.explode(F.sequence(F.lit(0), q_subs[F.col("__c")] - 1)))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("__c").agg(F.ceil(F.count(F.lit(1)) / max_block).cast("int").alias(name))
+
+    # both sides of a cluster are split by size, and each part meets every part of the other side
+    parts = materialize(blocks(assigned, "__ns").join(blocks(probes, "__nq"), "__c"), "cluster-parts")
+    own_part = F.xxhash64(*key_cols)
+    items_b = assigned.join(parts, "__c").select(
+        *[F.col(c).alias(f"__i_{c}") for c in key_cols], F.col("__v").alias("__i___v"), "__c",
+        F.pmod(own_part, "__ns").cast("int").alias("__s"),
+        F.explode(F.sequence(F.lit(0), F.col("__nq") - 1)).alias("__q"))
+    seeds = probes.join(parts, "__c").select(
+        *[F.col(c).alias(f"__q_{c}") for c in key_cols], F.col("__v").alias("__q___v"), "__c",
+        F.explode(F.sequence(F.lit(0), F.col("__ns") - 1)).alias("__s"),
+        F.pmod(own_part, "__nq").cast("int").alias("__q"))
     q_cols = [f"__q_{c}" for c in key_cols]
     i_cols = [f"__i_{c}" for c in key_cols]
     schema = StructType([StructField(f"__q_{c}", items.schema[c].dataType) for c in key_cols]
@@ -443,24 +429,7 @@ def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols:
 
     cands = (seeds.groupBy("__c", "__s", "__q").cogroup(items_b.groupBy("__c", "__s", "__q"))
              .applyInPandas(block, schema))
-    if n_hubs > 0:
-        norm = F.sqrt(F.aggregate("__v", F.lit(0.0), lambda acc, x: acc + x * x))
-        hubs = items.sparkSession.sparkContext.broadcast(
-            base.orderBy(norm.desc(), *key_cols).limit(n_hubs)
-            .select(*[F.col(c).alias(f"__i_{c}") for c in key_cols],
-                    F.col("__v").alias("__i___v")).toPandas())
-
-        def hub_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            it = hubs.value.rename(columns={"__i___v": "__v"})
-            for q in batches:
-                q = q.rename(columns={"__q___v": "__v"})
-                picks = _best(q, it, "__v", k, i_cols, list(zip(q_cols, i_cols)))
-                yield _emit(q, it, q_cols, i_cols, picks)
-
-        queries = base.select(*[F.col(c).alias(f"__q_{c}") for c in key_cols],
-                              F.col("__v").alias("__q___v"))
-        cands = cands.unionByName(queries.mapInPandas(hub_scan, schema))
-    ranked = rank_candidates(cands.dropDuplicates(q_cols + i_cols), seed_cols=q_cols,
+    ranked = rank_candidates(cands, seed_cols=q_cols,
                              order=i_cols, k=k)
     return ranked.select(*[F.col(f"__q_{c}").alias(f"seed_{c}") for c in key_cols], "rank",
                          "score", *[F.col(f"__i_{c}").alias(f"neighbour_{c}") for c in key_cols])

@@ -170,7 +170,7 @@ def test_approximate_neighbours_recall_and_exact_scores(spark):
     vecs = centres[rng.integers(0, 6, 400)] + 0.3 * rng.normal(size=(400, 8))
     df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)],
                                "id long, v array<double>")
-    got = approx_top_k_neighbours(df, vector="v", k=10, key_cols=["id"], max_block=40).collect()
+    got = approx_top_k_neighbours(df, vector="v", k=10, key_cols=["id"], n_probes=6, max_block=40).collect()
     s = vecs @ vecs.T
     np.fill_diagonal(s, -np.inf)
     hits = 0
