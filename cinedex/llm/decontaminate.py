@@ -9,6 +9,9 @@ of the smaller counts over the sum of the larger ones).
 
 A window can only reach the threshold if that share of its shingles occurs in the benchmark at
 all, so only such windows are fingerprinted.
+
+A document with fewer shingles than an item is one window by itself.  It is compared with every
+such item that holds enough of its shingles, without fingerprints.
 """
 
 from __future__ import annotations
@@ -50,7 +53,10 @@ class ItemIndex:
     def __init__(self, ids: list[int], sequences: list[np.ndarray]):
         self.ids, self.sequences = np.array(ids, np.int64), sequences
         self.sizes = np.array([len(s) for s in sequences], np.int64)
-        self.known = np.unique(np.concatenate(sequences)) if sequences else np.empty(0, np.uint64)
+        held = np.concatenate(sequences) if sequences else np.empty(0, np.uint64)
+        order = np.argsort(held, kind="stable")
+        self.held, self.holders = held[order], np.repeat(np.arange(len(sequences)), self.sizes)[order]
+        self.known = np.unique(held)
         self.prints = (np.concatenate([fingerprints(s, np.zeros(1, np.int64), len(s)) for s in sequences])
                        if sequences else np.empty((0, BLOCKS), np.uint16))
         self.tables = []
@@ -74,6 +80,15 @@ class ItemIndex:
         close = np.bitwise_count(windows[window] ^ self.prints[item]).sum(1) <= RADIUS
         return window[close], item[close]
 
+    def longer(self, document: np.ndarray, threshold: float) -> np.ndarray:
+        """Items with more shingles than ``document`` that hold enough of its shingles to be similar."""
+        values = np.unique(document)
+        low, high = np.searchsorted(self.held, values), np.searchsorted(self.held, values, "right")
+        each = high - low
+        items = self.holders[np.repeat(low - (np.cumsum(each) - each), each) + np.arange(each.sum())]
+        shared = np.bincount(items, minlength=len(self.ids))
+        return np.flatnonzero((self.sizes > len(document)) & (shared >= threshold * self.sizes))
+
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Sum of the smaller over the sum of the larger shingle counts of two sequences."""
@@ -87,6 +102,11 @@ def _matches(index: ItemIndex, sequence: np.ndarray, known: np.ndarray, threshol
     """Best window of every item in one document: {item: (similarity, first word)}."""
     best = {}
     before = np.concatenate([[0], np.cumsum(known)])
+    if before[-1] >= threshold * (len(sequence) + 1):
+        for item in index.longer(sequence, threshold).tolist():
+            score = weighted_similarity(sequence, index.sequences[item])
+            if score >= threshold:
+                best[item] = score, 0
     for size in np.unique(index.sizes):
         if size > len(sequence):
             break
@@ -125,7 +145,7 @@ def _search(shared, threshold):
                     own = slice(at[i], at[i + 1])
                     for item, (score, start) in _matches(index, values[own], known[own], threshold).items():
                         out.append((ids[row + int(i)].as_py(), int(index.ids[item]), score, start,
-                                    int(index.sizes[item]) + SHINGLE_WORDS - 1))
+                                    min(int(index.sizes[item]), int(at[i + 1] - at[i])) + SHINGLE_WORDS - 1))
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))],
@@ -143,6 +163,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
                       items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """Documents that contain a benchmark item, or a passage of its length that is similar enough.
 
+    A document shorter than an item is compared with it as a whole.
+
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Returns one row
     per document row and item: ``doc_id``, ``item_id``, ``similarity`` (at least ``threshold``),
     ``first_word`` and ``n_words`` of the best window.  Case and white space don't matter.  Null

@@ -125,6 +125,15 @@ def test_benchmark_items_are_found_whole_or_nearly(spark):
     assert {r["doc_id"] for r in without_benchmark(docs, items).collect()} == {2, 3, 5, 6}
 
 
+def test_benchmark_items_longer_than_the_document(spark):
+    words = [f"w{i}" for i in range(60)]
+    cut = lambda n: " ".join(words[:n])
+    docs = frame(spark, [(1, cut(59)), (2, cut(49)), (3, cut(48)), (4, " ".join(words[3:])), (5, cut(8))])
+    items = spark.createDataFrame([(10, cut(60)), (11, cut(9))], "item_id long, text string")
+    found = {tuple(r) for r in benchmark_matches(docs, items).collect() if r["item_id"] == 10 or r["doc_id"] == 5}
+    assert found == {(1, 10, 55 / 56, 0, 59), (2, 10, 45 / 56, 0, 49), (4, 10, 53 / 56, 0, 57), (5, 11, 4 / 5, 0, 8)}
+
+
 def test_conversations_are_repaired(spark):
     """Turns are made up.  One conversation is cut into many stretches."""
     roles = ["user", "user", "assistant", "robot", None, "system", "assistant"]
