@@ -157,10 +157,12 @@ def _keys(frequent, percent):
                 values, at = distinct_in_rows(*text_shingles(data, offsets))
                 cells = _cell(values)
                 often = (common[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                ids = batch.column(0).slice(row, len(offsets) - 1).to_numpy(zero_copy_only=False)
+                ids = batch.column(0).slice(row, len(offsets) - 1)
+                # Filled first: a null among them would turn all ids into floats, which round large ones.
+                missing, ids = ids.is_null().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
                 keys, owners, sizes, odd = [], [], [], []
                 for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
-                    if a == b or ids[i] is None or ids[i] != ids[i]:
+                    if a == b or missing[i]:
                         continue
                     digest = hash(values[a:b].tobytes())
                     if digest in done:  # a copy of a document that this task has published

@@ -56,6 +56,14 @@ def test_components_match_all_pairs(spark, seed):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_large_ids_beside_a_null_id(spark):
+    words = [f"w{i}" for i in range(80)]
+    large = 2 ** 60 + 1
+    rows = [(None, "a text without an id"), (large, " ".join(words)), (large + 2, " ".join(words[1:])), (large + 4, "another text")]
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_components(frame(spark, rows).coalesce(1)).collect()}
+    assert found == {None: None, large: large, large + 2: large, large + 4: large + 4}
+
+
 def test_open_nodes_are_paired_once(spark):
     """Nodes 0 to 9 share 30 keys and have the labels 0 (five nodes) to 5; only key 7 shows that they are close."""
     place = spark.createDataFrame([(key, node, int(key != 7), max(0, node - 4)) for key in range(30) for node in range(10)],
