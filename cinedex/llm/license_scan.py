@@ -1,9 +1,10 @@
 """Find licence notices in documents.
 
 A sparse logistic regression on word unigrams and bigrams tells licence families and ordinary
-text apart, paragraph by paragraph.  A paragraph whose best family stays below a calibrated
-probability is unknown.  A prediction only counts if the paragraph also contains enough of a
-template of that family, which confirms it and shows which notice it is.
+text apart.  It scores every line, and the words from its start on up to the next blank line, as
+notices are often wrapped.  Where a calibrated probability is reached, the template that the lines
+hold enough of confirms the family and shows which notice it is.  Lines that grant a licence but
+hold no template are of an unknown family.
 """
 
 from __future__ import annotations
@@ -34,22 +35,45 @@ TEMPLATES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 FAMILIES = tuple(TEMPLATES)
+#: Notices of other families, which show the model what licences have in common.
+OTHERS = ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+          "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+          "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0.",
+          "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.",
+          "This is free and unencumbered software released into the public domain.",
+          "Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: LGPL-2.1-or-later",
+          "This file is provided under the terms of the Artistic License 2.0.", "Licensed under the EUPL."]
 FEATURES = 1 << 18
 #: Ordinary paragraphs that the model is fitted and calibrated on.
 BACKGROUND = 20_000
 #: Share of a template's words that a confirmed paragraph holds in order of appearance.
 CONFIRMED = 0.7
+#: Most words of a wrapped notice, with what comes before it on its first line.
+SPAN = 60
+#: Windows scored at a time, which bounds the memory of texts with very short lines.
+_WINDOWS = 1 << 14
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+#: Word pairs without which a template's family is another one, such as the Lesser GPL.
+_NAMED = {"gpl": ("gnu", "general")}
+#: Wordings that grant a licence, in plain words.  "Under the License" only refers to one named before.
+_GRANT = re.compile(r"\blicen[cs]ed (?:\S+ )?under (?!the licen[cs]e\b)|\bspdx licen[cs]e identifier\b|\bpermission (?:\S+ ){0,25}?granted\b"
+                    r"|\b(?:released|distributed|available|provided|covered|redistribute|modify|used?) (?:\S+ ){0,3}?under (?!the licen[cs]e\b)(?:\S+ ){0,9}?licen[cs]e\b"
+                    r"|\b(?:subject to|governed by) (?:\S+ ){0,9}?licen[cs]e\b|\b(?:into|in) the public domain\b|\bfree (?:and unencumbered )?software\b")
+_SENTENCE_END = re.compile(r"[.:;!?]\W*$")
 
 
 def _paragraphs(data, offsets):
-    """Word hashes of a slice of texts, with the bounds of its non-blank lines and their texts' rows."""
+    """Words of a slice of texts, the bounds of its non-blank lines, their texts' rows and their paragraphs' last lines."""
     starts, ends, first = split_words(data, offsets)
     breaks = np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1])
     bounds = np.unique(np.searchsorted(starts, np.sort(breaks)))
     bounds = np.append(bounds[bounds < len(starts)], len(starts))
     row = np.searchsorted(offsets, starts[bounds[:-1]], "right") - 1
-    return starts, ends, bounds, row
+    breaks = np.cumsum(data == 10)
+    inner = bounds[1:-1]
+    apart = (row[1:] != row[:-1]) | (breaks[starts[inner]] - breaks[ends[inner - 1] - 1] > 1)
+    last = np.append(np.flatnonzero(apart), len(row) - 1)
+    return starts, ends, bounds, row, last[np.searchsorted(last, np.arange(len(row)))]
 
 
 def _features(words, bounds):
@@ -62,7 +86,7 @@ def _features(words, bounds):
 
 @dataclass
 class LicenceModel:
-    """Weights per feature and class (ordinary text last), and the least accepted probability."""
+    """Weights per feature and class (other licences and ordinary text last), and the least accepted probability."""
 
     weights: np.ndarray
     bias: np.ndarray
@@ -108,18 +132,21 @@ def _variants(rng, templates, background, n):
 def fit_licence_model(background: list[str], seed: int = 5, epochs: int = 12, per_family: int = 400) -> LicenceModel:
     """Fit on templates and ordinary paragraphs; half of the latter only calibrate the threshold."""
     rng = np.random.default_rng(seed)
-    phrases = [_plain(t) for own in TEMPLATES.values() for t in own]
-    background = [b for b in background if not any(p in _plain(b) for p in phrases)]
+    phrases = [_plain(t) for own in (*TEMPLATES.values(), OTHERS) for t in own]
+    pairs = {p for phrase in phrases for p in _pairs(phrase)}
+    # Neither whole notices nor single lines of wrapped ones are ordinary text.
+    background = [b for b in background if not any(p in _plain(b) for p in phrases)
+                  and (not (own := _pairs(_plain(b))) or 2 * sum(p in pairs for p in own) < len(own))]
     half = len(background) // 2
-    lines, labels = list(background[:half]), [len(FAMILIES)] * half
-    for c, family in enumerate(FAMILIES):
-        lines += _variants(rng, TEMPLATES[family], background[:half], per_family)
+    lines, labels = list(background[:half]), [len(FAMILIES) + 1] * half
+    for c, templates in enumerate((*TEMPLATES.values(), OTHERS)):
+        lines += _variants(rng, templates, background[:half], per_family)
         labels += [c] * per_family
     words, bounds = _encode(lines)
     feature, paragraph = _features(words, bounds)
     order = np.argsort(paragraph, kind="stable")
     feature, at = feature[order], np.searchsorted(paragraph[order], np.arange(len(lines) + 1))
-    labels, classes = np.array(labels), len(FAMILIES) + 1
+    labels, classes = np.array(labels), len(FAMILIES) + 2
     weights, bias, seen = np.zeros((FEATURES, classes)), np.zeros(classes), np.full(FEATURES, 1e-8)
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(lines)), max(1, len(lines) // 64)):
@@ -137,7 +164,7 @@ def fit_licence_model(background: list[str], seed: int = 5, epochs: int = 12, pe
     weights[np.abs(weights) < 1e-3] = 0
     model = LicenceModel(weights.astype(np.float32), bias, 0.5)
     if half:
-        unseen = model.probabilities(*_encode(background[half:]))[:, :-1].max(1)
+        unseen = 1 - model.probabilities(*_encode(background[half:]))[:, -1]
         model.accepted = float(min(0.9, max(0.5, np.quantile(unseen, 0.999))))
     return model
 
@@ -146,35 +173,98 @@ def _plain(text: str) -> str:
     return " ".join(_WORD.findall(text.lower()))
 
 
+def _pairs(plain: str) -> list[tuple[str, str]]:
+    words = plain.split()
+    return list(zip(words, words[1:]))
+
+
 def template_match(text: str, family: str) -> tuple[float, str]:
     """Largest share of a template's words that ``text`` holds as one common run of word pairs."""
-    have = _plain(text).split()
-    pairs = set(zip(have, have[1:]))
+    pairs = set(_pairs(_plain(text)))
     best = (0.0, "")
+    if family in _NAMED and _NAMED[family] not in pairs:
+        return best
     for template in TEMPLATES[family]:
-        words = _plain(template).split()
-        share = sum(p in pairs for p in zip(words, words[1:])) / (len(words) - 1)
+        own = _pairs(_plain(template))
+        share = sum(p in pairs for p in own) / len(own)
         best = max(best, (share, template))
     return best
 
 
+def _line_chances(model: LicenceModel, words: np.ndarray, bounds: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Class probabilities of every line, or of the words from its start on if those look more like a licence."""
+    chances = model.probabilities(words, bounds)
+    stop = np.minimum(bounds[:-1] + SPAN, bounds[last + 1])
+    wrapped = np.flatnonzero(stop > bounds[1:])
+    for i in range(0, len(wrapped), _WINDOWS):
+        own = wrapped[i:i + _WINDOWS]
+        each = stop[own] - bounds[own]
+        at = np.append(0, np.cumsum(each))
+        found = model.probabilities(words[np.repeat(bounds[own] - at[:-1], each) + np.arange(at[-1])], at)
+        better = found[:, -1] < chances[own, -1]
+        chances[own[better]] = found[better]
+    return chances
+
+
+def notices_in(lines: dict[int, str], likely: list[int], last: np.ndarray) -> list[tuple[int, str, float, str | None]]:
+    """Notices that start at the ``likely`` lines: line, family, share of the template and template.
+
+    ``lines`` holds these lines and those that may continue them, ``last`` each line's last one in its
+    paragraph.  The fullest match in the fewest lines comes first; notices don't overlap.
+    """
+    matches = []
+    for i in likely:
+        text, most = "", dict.fromkeys(FAMILIES, CONFIRMED - 1e-9)
+        for j in range(i, int(last[i]) + 1):
+            # The first line counts whole; others up to the span.
+            text = lines[i] if j == i else " ".join([text, *lines[j].split()[:SPAN - len(text.split())]])
+            for family in FAMILIES:
+                share, template = template_match(text, family)
+                if share > most[family]:
+                    most[family] = share
+                    matches.append((-share, j - i, i, family, template))
+            if len(text.split()) >= SPAN:
+                break
+    taken, found = set(), []
+    for share, more, i, family, template in sorted(matches):
+        if taken.isdisjoint(range(i, i + more + 1)):
+            taken.update(range(i, i + more + 1))
+            found.append((i, family, -share, template))
+    for i in likely:
+        if i in taken:
+            continue
+        text, j = _plain(lines[i]), i
+        first = len(text)
+        while j < last[i] and j + 1 not in taken and len(text.split()) < SPAN:
+            j += 1
+            text += " " + _plain(lines[j])
+        grant = _GRANT.search(text)
+        if grant and grant.start() < first:
+            found.append((i, "unknown", 0.0, None))
+            while i < j and not _SENTENCE_END.search(lines[i]):
+                taken.add(i)
+                i += 1
+            taken.add(i)
+    return sorted(found, key=lambda x: x[0])
+
+
 def _scan(shared):
     def run(batches):
         model = shared.value
         for batch in batches:
             ids, out = batch.column(0), []
             for row, offsets, data in text_slices(batch.column(1)):
-                starts, ends, bounds, rows = _paragraphs(data, offsets)
+                starts, ends, bounds, rows, last = _paragraphs(data, offsets)
                 if not len(starts):
                     continue
-                chances = model.probabilities(hash_spans(data, starts, ends), bounds)
-                for i in np.flatnonzero(chances[:, :-1].max(1) >= model.accepted):
-                    low, high = int(starts[bounds[i]]), int(ends[bounds[i + 1] - 1])
-                    text, family = data[low:high].tobytes().decode(), FAMILIES[int(chances[i, :-1].argmax())]
-                    share, template = template_match(text, family)
-                    if share >= CONFIRMED:
-                        out.append((ids[row + int(rows[i])].as_py(), low - int(offsets[rows[i]]), family,
-                                    float(chances[i].max()), share, template))
+                chances = _line_chances(model, hash_spans(data, starts, ends), bounds, last)
+                likely = np.flatnonzero(1 - chances[:, -1] >= model.accepted).tolist()
+                near = {j for i in likely for j in range(i, min(i + SPAN, int(last[i])) + 1)}
+                lines = {j: data[starts[bounds[j]]:ends[bounds[j + 1] - 1]].tobytes().decode() for j in near}
+                for i, family, share, template in notices_in(lines, likely, last):
+                    chance = 1 - chances[i, -1] if template is None else chances[i, FAMILIES.index(family)]
+                    out.append((ids[row + int(rows[i])].as_py(), int(starts[bounds[i]]) - int(offsets[rows[i]]), family,
+                                float(chance), share, template))
             if out:
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
@@ -183,13 +273,14 @@ def _scan(shared):
 
 
 def licence_notices(docs: DataFrame, background: int = BACKGROUND) -> DataFrame:
-    """Paragraphs (lines) that state a licence.
+    """Lines, or runs of lines without a blank one between them, that state a licence.
 
     ``docs`` needs ``doc_id`` and ``text``.  The model is fitted on the templates and on at most
     ``background`` lines from documents chosen by a hash of their ids; all texts are then scanned
-    whole.  Returns ``doc_id``, ``first_byte`` of the paragraph in its UTF-8 text, ``family``,
-    ``probability``, ``confirmed`` (share of the template found) and ``template``.  Null and empty
-    texts have no paragraphs; rows that repeat are each reported.
+    whole.  Returns ``doc_id``, ``first_byte`` of the notice's first line in its UTF-8 text, ``family``,
+    ``probability``, ``confirmed`` (share of the template found) and ``template``.  Notices of other
+    families are ``unknown``, with share 0 and no template.  Null and empty texts have no notices;
+    rows that repeat are each reported.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -1,12 +1,13 @@
 """Token files, search, mixing and trained models, on small made-up rows and the landed tables."""
 
 import os
+import textwrap
 import zlib
 
 import numpy as np
 import pytest
 
-from cinedex.llm.license_scan import licence_notices
+from cinedex.llm.license_scan import TEMPLATES, licence_notices
 from cinedex.llm.quality import good_documents, quality_scores_job
 from cinedex.llm.source_mix import mix_sources, source_targets, training_sequence
 from cinedex.llm.token_files import read_document, token_records, write_token_table
@@ -94,3 +95,19 @@ def test_licence_notices(spark):
          (5, f"x\n\nCopyright 2020 someone. {notice}"), (6, "Licensed under the Apache License, Version 2.0.")], "doc_id long, text string")
     found = {(r["doc_id"], r["first_byte"], r["family"]) for r in licence_notices(docs).collect()}
     assert found == {(1, 22, "mit"), (5, 3, "mit"), (6, 0, "apache")}
+
+
+def test_wrapped_and_unknown_licence_notices(spark):
+    whole = {family: max(own, key=len) for family, own in TEMPLATES.items() if family in ("apache", "bsd", "gpl", "mit")}
+    other = {"lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                     "Public License as published by the Free Software Foundation.",
+             "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+             "epl": "This program is made available under the terms of the Eclipse Public License 2.0.", "short": "Licensed under the LGPL 2.1."}
+    rows, expected = [], set()
+    for i, (name, notice) in enumerate([*whole.items(), *other.items()]):
+        for width in (40, 72, 1000):
+            rows.append((i * 2000 + width, "Words before it.\n\n# " + "\n# ".join(textwrap.wrap(notice, width)) + "\n\nThe end."))
+            expected.add((i * 2000 + width, 18, name if name in whole else "unknown"))
+    rows += [(-i, f"The river was under the bridge number {i}.\nNobody had permission to cross it.") for i in range(1, 300)]
+    found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["first_byte"], r["family"]) for r in found) == sorted(expected)
