@@ -4,6 +4,9 @@ Two lines within ``k`` edits of each other share one of ``k + 1`` equal-length s
 place.  A line publishes its own segments and, for every length it could match, the substrings
 where the other line's segments can lie.  Lines that share a key are verified with a bit-parallel
 edit distance on a band of ``2 k + 1`` diagonals.  Equal lines are one line from the start.
+
+Short lines may differ by one edit only.  Their segments would be too common, so they publish
+themselves and what is left of them without one byte: lines one edit apart share one of these.
 """
 
 from __future__ import annotations
@@ -19,12 +22,17 @@ from cinedex.llm.text_arrays import byte_sums, mix, text_slices
 from cinedex.session import read_table, ship_package
 
 MOST_EDITS = 2
-#: Bytes in the shortest segment; shorter lines only match equal lines.
+#: Bytes in the shortest segment; lines of fewer bytes only match equal lines.
 SHORTEST_SEGMENT = 8
 #: Classes of bytes that a line's profile counts.
 _CLASSES = 24
 
 
+def allowed_edits(length: int, most: int) -> int:
+    """Edits that the shorter of two lines allows, if it has at least ``SHORTEST_SEGMENT`` bytes."""
+    return min(most, max(1, length // SHORTEST_SEGMENT - 1))
+
+
 class _Lines:
     """The non-blank lines of a slice of texts, without surrounding spaces."""
 
@@ -66,6 +74,26 @@ class _Lines:
                     lines.append(own[fits])
         return np.concatenate(keys), np.concatenate(lines)
 
+    def shortened(self, own):
+        """(key, line) for the lines ``own``: every pair within one edit shares a key."""
+        start, length = self.start[own], self.end[own] - self.start[own]
+        line = np.repeat(np.arange(len(own)), length)
+        at = start[line] + np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
+        first, end = start[line], self.end[own][line]
+        left = (self.sums[at] - self.sums[first]) * self.down[first] + (self.sums[end] - self.sums[at + 1]) * self.down[first + 1]
+        return np.concatenate([self.id[own], mix(left + (length[line] - 1).astype(np.uint64))]), np.concatenate([own, own[line]])
+
+    def all_keys(self, own, edits):
+        """(key, line) for the lines ``own``: every pair within its allowed edits shares a key."""
+        length, fewest = self.end[own] - self.start[own], min(2, edits)
+        found = [self.shortened(own[length <= SHORTEST_SEGMENT * (fewest + 1)])] if edits else []
+        for k in range(fewest, edits + 1):
+            low = SHORTEST_SEGMENT * (k + 1)
+            # The longer line of a pair may exceed the lengths that allow k edits by k bytes.
+            fits = (length >= low) & ((length < low + SHORTEST_SEGMENT + k) | (k == edits))
+            found.append(self.keys(own[fits], k))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
 
 def _occurrences(batches):
     for batch in batches:
@@ -89,26 +117,24 @@ def _published(edits):
         for batch in batches:
             for _, offsets, data in text_slices(batch.column(1)):
                 lines = _Lines(data, offsets)
-                keys, own = lines.keys(_new_lines(lines, done, SHORTEST_SEGMENT * (edits + 1)), edits)
+                keys, own = lines.all_keys(_new_lines(lines, done, SHORTEST_SEGMENT), edits)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.view(np.int64)), pa.array(lines.id[own].view(np.int64)),
                      pa.array((lines.end - lines.start)[own].astype(np.int32))], names=["key", "node", "n"])
     return run
 
 
-def _texts(edits):
-    def run(batches):
-        done = set()
-        for batch in batches:
-            for _, offsets, data in text_slices(batch.column(1)):
-                lines = _Lines(data, offsets)
-                own = _new_lines(lines, done, SHORTEST_SEGMENT * (edits + 1))
-                texts = [data[a:b].tobytes() for a, b in zip(lines.start[own].tolist(), lines.end[own].tolist())]
-                profiles = [np.bincount(np.frombuffer(t, np.uint8) % _CLASSES, minlength=_CLASSES) for t in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.id[own].view(np.int64)), pa.array(texts, pa.binary()), pa.array(profiles, pa.list_(pa.int32()))],
-                    names=["node", "line", "profile"])
-    return run
+def _texts(batches):
+    done = set()
+    for batch in batches:
+        for _, offsets, data in text_slices(batch.column(1)):
+            lines = _Lines(data, offsets)
+            own = _new_lines(lines, done, SHORTEST_SEGMENT)
+            texts = [data[a:b].tobytes() for a, b in zip(lines.start[own].tolist(), lines.end[own].tolist())]
+            profiles = [np.bincount(np.frombuffer(t, np.uint8) % _CLASSES, minlength=_CLASSES) for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(lines.id[own].view(np.int64)), pa.array(texts, pa.binary()), pa.array(profiles, pa.list_(pa.int32()))],
+                names=["node", "line", "profile"])
 
 
 def within_edits(a: bytes, b: bytes, most: int) -> bool:
@@ -151,7 +177,7 @@ def _verified(edits):
     def run(batches):
         for batch in batches:
             a, b, x, y = (c.to_pylist() for c in batch.columns)
-            keep = [within_edits(p, q, edits) for p, q in zip(x, y)]
+            keep = [within_edits(p, q, allowed_edits(min(len(p), len(q)), edits)) for p, q in zip(x, y)]
             yield pa.RecordBatch.from_arrays([pa.array([i for i, k in zip(c, keep) if k], pa.int64()) for c in (a, b)], names=["a", "b"])
     return run
 
@@ -160,7 +186,8 @@ def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
     """Lines that repeat a line of an earlier document or an earlier line of their own.
 
     Lines are alike if they are equal or within ``edits`` byte edits, directly or through others;
-    lines of fewer than ``8 * (edits + 1)`` bytes must be equal.  Surrounding white space doesn't
+    the shorter line allows one edit from 8 bytes, two from 24 and one more for every 8 bytes beyond,
+    and must be equal below 8.  Surrounding white space doesn't
     count and blank lines are ignored, so null and empty texts have no lines.  Returns one row per
     line to drop: ``doc_id``, ``line_no`` (from 0) and the ``first_doc_id`` and ``first_line_no`` of the
     line that stays.  Null ids come last.  Rows that repeat a ``doc_id`` and text keep one row's lines.
@@ -170,7 +197,7 @@ def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
     lines = stored(texts.mapInArrow(_occurrences, "doc_id bigint, line_no bigint, line_id bigint"), "lines")
     shared = stored(with_company(texts.mapInArrow(_published(edits), "key bigint, node bigint, n int"), "node"), "shared-segments")
     members = shared.select("node").distinct()
-    held = stored(texts.mapInArrow(_texts(edits), "node bigint, line binary, profile array<int>").join(members, "node", "left_semi")
+    held = stored(texts.mapInArrow(_texts, "node bigint, line binary, profile array<int>").join(members, "node", "left_semi")
                   .dropDuplicates(["node"]), "line-texts")
 
     def similar(pairs):
@@ -180,8 +207,9 @@ def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
                 .mapInArrow(_verified(edits), "a bigint, b bigint"))
 
     # An edit changes at most two of a profile's counts, by one each.
-    profiles = held.select("node", F.col("profile").alias("n"))
-    alike = f"aggregate(zip_with(n, m, (x, y) -> abs(x - y)), 0, (s, d) -> s + d) <= {2 * edits}"
+    most = F.expr(f"least({edits}, greatest(1, length(line) div {SHORTEST_SEGMENT} - 1))")
+    profiles = held.select("node", F.struct("profile", most.alias("most")).alias("n"))
+    alike = "aggregate(zip_with(n.profile, m.profile, (x, y) -> abs(x - y)), 0, (s, d) -> s + d) <= 2 * least(n.most, m.most)"
     shared = shared.select("key", "node").distinct().join(profiles, "node").select("key", "node", "n")
     classes = connected_components(links_by_key(shared, alike, similar))
     lines = (lines.join(classes, lines["line_id"] == classes["node"], "left")

@@ -117,6 +117,31 @@ def test_repeated_lines(spark):
     assert found == {(2, 0, 1, 0), (2, 2, 1, 1), (4, 0, 1, 0), (None, 0, 1, 1)}
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_short_lines_match_all_pairs(spark, edits):
+    rng = random.Random(edits)
+    lines = ["And with.", "And, with.", "Ant with.", "seven b", "seven c"]
+    for length in [*range(6, 36)] * 2:
+        line = "".join(rng.choice("abcdefgh") for _ in range(length))
+        lines.append(line)
+        for changes in (1, 2, 3):
+            other = line
+            for _ in range(changes):
+                at = rng.randrange(len(other))
+                other = other[:at] + rng.choice(("", "x", "y" + other[at])) + other[at + 1:]
+            lines.append(other)
+    first = list(range(len(lines)))
+    for b, y in enumerate(lines):
+        for a, x in enumerate(lines[:b]):
+            n = min(len(x), len(y))
+            most = 0 if n < 8 else min(edits, 1 if n < 24 else 2 if n < 32 else 3)
+            if first[a] != first[b] and within_edits(x.encode(), y.encode(), most):
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+    found = {r["doc_id"]: r["first_doc_id"] for r in repeated_lines(frame(spark, list(enumerate(lines))), edits).collect()}
+    assert found == {i: f for i, f in enumerate(first) if f != i}
+
+
 def test_benchmark_items_are_found_whole_or_nearly(spark):
     rng = random.Random(9)
     text = lambda n: " ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(n))
