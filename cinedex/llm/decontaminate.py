@@ -50,8 +50,8 @@ def fingerprints(sequence: np.ndarray, starts: np.ndarray, size: int) -> np.ndar
 class ItemIndex:
     """The items of one pass: known shingles, fingerprints, and per block the items near each value."""
 
-    def __init__(self, ids: list[int], sequences: list[np.ndarray]):
-        self.ids, self.sequences = np.array(ids, np.int64), sequences
+    def __init__(self, ids: list[int | None], sequences: list[np.ndarray]):
+        self.ids, self.sequences = ids, sequences
         self.sizes = np.array([len(s) for s in sequences], np.int64)
         held = np.concatenate(sequences) if sequences else np.empty(0, np.uint64)
         order = np.argsort(held, kind="stable")
@@ -144,7 +144,7 @@ def _search(shared, threshold):
                 for i in np.flatnonzero(hits >= threshold * smallest):
                     own = slice(at[i], at[i + 1])
                     for item, (score, start) in _matches(index, values[own], known[own], threshold).items():
-                        out.append((ids[row + int(i)].as_py(), int(index.ids[item]), score, start,
+                        out.append((ids[row + int(i)].as_py(), index.ids[item], score, start,
                                     min(int(index.sizes[item]), int(at[i + 1] - at[i])) + SHINGLE_WORDS - 1))
                 if out:
                     yield pa.RecordBatch.from_arrays(
@@ -169,17 +169,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     per document row and item: ``doc_id``, ``item_id``, ``similarity`` (at least ``threshold``),
     ``first_word`` and ``n_words`` of the best window.  Case and white space don't matter.  Null
     texts match nothing.  Items of fewer than five words are skipped, since any text may contain
-    them.  Items with equal ids are separate; a null id is skipped.
+    them.  Items with equal ids are separate; so are those with a null id.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words bigint"
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna()
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna(subset=["text"])
     passes = max(1, -(-items.count() // items_per_pass))
     found = spark.createDataFrame([], schema)
     for part in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part).orderBy("item_id", "text").collect()
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).orderBy("item_id", "text").collect()
         sequences = [(r["item_id"], s) for r in own if len(s := _sequence(r["text"]))]
         index = ItemIndex([i for i, _ in sequences], [s for _, s in sequences])
         found = found.union(texts.mapInArrow(_search(spark.sparkContext.broadcast(index), threshold), schema))
