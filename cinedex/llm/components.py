@@ -4,30 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cinedex.llm.steps import stored
+from cinedex.session import ship_package
 
 #: Keys kept beside a node to tell at which of their common keys two nodes are paired.
 _FEW_KEYS = 16
 
 
-def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Point neighbours at the smallest id of their neighbourhood.
+#: Links that a task holds before it reduces them to one link per node.
+_HELD_LINKS = 1 << 22
 
-    With ``larger_only`` a node redirects its larger neighbours; otherwise it redirects its
-    smaller ones and itself.  ``min`` pre-aggregates, so a hub's links never meet in one task.
+
+def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the links (a, b) but the smallest of each component, with that smallest id."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    u, v, root = at[:len(a)], at[len(a):], np.arange(len(nodes))
+    while True:
+        apart = root[u] != root[v]
+        if not apart.any():
+            moved = root != np.arange(len(nodes))
+            return nodes[moved], nodes[root[moved]]
+        u, v = u[apart], v[apart]
+        np.minimum.at(root, np.maximum(root[u], root[v]), np.minimum(root[u], root[v]))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def _forest(batches):
+    """One link per node, to the smallest id that this task's links lead to.
+
+    ``moved`` marks links of nodes that had no link of their own here; they belong to another task.
     """
-    both = links if not larger_only else links.union(links.select(F.col("b"), F.col("a")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    joined = both.join(least, "a")
-    if larger_only:
-        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    else:
-        moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
-            least.select("a", F.col("m").alias("b")))
-    return moved.where("a > b").distinct()
+    own, a, b, held = [], [], [], 0
+    for batch in batches:
+        x, y = (batch.column(i).to_numpy() for i in (0, 1))
+        own.append(np.unique(x))
+        a.append(x)
+        b.append(y)
+        held += len(x)
+        if held > _HELD_LINKS:
+            a, b = ([part] for part in _roots(np.concatenate(a), np.concatenate(b)))
+            own, held = [np.unique(np.concatenate(own))], len(a[0])
+    if a:
+        node, root = _roots(np.concatenate(a), np.concatenate(b))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(node), pa.array(root), pa.array(~np.isin(node, np.concatenate(own)))], names=["a", "b", "moved"])
+
+
+def _stored_and_counted(links: DataFrame) -> tuple[DataFrame, int]:
+    """Write the links and tell how many of them are marked ``moved``."""
+    seen = Observation()
+    links = stored(links.observe(seen, F.count_if("moved").alias("moved")), "links")
+    return links, seen.get["moved"]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,17 +68,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two bigint columns ``a`` and ``b``; direction, repeats, self-links and nulls
     don't matter.  Returns (node, component) for nodes with at least one link to another node,
-    apart from the smallest node of each component.  Every pass at least halves long chains, so
-    the number of passes grows with the logarithm of the longest one.
+    apart from the smallest node of each component.
+
+    Every task first reduces its links to one per node, so a hub's links never meet in one task.
+    Links are then dealt by node and reduced again until every node has a single link to a
+    smaller one, and these chains are followed in steps that double in length.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
-    while True:
-        links = stored(_towards_smallest(_towards_smallest(links, True), False), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = state
+    ship_package(links.sparkSession)
+    schema = "a bigint, b bigint, moved boolean"
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).mapInArrow(_forest, schema)
+    moved = 1
+    while moved:
+        links, moved = _stored_and_counted(links.select("a", "b").repartition("a").mapInArrow(_forest, schema))
+    moved = 1
+    while moved:
+        after = links.select(F.col("a").alias("b"), F.col("b").alias("next"))
+        links, moved = _stored_and_counted(links.drop("moved").join(after, "b", "left").select(
+            "a", F.coalesce("next", "b").alias("b"), F.isnotnull("next").alias("moved")))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def with_company(rows: DataFrame, column: str) -> DataFrame:

@@ -71,9 +71,13 @@ def text_slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[i
         row = stop
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the index of each text's first word (n + 1 values)."""
-    word = ~_SPACE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray,
+                between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the index of each text's first word (n + 1 values).
+
+    ``between`` marks the bytes that separate words.
+    """
+    word = ~between[data]
     begin, end = word.copy(), word.copy()
     begin[1:] &= ~word[:-1]
     end[:-1] &= ~word[1:]
