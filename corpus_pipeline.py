@@ -22,10 +22,22 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones."""
-    groups = jaccard_join.jaccard_components(docs)
+    """Keep the document with the smallest id of every group of similar ones.
+
+    Of rows that repeat an id and its text one stays.  A row without an id stays if no other row has its text.
+    """
+    groups = stored(jaccard_join.jaccard_components(docs), "similar-groups")
     others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("similar_id")).distinct()
-    return docs.join(others, docs["doc_id"] == others["similar_id"], "left_anti")
+    kept = docs.join(others, docs["doc_id"] == others["similar_id"], "left_anti")
+    repeated = stored(groups.groupBy(F.col("doc_id").alias("repeated_id")).count()
+                      .where("count > 1 or repeated_id is null").select("repeated_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    same = kept["doc_id"].eqNullSafe(repeated["repeated_id"])
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    known = docs.where(docs["doc_id"].isNotNull()).select(F.col("text").alias("known_text"))
+    return (kept.join(repeated, same, "left_anti").unionByName(once.where(once["doc_id"].isNotNull()))
+            .unionByName(once.where(once["doc_id"].isNull()).join(known, once["text"].eqNullSafe(known["known_text"]), "left_anti")))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,11 +46,22 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat every document as often as the mix uses it; a use of under half a document doesn't count."""
-    uses = (source_mix.mix_sources(docs).where("taken > 0").select(
-        F.col("doc_id").alias("used_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("uses")).distinct())
-    return (docs.join(uses, docs["doc_id"].eqNullSafe(uses["used_id"]))
-            .withColumn("use", F.explode(F.expr("array_repeat(0, uses)"))).select(*[docs[c] for c in docs.columns]))
+    """Repeat every document as often as the mix uses it, in training order.
+
+    A use of under half a document doesn't count.  Rows are told apart by id, text and source, so rows
+    without an id have their own number of uses, and equal rows share theirs.  The order is also
+    written as a table ``training-order`` (position, doc_id, use) below the checkpoint folder, as
+    token files are sorted by id.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["text"], docs["source"])
+    mixed = source_mix.mix_sources(docs.select(row.alias("doc_id"), "text", "source")).where("taken > 0")
+    whole = F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
+    uses = stored(source_mix.training_sequence(mixed.withColumn("positions", whole))
+                  .groupBy(F.col("doc_id").alias("used_row"), "use").agg(F.min("position").alias("position")), "uses")
+    order = docs.select("doc_id", row.alias("row")).join(uses, F.col("row") == F.col("used_row"))
+    stored(order.select("position", "doc_id", "use").orderBy("position", "doc_id", "use"), "training-order")
+    return (docs.join(uses, row == uses["used_row"]).orderBy(uses["position"], uses["used_row"])
+            .select(*[docs[c] for c in docs.columns]))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
