@@ -10,9 +10,12 @@ in one of them with a chance of all but ``MISSED``; deeper levels take more tree
 * In a large one, every set is compared with one member, which joins most of a group of copies.
   What this leaves apart goes on to the next level.
 
-"Small" counts only the sets outside the node's main group, so comparisons grow with the number of
-sets, not with the square of a group.  Pairs are first compared by their minwise tokens and
-confirmed on the full sets.
+For sets that go on, the shingles that none of the others has are counted.  No other set shares them, so
+they bound every similarity: heavily edited copies resemble nothing and cost no comparison, and the
+set with the fewest becomes the member that others are compared with.  "Small" counts only sets
+that may still join the node's main group.  Pairs are first compared by their minwise tokens and
+confirmed on the full sets.  What the last level leaves apart within a large group is compared set by
+set inside the join, which returns links only.
 """
 
 from __future__ import annotations
@@ -35,8 +38,10 @@ SHINGLE_WORDS = 2
 MISSED = 1e-5
 #: Minwise tokens of a set.
 TOKENS = 128
-#: Levels before the first comparison, and the level whose nodes all count as small.
-FIRST_LEVEL, LAST_LEVEL = 2, 10
+#: Levels before the first comparison, and the level whose groups are compared in full.
+FIRST_LEVEL, LAST_LEVEL = 2, 4
+#: Tasks that share the comparisons of one group.
+GROUP_PARTS = 32
 #: Sets outside its main group up to which a node is compared exhaustively.
 SMALL_NODE = 32
 
@@ -105,7 +110,8 @@ def _paths(level: int, trees: int):
                 for i in chosen:
                     place = mix(place ^ (tokens[:, i] + np.uint64(int(i) << 32)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(place.view(np.int64)), *(batch.column(i) for i in range(3))], names=["place", "node", "n", "label"])
+                    [pa.array(place.view(np.int64)), *(batch.column(i) for i in (0, 1, 2, 4))],
+                    names=["place", "node", "n", "label", "own"])
     return run
 
 
@@ -148,35 +154,77 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: in
     near = stored(_of_both(pairs, nodes, "brief").mapInArrow(_alike(percent), "a bigint, b bigint"), "near-pairs")
     members = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts.join(members, "doc_id", "left_semi").mapInArrow(_full_sets, "node bigint, shingles array<bigint>"), "full-sets")
-    both = F.size(F.array_intersect("x", "y"))
-    return stored(_of_both(near, sets, "shingles").withColumn("both", both)
-                  .where(f"100 * both >= {percent} * (size(x) + size(y) - both)").select("a", "b"), "links")
+    return stored(_of_both(near, sets, "shingles").where(_similar(percent, "x", "y")).select("a", "b"), "links")
+
+
+def _similar(percent: int, x: str, y: str) -> str:
+    """100 * intersection >= percent * union, with the union as both sizes less the intersection."""
+    return f"{100 + percent} * size(array_intersect({x}, {y})) >= {percent} * (size({x}) + size({y}))"
+
+
+def _own_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """How many shingles of each set no other of the ``members`` has (sets without any are left out)."""
+    sets = (texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
+    return (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+            .groupBy("node").agg(F.count("*").alias("own")))
+
+
+def _may_link(percent: int, other: str) -> str:
+    """Whether two sets can be similar by their sizes and what they share with others at all."""
+    shared = f"least(n - own, {other}.n - {other}.own)"
+    return (f"(100 * least(n, {other}.n) >= {percent} * greatest(n, {other}.n)"
+            f" and {100 + percent} * {shared} >= {percent} * (n + {other}.n))")
 
 
 def _shared_places(nodes: DataFrame, level: int, percent: int) -> DataFrame:
     """Places that sets of different labels have reached, each set beside one ``guide`` of the place."""
-    places = nodes.select("node", "n", "label", "tokens").mapInArrow(
-        _paths(level, trees_of_level(level, percent)), "place bigint, node bigint, n bigint, label bigint")
+    places = nodes.select("node", "n", "label", "tokens", "own").mapInArrow(
+        _paths(level, trees_of_level(level, percent)), "place bigint, node bigint, n bigint, label bigint, own bigint")
     guides = places.groupBy("place").agg(
-        F.min(F.struct(F.xxhash64("place", "node").alias("h"), "node", "n", "label")).alias("guide"),
+        F.min(F.struct("own", F.xxhash64("place", "node").alias("h"), "node", "n", "label")).alias("guide"),
         F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     return places.join(guides.select("place", "guide"), "place")
 
 
-def _sized(shared: DataFrame, most: int | None) -> DataFrame:
-    """Adds ``small``: whether at most ``most`` sets of the place are outside its guide's label."""
-    others = shared.where("label <> guide.label").groupBy("place").agg(F.count("*").alias("others"))
-    return shared.join(others, "place").withColumn("small", F.lit(True) if most is None else F.col("others") <= most).drop("others")
+def _sized(shared: DataFrame, percent: int) -> DataFrame:
+    """Adds ``small``: whether few sets of the place may still join its guide's label."""
+    may_join = F.count_if(F.expr(f"label <> guide.label and {_may_link(percent, 'guide')}"))
+    others = shared.groupBy("place").agg(may_join.alias("others"))
+    return shared.join(others, "place").withColumn("small", F.col("others") <= SMALL_NODE).drop("others")
 
 
 def _pairs(shared: DataFrame, percent: int) -> DataFrame:
     """Pairs of different labels: in small places each set with all outside the guide's label, in others with the guide."""
-    here = shared.select("place", "small", "guide", "node", "n", "label")
-    others = here.where("small and label <> guide.label").select("place", F.struct("node", "n", "label").alias("p"))
-    found = (here.where("small").join(others, "place").select("node", "n", "label", "p")
-             .union(here.where("not small").select("node", "n", "label", F.struct("guide.node", "guide.n", "guide.label"))))
-    return (found.where(f"label <> p.label and 100 * least(n, p.n) >= {percent} * greatest(n, p.n)")
-            .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
+    one = F.struct("node", "n", "own", "label").alias("p")
+    here = shared.select("place", "small", "guide", "node", "n", "own", "label")
+    others = here.where("small and label <> guide.label").select("place", one)
+    apart = f"label <> p.label and {_may_link(percent, 'p')}"
+    found = (here.where("small").join(others, "place").where(apart).select("node", "p.node")
+             .union(here.where("not small").withColumn("p", F.col("guide")).where(apart).select("node", "p.node"))).toDF("x", "y")
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _links_in_groups(active: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of different labels that share a place of the last level.
+
+    Sets that places connect form a group.  Those outside its main label are compared with all.
+    """
+    shared = _shared_places(active, LAST_LEVEL, percent)
+    groups = connected_components(shared.select(F.col("node").alias("a"), F.col("guide.node").alias("b")))
+    heads = groups.select(F.col("component").alias("node"), "component").distinct()
+    members = active.select("node", "n", "own", "label").join(groups.union(heads), "node")
+    main = members.groupBy("component", "label").count().groupBy("component").agg(F.max_by("label", "count").alias("main"))
+    sets = (texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
+    members = stored(members.join(main, "component").join(sets, "node"), "group-members")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("part")
+    others = members.where("label <> main").select("component", parts, F.struct("node", "n", "own", "label", "shingles").alias("p"))
+    found = (members.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(GROUP_PARTS)).cast("int")).join(others, ["component", "part"])
+             .where(f"label <> p.label and (label = main or node < p.node) and {_may_link(percent, 'p')}")
+             .where(_similar(percent, "shingles", "p.shingles")))
+    return stored(found.select(F.col("node").alias("a"), F.col("p.node").alias("b")), "links")
 
 
 def similar_links(nodes: DataFrame, texts: DataFrame, percent: int = 80) -> DataFrame:
@@ -184,22 +232,24 @@ def similar_links(nodes: DataFrame, texts: DataFrame, percent: int = 80) -> Data
 
     ``nodes`` has ``node``, its set's size ``n`` and its ``tokens`` and ``brief``.
     """
-    links, active = None, nodes.withColumn("label", F.col("node"))
-    for level in range(FIRST_LEVEL, LAST_LEVEL + 1):
-        shared = stored(_sized(stored(_shared_places(active, level, percent), "shared-places"),
-                               SMALL_NODE if level < LAST_LEVEL else None), "sized-places")
+    links, own = None, None
+    active = nodes.withColumn("label", F.col("node")).withColumn("own", F.lit(0).cast("bigint"))
+    for level in range(FIRST_LEVEL, LAST_LEVEL):
+        shared = stored(_sized(stored(_shared_places(active, level, percent), "shared-places"), percent), "sized-places")
         found = _confirmed(_pairs(shared, percent), nodes, texts, percent)
         links = found if links is None else links.union(found)
         large = shared.where("not small").select("place", "node")
         if large.isEmpty():
-            break
+            return links
         labels = connected_components(links)
         large = (large.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
                  .select("place", "node", "label"))
         apart = large.groupBy("place").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        open_nodes = large.join(apart.select("place"), "place", "left_semi").select("node", "label").distinct()
-        active = stored(nodes.join(open_nodes, "node"), "open-nodes")
-    return links
+        open_nodes = stored(large.join(apart.select("place"), "place", "left_semi").select("node", "label").distinct(), "open-labels")
+        if own is None:
+            own = stored(_own_shingles(open_nodes, texts), "own-shingles")
+        active = stored(nodes.join(open_nodes, "node").join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0))), "open-nodes")
+    return links.union(_links_in_groups(active, texts, percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
