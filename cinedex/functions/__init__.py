@@ -5,12 +5,12 @@ from cinedex.functions.labels import (GENRE_FLAGS, GENRE_RENAMES, multi_hot, reg
 from cinedex.functions.numbers import (blend_ratings, parse_decimal, rescale_rating,
                                        sentinel_to_null, strip_spaces)
 from cinedex.functions.runtime import bucket_runtime, parse_duration
-from cinedex.functions.text import english_stop_words, term_counts, tokenize, with_term_counts
+from cinedex.functions.text import english_stop_words, title_key, tokenize
 from cinedex.functions.timestamps import timestamps_to_utc
 
 __all__ = [
     "GENRE_FLAGS", "GENRE_RENAMES", "blend_ratings", "bucket_runtime", "english_stop_words",
     "multi_hot", "parse_decimal", "parse_duration", "regex_replace", "remap_values",
-    "rescale_rating", "sentinel_to_null", "split_list", "strip_spaces", "term_counts",
-    "timestamps_to_utc", "tokenize", "with_term_counts",
+    "rescale_rating", "sentinel_to_null", "split_list", "strip_spaces",
+    "timestamps_to_utc", "title_key", "tokenize",
 ]

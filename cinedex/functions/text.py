@@ -1,19 +1,21 @@
-"""Summary text to tokens and per-row term counts, as native column expressions.
+"""Summary text to tokens, and titles to comparable keys, as column expressions.
 
 Tokens are maximal runs of two or more Unicode letters, numbers or underscores of the
 lower-cased text; accents stay inside a token while a combining mark (a decomposed
-accent) splits it.  Term counts are computed inside each row (sort, then run lengths),
-so counting needs no shuffle.
+accent) splits it.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
 from importlib import resources
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cinedex.functions.numbers import _col
 
@@ -43,36 +45,16 @@ def tokenize(c: Column | str, stop_words: Iterable[str] | None = None,
     return F.filter(tokens, lambda t: ~t.isin(words))
 
 
-def term_counts(sorted_tokens: Column | str) -> Column:
-    """``array<struct<term, count>>`` of the distinct tokens of a row, in term order.
+@F.arrow_udf(StringType())
+def composed(texts: pa.Array) -> pa.Array:
+    """Canonically composed Unicode form (NFC): a letter and its combining accent become one character."""
+    texts = texts.dictionary_encode()  # each distinct text is composed once a batch
+    return pa.array([unicodedata.normalize("NFC", t) for t in texts.dictionary.to_pylist()], pa.string()).take(texts.indices)
 
-    ``sorted_tokens`` is a sorted token array.  Each token is compared with its
-    predecessor to flag where runs start; the run starts give the distinct terms and,
-    by differences, their counts.  The array only appears as an argument of
-    higher-order functions, never inside a per-element lambda, so the work is O(n)
-    per row even when the optimizer inlines the sort.
-    """
-    s = _col(sorted_tokens)
-    n = F.size(s)
-    prev = F.concat(F.array(F.lit(None).cast("string")), s)
-    flags = F.zip_with(s, prev, lambda cur, p: cur.isNotNull() & (p.isNull() | (cur != p)))
-    starts = F.filter(F.zip_with(F.sequence(F.lit(1), n + 1), flags,
-                                 lambda i, f: F.when(f, i)), lambda x: x.isNotNull())
-    terms = F.filter(F.zip_with(s, flags, lambda t, f: F.when(f, t)), lambda x: x.isNotNull())
-    ends = F.concat(F.slice(starts, 2, F.size(starts) + 1), F.array(n + 1))
-    counts = F.zip_with(starts, ends, lambda a, b: (b - a).cast("long"))
-    pairs = F.zip_with(terms, counts, lambda t, c: F.struct(t.alias("term"), c.alias("count")))
-    return F.filter(pairs, lambda e: e.getField("term").isNotNull())
-
-
-def with_term_counts(df: DataFrame, text_col: str, stop_words: Iterable[str] | None = None,
-                     out: str = "__terms") -> DataFrame:
-    """Add ``out``: the distinct tokens of ``text_col`` with their counts.
-
-    Tokens are sorted in one projection and counted in the next, so the sort and the
-    regular expression run once per row.
+
+def title_key(c: Column | str) -> Column:
+    """What all spellings of a title have in common: lower case, composed, single spaces, none at the ends.
+
+    White space is what Unicode counts as such.  Accents and punctuation stay.
     """
-    sorted_col = "__sorted_tokens"
-    return (df.withColumn(sorted_col, F.array_sort(tokenize(text_col, stop_words)))
-              .withColumn(out, term_counts(sorted_col))
-              .drop(sorted_col))
+    return F.regexp_replace(F.regexp_replace(composed(F.lower(_col(c))), r"(?U)\s+", " "), "^ | $", "")

@@ -63,14 +63,3 @@ def row_ordinal(df: DataFrame, order: str | Sequence[str], name: str = "ordinal"
     out = ranked.join(F.broadcast(offsets), "__b").withColumn(
         name, (F.col("__off") + F.col("__r")).cast("long"))
     return out.drop("__b", "__r", "__off")
-
-
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows per group by ``order``, numbered 1..k.
-
-    ``row_number() <= k`` lets Spark insert a partial per-partition group limit before
-    the shuffle, so each group's task sees at most ``k`` rows per input partition.
-    """
-    w = Window.partitionBy(*_cols(group)).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)

@@ -1,7 +1,7 @@
 """Summary vectorisation: vocabulary, smoothed TF-IDF, truncated SVD, projection.
 
 Tokens come from a native regular expression.  The vocabulary is one aggregate over
-the terms counted in each row, followed by a top-n; only the n kept terms (model state)
+the terms counted in each task, followed by a top-n; only the n kept terms (model state)
 reach the driver.  The SVD needs one more pass: every task counts its rows' vocabulary
 terms with NumPy, folds their sparse outer products into a V x V Gram matrix, Spark sums
 the partial matrices by row, and the driver solves the small V x V eigenproblem.
@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from cinedex.functions.text import english_stop_words, tokenize, with_term_counts
+from cinedex.functions.text import english_stop_words, tokenize
 from cinedex.session import ship_package, spread
 
-TERMS = "__terms"
 SPARSE_VECTOR = StructType([StructField("size", IntegerType()),
                             StructField("indices", ArrayType(IntegerType())),
                             StructField("values", ArrayType(DoubleType()))])
@@ -36,15 +35,51 @@ def with_tokens(df: DataFrame, text_col: str, stop_words: Iterable[str] | None =
     return df.withColumn(out, tokenize(text_col, stop_words))
 
 
+#: Distinct terms that a task holds before it passes them on.
+_HELD_TERMS = 1 << 20
+
+
+def _row_counts(tokens: pa.Array) -> pa.Table:
+    """``term``, ``total_count`` and ``doc_count`` of a batch of token lists."""
+    terms = tokens.flatten().dictionary_encode()
+    filled = tokens.is_valid().to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(tokens)), np.where(filled, np.diff(tokens.offsets.to_numpy()), 0))
+    at, size = terms.indices.to_numpy(), len(terms.dictionary)
+    held = np.bincount(np.unique(rows * size + at) % size, minlength=size) if size else np.zeros(0, np.int64)
+    return pa.table({"term": terms.dictionary, "total_count": pa.array(np.bincount(at, minlength=size).astype(np.int64)),
+                     "doc_count": pa.array(held.astype(np.int64))})
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    total = pa.concat_tables(parts).group_by("term").aggregate([("total_count", "sum"), ("doc_count", "sum")])
+    return total.select(["term", "total_count_sum", "doc_count_sum"]).rename_columns(["term", "total_count", "doc_count"])
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, rows = [], 0
+    for batch in batches:
+        parts.append(_row_counts(batch.column(0)))
+        rows += parts[-1].num_rows
+        if rows > _HELD_TERMS:
+            parts = [_summed(parts)]
+            rows = parts[0].num_rows
+            if rows > _HELD_TERMS // 2:
+                yield from parts[0].to_batches()
+                parts, rows = [], 0
+    if parts:
+        yield from _summed(parts).to_batches()
+
+
 def term_statistics(df: DataFrame, text_col: str, stop_words: Iterable[str] | None = None) -> DataFrame:
     """Per term: ``total_count`` (occurrences) and ``doc_count`` (rows holding it).
 
-    Terms are counted inside each row first, so one aggregate over one scan gives both
-    counts, and only per-partition distinct terms move.
+    Every task splits its texts once and adds up their terms, so one row for each distinct term of
+    a task is all that moves.
     """
-    terms = with_term_counts(df, text_col, stop_words).select(F.explode(TERMS).alias("e"))
-    return terms.groupBy(F.col("e.term").alias("term")).agg(
-        F.sum("e.count").alias("total_count"), F.count(F.lit(1)).alias("doc_count"))
+    ship_package(df.sparkSession)
+    counted = df.select(tokenize(text_col, stop_words).alias("__t")).mapInArrow(
+        _count_terms, "term string, total_count bigint, doc_count bigint")
+    return counted.groupBy("term").agg(F.sum("total_count").alias("total_count"), F.sum("doc_count").alias("doc_count"))
 
 
 def top_vocabulary(df: DataFrame, text_col: str, n: int = 1000,

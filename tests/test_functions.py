@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cinedex.functions import (blend_ratings, bucket_runtime, multi_hot, parse_decimal,
                                parse_duration, regex_replace, remap_values, rescale_rating,
-                               sentinel_to_null, split_list, tokenize, with_term_counts)
+                               sentinel_to_null, split_list, title_key, tokenize)
 
 
 def _one(spark, values, expr, dtype="string"):
@@ -77,8 +77,9 @@ def test_tokenize_rules(spark):
                    ["été", "été"]]
 
 
-def test_term_counts_in_row(spark):
-    df = spark.createDataFrame([("bb aa bb cc aa bb",), ("",), (None,)], "t string")
-    rows = with_term_counts(df, "t", stop_words=()).select("__terms").collect()
-    assert [(e["term"], e["count"]) for e in rows[0][0]] == [("aa", 2), ("bb", 3), ("cc", 1)]
-    assert rows[1][0] == [] and rows[2][0] == []
+def test_title_keys_join_spellings(spark):
+    # Decomposed accents, no-break and ideographic spaces, line separators and capitals, made up for the test.
+    spellings = ["Été  à Brume", "E\u0301te\u0301 a\u0300 Brume", "\u00a0ÉTÉ\u3000À\u2028BRUME\n", "été à brume"]
+    rows = spark.createDataFrame([(t,) for t in [*spellings, "Ete a Brume", "été à brume!", "\u2003 ", None]], "t string")
+    keys = [r[0] for r in rows.select(title_key("t")).collect()]
+    assert set(keys[:4]) == {"été à brume"} and keys[4:] == ["ete a brume", "été à brume!", "", None]
