@@ -149,11 +149,13 @@ def _of_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
             .join(table.select(F.col("node").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y"))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _near(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar by their minwise tokens."""
+    return stored(_of_both(pairs, nodes, "brief").mapInArrow(_alike(percent), "a bigint, b bigint"), "near-pairs")
+
+
+def _confirmed(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar on their full sets."""
-    near = stored(_of_both(pairs, nodes, "brief").mapInArrow(_alike(percent), "a bigint, b bigint"), "near-pairs")
-    members = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(members, "doc_id", "left_semi").mapInArrow(_full_sets, "node bigint, shingles array<bigint>"), "full-sets")
     return stored(_of_both(near, sets, "shingles").where(_similar(percent, "x", "y")).select("a", "b"), "links")
 
 
@@ -162,11 +164,10 @@ def _similar(percent: int, x: str, y: str) -> str:
     return f"{100 + percent} * size(array_intersect({x}, {y})) >= {percent} * (size({x}) + size({y}))"
 
 
-def _own_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """How many shingles of each set no other of the ``members`` has (sets without any are left out)."""
-    sets = (texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
-    return (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    return (sets.join(members.select("node"), "node", "left_semi")
+            .select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
             .agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
             .groupBy("node").agg(F.count("*").alias("own")))
 
@@ -206,7 +207,7 @@ def _pairs(shared: DataFrame, percent: int) -> DataFrame:
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def _links_in_groups(active: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links_in_groups(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of different labels that share a place of the last level.
 
     Sets that places connect form a group.  Those outside its main label are compared with all.
@@ -216,8 +217,6 @@ def _links_in_groups(active: DataFrame, texts: DataFrame, percent: int) -> DataF
     heads = groups.select(F.col("component").alias("node"), "component").distinct()
     members = active.select("node", "n", "own", "label").join(groups.union(heads), "node")
     main = members.groupBy("component", "label").count().groupBy("component").agg(F.max_by("label", "count").alias("main"))
-    sets = (texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
     members = stored(members.join(main, "component").join(sets, "node"), "group-members")
     parts = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("part")
     others = members.where("label <> main").select("component", parts, F.struct("node", "n", "own", "label", "shingles").alias("p"))
@@ -232,13 +231,16 @@ def similar_links(nodes: DataFrame, texts: DataFrame, percent: int = 80) -> Data
 
     ``nodes`` has ``node``, its set's size ``n`` and its ``tokens`` and ``brief``.
     """
-    links, own = None, None
+    links, own, sets = None, None, None
     active = nodes.withColumn("label", F.col("node")).withColumn("own", F.lit(0).cast("bigint"))
     for level in range(FIRST_LEVEL, LAST_LEVEL):
         shared = stored(_sized(stored(_shared_places(active, level, percent), "shared-places"), percent), "sized-places")
-        found = _confirmed(_pairs(shared, percent), nodes, texts, percent)
+        near, large = _near(_pairs(shared, percent), nodes, percent), shared.where("not small").select("place", "node")
+        if sets is None:  # Later levels only split these places, so their sets are among these.
+            members = near.select(F.explode(F.array("a", "b")).alias("doc_id")).union(large.select("node")).distinct()
+            sets = stored(texts.join(members, "doc_id", "left_semi").mapInArrow(_full_sets, "node bigint, shingles array<bigint>"), "full-sets")
+        found = _confirmed(near, sets, percent)
         links = found if links is None else links.union(found)
-        large = shared.where("not small").select("place", "node")
         if large.isEmpty():
             return links
         labels = connected_components(links)
@@ -247,9 +249,9 @@ def similar_links(nodes: DataFrame, texts: DataFrame, percent: int = 80) -> Data
         apart = large.groupBy("place").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         open_nodes = stored(large.join(apart.select("place"), "place", "left_semi").select("node", "label").distinct(), "open-labels")
         if own is None:
-            own = stored(_own_shingles(open_nodes, texts), "own-shingles")
+            own = stored(_own_shingles(open_nodes, sets), "own-shingles")
         active = stored(nodes.join(open_nodes, "node").join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0))), "open-nodes")
-    return links.union(_links_in_groups(active, texts, percent))
+    return links.union(_links_in_groups(active, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
