@@ -52,7 +52,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def text_slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``most_bytes`` bytes.
 
     Yields (first row, offsets, bytes) with offsets starting at 0; nulls are empty.  A text
