@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -39,5 +40,12 @@ def start_seed_stream(spark: SparkSession, landing: str, schema: StructType | st
 
 
 def answered(spark: SparkSession, out_root: str) -> DataFrame:
-    """All recommendation rows written by the stream so far."""
-    return spark.read.parquet(out_root).drop("run", "batch")
+    """The latest answer to every seed request.
+
+    A stream with a new checkpoint answers all landed requests again; of a request's answers the one
+    written last counts, whole.
+    """
+    rows = spark.read.parquet(out_root)
+    batches = rows.groupBy("seed_id", "run", "batch").agg(F.max("_metadata.file_modification_time").alias("written"))
+    last = batches.groupBy("seed_id").agg(F.max(F.struct("written", "run", "batch")).alias("last"))
+    return rows.join(last.select("seed_id", "last.run", "last.batch"), ["seed_id", "run", "batch"]).drop("run", "batch")

@@ -3,8 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from cinedex.plans.recommend import (build_item_index, recommend_batch, recommend_title,
-                                     seed_lookup, unknown_seeds)
+from cinedex.plans.recommend import (attach_attributes, build_item_index, recommend_all_items, recommend_batch,
+                                     recommend_title, seed_lookup, unknown_seeds)
 
 # made-up catalogue rows: (source_rank, source_row, Title, Summary)
 ITEMS = [(0, 1, "Alpha", "space war robots"), (0, 2, "Beta", "space war"),
@@ -73,6 +73,36 @@ def test_seed_stream_with_restart_equals_batch(spark, tmp_path):
     streamed = sorted(tuple(r[c] for c in cols) for r in answered(spark, out).collect())
     batch = sorted(tuple(r[c] for c in cols) for r in recommend_batch(seeds, index).collect())
     assert streamed == batch and {s for s, _, _ in streamed} == {1, 2, 4}
+    # A new checkpoint answers all requests again, here with shorter lists; each keeps its last answer.
+    fewer = build_item_index(_items(spark).where("source_row < 3"), n_terms=50, k=3)
+    start_seed_stream(spark, landing, seeds.schema, fewer, out, str(tmp_path / "new")).awaitTermination()
+    again = sorted(tuple(r[c] for c in cols) for r in answered(spark, out).collect())
+    assert again == sorted(tuple(r[c] for c in cols) for r in recommend_batch(seeds, fewer).collect())
+
+
+def test_neighbours_carry_the_fields_of_the_right_item(spark):
+    items = _items(spark).withColumn("Rating", F.col("source_rank") * 10.0 + F.col("source_row"))
+    index = build_item_index(items, n_terms=50, k=3)
+    neighbours = recommend_all_items(index, k=2)
+    position = {(r, s): t for r, s, t, _ in ITEMS}
+    rows = attach_attributes(neighbours, index.items).collect()
+    assert len(rows) == 2 * len(ITEMS)
+    for r in rows:
+        near = r["neighbour_rank"], r["neighbour_row"]
+        assert (r["Title"], r["Rating"]) == (position[near], near[0] * 10.0 + near[1])
+    # Each item's list is what a request for its title gets.
+    for (rank, row), title in position.items():
+        listed = [r["Title"] for r in sorted(rows, key=lambda r: r["rank"]) if (r["seed_rank"], r["seed_row"]) == (rank, row)]
+        assert listed == [r["Title"] for r in recommend_title(title, index, k=2).collect()]
+
+
+def test_cosine_scores_are_those_of_unit_vectors(spark):
+    index = build_item_index(_items(spark), n_terms=50, k=3, scoring="cosine")
+    vectors = {r["Title"]: np.array(r["vector"]) for r in index.items.collect()}
+    assert all(abs(np.linalg.norm(v) - (t != "Zeta")) < 1e-9 for t, v in vectors.items())
+    found = recommend_title("Alpha", index, k=5).collect()
+    assert all(abs(r["score"] - vectors["Alpha"] @ vectors[r["Title"]]) < 1e-6 for r in found)
+    assert [r["score"] for r in found] == sorted((r["score"] for r in found), reverse=True)
 
 
 def test_feature_table_columns(spark):
