@@ -7,16 +7,19 @@ edit distance on a band of ``2 k + 1`` diagonals.  Equal lines are one line from
 
 Short lines may differ by one edit only.  Their segments would be too common, so they publish
 themselves and what is left of them without one byte: lines one edit apart share one of these.
+
+A line is dropped only if it is alike to an earlier line that stays, so a row of numbered lines
+does not collapse into its first one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinedex.llm.components import connected_components, links_by_key, with_company
+from cinedex.llm.components import with_company
 from cinedex.llm.steps import stored
 from cinedex.llm.text_arrays import byte_sums, mix, text_slices
 from cinedex.session import read_table, ship_package
@@ -24,6 +27,8 @@ from cinedex.session import read_table, ship_package
 MOST_EDITS = 2
 #: Bytes in the shortest segment; lines of fewer bytes only match equal lines.
 SHORTEST_SEGMENT = 8
+#: Earliest lines of a key that the others are compared with in the first pass.
+LEADERS = 16
 #: Classes of bytes that a line's profile counts.
 _CLASSES = 24
 
@@ -182,19 +187,77 @@ def _verified(edits):
     return run
 
 
+def _counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write ``df`` and tell its number of rows."""
+    seen = Observation()
+    df = stored(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
+    return df, seen.get["rows"]
+
+
+def _follow_earlier(links: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """Lines that leave as (node, head), and the links between lines that can't be settled yet.
+
+    ``links`` leads from an earlier line ``a`` to an alike later line ``b``; ``known`` says that all earlier
+    lines alike to ``a`` are linked to it.  Such a line stays if none of them is left, and takes its later
+    neighbours with it; this repeats on the links that are left.
+    """
+    gone = None
+    while True:
+        later = links.select(F.col("b").alias("a")).distinct()
+        taken, rows = _counted(links.where("known").join(later, "a", "left_anti")
+                               .groupBy(F.col("b").alias("node")).agg(F.min("a").alias("head")), "taken-lines")
+        if not rows:
+            return gone, links
+        gone = taken if gone is None else gone.union(taken)
+        left = taken.select(F.col("node").alias("b"))
+        links = stored(links.join(left, "b", "left_anti").join(left.withColumnRenamed("b", "a"), "a", "left_anti")
+                       .select("a", "b", "known"), "open-links")
+
+
+def _heads(shared: DataFrame, close: str, similar) -> DataFrame:
+    """(node, head): lines that leave, each with an alike earlier line that stays.
+
+    ``shared`` has ``key``, ``node``, its profile ``n`` and its first ``place``.  Each pass compares the lines of a key
+    with the earliest few of them.  Only lines behind these in a very common key wait for the next
+    pass, which compares twice as many and leaves out all lines that are settled.
+    """
+    heads, leaders = None, LEADERS
+    while True:
+        ranked = stored(shared.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("place"))), "ranked-lines")
+        first = ranked.where(F.col("rank") <= leaders).select(
+            "key", F.col("node").alias("a"), F.col("n").alias("m"), F.col("rank").alias("before"))
+        pairs = (ranked.join(first, "key").where("before < rank").where(close)
+                 .select("a", F.col("node").alias("b")).distinct())
+        waiting, rows = _counted(ranked.where(F.col("rank") > leaders).select("node").distinct(), "waiting-lines")
+        links = stored(similar(pairs), "line-links").join(
+            waiting.select(F.col("node").alias("a"), F.lit(True).alias("waits")), "a", "left").select("a", "b", F.isnull("waits").alias("known"))
+        gone, links = _follow_earlier(links)
+        if gone is not None:
+            heads = gone if heads is None else heads.union(gone)
+        if not rows:
+            return shared.select("node", F.col("node").alias("head")).limit(0) if heads is None else heads
+        waiting = waiting.union(links.select("b")).distinct()
+        if gone is not None:
+            waiting = waiting.join(gone, "node", "left_anti")
+        shared = stored(with_company(shared.join(waiting, "node", "left_semi"), "node"), "line-keys")
+        leaders *= 2
+
+
 def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
     """Lines that repeat a line of an earlier document or an earlier line of their own.
 
-    Lines are alike if they are equal or within ``edits`` byte edits, directly or through others;
-    the shorter line allows one edit from 8 bytes, two from 24 and one more for every 8 bytes beyond,
-    and must be equal below 8.  Surrounding white space doesn't
-    count and blank lines are ignored, so null and empty texts have no lines.  Returns one row per
-    line to drop: ``doc_id``, ``line_no`` (from 0) and the ``first_doc_id`` and ``first_line_no`` of the
-    line that stays.  Null ids come last.  Rows that repeat a ``doc_id`` and text keep one row's lines.
+    Lines are alike if they are equal or within ``edits`` byte edits; the shorter line allows one edit
+    from 8 bytes, two from 24 and one more for every 8 bytes beyond, and must be equal below 8.  In
+    order of their first places, a line stays unless it is alike to one that stays already.
+    Surrounding white space doesn't count and blank lines are ignored, so null and empty texts have
+    no lines.  Returns one row per line to drop: ``doc_id``, ``line_no`` (from 0) and the ``first_doc_id``
+    and ``first_line_no`` of an alike line that stays.  Null ids come last.  Rows that repeat a ``doc_id``
+    and text keep one row's lines.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     lines = stored(texts.mapInArrow(_occurrences, "doc_id bigint, line_no bigint, line_id bigint"), "lines")
+    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "line_no")
     shared = stored(with_company(texts.mapInArrow(_published(edits), "key bigint, node bigint, n int"), "node"), "shared-segments")
     members = shared.select("node").distinct()
     held = stored(texts.mapInArrow(_texts, "node bigint, line binary, profile array<int>").join(members, "node", "left_semi")
@@ -208,13 +271,15 @@ def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
 
     # An edit changes at most two of a profile's counts, by one each.
     most = F.expr(f"least({edits}, greatest(1, length(line) div {SHORTEST_SEGMENT} - 1))")
-    profiles = held.select("node", F.struct("profile", most.alias("most")).alias("n"))
+    # Lines with equal places come from repeated rows; the line itself then tells them apart.
+    places = (lines.withColumnRenamed("line_id", "node").join(members, "node", "left_semi")
+              .groupBy("node").agg(F.min(place).alias("place")).select("node", F.struct("place", "node").alias("place")))
+    profiles = held.select("node", F.struct("profile", most.alias("most")).alias("n")).join(places, "node")
     alike = "aggregate(zip_with(n.profile, m.profile, (x, y) -> abs(x - y)), 0, (s, d) -> s + d) <= 2 * least(n.most, m.most)"
-    shared = shared.select("key", "node").distinct().join(profiles, "node").select("key", "node", "n")
-    classes = connected_components(links_by_key(shared, alike, similar))
-    lines = (lines.join(classes, lines["line_id"] == classes["node"], "left")
-             .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("line_class")))
-    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "line_no")
+    shared = stored(shared.select("key", "node").distinct().join(profiles, "node").select("key", "node", "n", "place"), "line-keys")
+    heads = _heads(shared, alike, similar)
+    lines = (lines.join(heads, lines["line_id"] == heads["node"], "left")
+             .select("doc_id", "line_no", F.coalesce("head", "line_id").alias("line_class")))
     first = lines.groupBy("line_class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (lines.join(first, "line_class").where(place > F.col("first"))
             .select("doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")))

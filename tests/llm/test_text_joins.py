@@ -130,16 +130,29 @@ def test_short_lines_match_all_pairs(spark, edits):
                 at = rng.randrange(len(other))
                 other = other[:at] + rng.choice(("", "x", "y" + other[at])) + other[at + 1:]
             lines.append(other)
-    first = list(range(len(lines)))
-    for b, y in enumerate(lines):
-        for a, x in enumerate(lines[:b]):
-            n = min(len(x), len(y))
-            most = 0 if n < 8 else min(edits, 1 if n < 24 else 2 if n < 32 else 3)
-            if first[a] != first[b] and within_edits(x.encode(), y.encode(), most):
-                low, high = sorted((first[a], first[b]))
-                first = [low if f == high else f for f in first]
+    check_lines(spark, lines, edits)
+
+
+def check_lines(spark, lines, edits=2):
+    """Compare with all pairs: a line leaves if an earlier one that stays is alike."""
+    def alike(x, y):
+        n = min(len(x), len(y))
+        most = 0 if n < 8 else min(edits, 1 if n < 24 else 2 if n < 32 else 3)
+        return x == y or within_edits(x.encode(), y.encode(), most)
+
+    stay = []
+    for i, line in enumerate(lines):
+        if not any(alike(lines[j], line) for j in stay):
+            stay.append(i)
     found = {r["doc_id"]: r["first_doc_id"] for r in repeated_lines(frame(spark, list(enumerate(lines))), edits).collect()}
-    assert found == {i: f for i, f in enumerate(first) if f != i}
+    assert set(found) == set(range(len(lines))) - set(stay)
+    assert all(j in stay and j < i and alike(lines[i], lines[j]) for i, j in found.items())
+
+
+def test_numbered_lines_do_not_chain(spark):
+    lines = [f"Figure {i}" for i in range(10, 70)] + [f"Table {i:03} of the long appendix" for i in range(0, 300, 7)]
+    random.Random(3).shuffle(lines)
+    check_lines(spark, lines)
 
 
 def test_benchmark_items_are_found_whole_or_nearly(spark):
