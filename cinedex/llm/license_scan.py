@@ -1,10 +1,10 @@
 """Find licence notices in documents.
 
-A sparse logistic regression on word unigrams and bigrams tells licence families and ordinary
-text apart.  It scores every line, and the words from its start on up to the next blank line, as
-notices are often wrapped.  Where a calibrated probability is reached, the template that the lines
-hold enough of confirms the family and shows which notice it is.  Lines that grant a licence but
-hold no template are of an unknown family.
+A sparse logistic regression on word unigrams and bigrams tells licence families, other licences and
+ordinary text apart.  It scores every line, and the words from its start on up to the next blank
+line, as notices are often wrapped.  Where the calibrated probability of a licence is reached, a
+template of the likeliest family confirms it.  Without such a template the notice is of an unknown
+family.
 """
 
 from __future__ import annotations
@@ -23,16 +23,22 @@ from cinedex.session import read_table, ship_package
 #: Common notices of each family; versions and names vary in practice.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
+               "Apache License, Version 2.0", "Apache License 2.0", "SPDX-License-Identifier: Apache-2.0",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-            "Licensed under the BSD 3-Clause License."],
-    "cc": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
+            "Licensed under the BSD 3-Clause License.", "BSD 2-Clause License", "BSD 3-Clause License", "BSD License",
+            "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause"],
+    "cc": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
+           "SPDX-License-Identifier: CC-BY-4.0",
            "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."],
-    "mit": ["Released under the MIT License.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+            "Released under GPLv3.", "Released under the GPL.", "Licensed under GPLv2.", "GNU General Public License v3.0",
+            "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only"],
+    "mit": ["The MIT License (MIT)", "MIT License", "SPDX-License-Identifier: MIT", "Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "Mozilla Public License 2.0", "SPDX-License-Identifier: MPL-2.0"],
 }
 FAMILIES = tuple(TEMPLATES)
 #: Notices of other families, which show the model what licences have in common.
@@ -42,12 +48,26 @@ OTHERS = ["This library is free software; you can redistribute it and/or modify
           "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.",
           "This is free and unencumbered software released into the public domain.",
           "Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: LGPL-2.1-or-later",
-          "This file is provided under the terms of the Artistic License 2.0.", "Licensed under the EUPL."]
+          "This file is provided under the terms of the Artistic License 2.0.", "Licensed under the EUPL.", "Released under the zlib License.",
+          "Licensed under the LGPL.", "Licensed under the AGPL 3.0.", "SPDX-License-Identifier: ISC", "Distributed under the ISC License.",
+          "This project is licensed under the terms of the Common Development and Distribution License."]
+#: Ordinary sentences, made up for training, with words that notices also use.
+LOOKALIKES = ["You need a driving license to rent a car.", "The bar lost its liquor license in March.", "He was licensed to practise medicine in two states.",
+              "The school teaches free software to all its pupils.", "You may use the free map at the station.", "Many people use software to draw.",
+              "Free software is written by people all over the world.", "The band released a record under a new name.", "The firm was sold under a new name in June.",
+              "The hotel is licensed for weddings.", "The shop is licensed to sell wine.", "The pub was licensed in 1820.", "Permission to enter the park was granted by the mayor.",
+              "Nobody had permission to use the hall.", "The garden is open to the general public.", "The prisoners were released under an old law.",
+              "She studied at MIT before she moved to Boston.", "The Apache lived in the south west.", "The plan is subject to the terms of the contract.",
+              "Leaflets were distributed under the doors.", "The license plate was under the table.", "Public transport is free of charge on Sundays.",
+              "The source of the river is in the mountains.", "The castle came into the public domain of the town.", "A fishing license costs ten euros.",
+              "The version of the story that he told was modified.", "The taxi driver was licensed under the old rules.", "The work was done under a bridge."]
 FEATURES = 1 << 18
 #: Ordinary paragraphs that the model is fitted and calibrated on.
 BACKGROUND = 20_000
 #: Share of a template's words that a confirmed paragraph holds in order of appearance.
 CONFIRMED = 0.7
+#: Least probability of a licence where no template confirms it, for the notice's first line alone.
+UNCONFIRMED = 0.8
 #: Most words of a wrapped notice, with what comes before it on its first line.
 SPAN = 60
 #: Windows scored at a time, which bounds the memory of texts with very short lines.
@@ -55,10 +75,6 @@ _WINDOWS = 1 << 14
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 #: Word pairs without which a template's family is another one, such as the Lesser GPL.
 _NAMED = {"gpl": ("gnu", "general")}
-#: Wordings that grant a licence, in plain words.  "Under the License" only refers to one named before.
-_GRANT = re.compile(r"\blicen[cs]ed (?:\S+ )?under (?!the licen[cs]e\b)|\bspdx licen[cs]e identifier\b|\bpermission (?:\S+ ){0,25}?granted\b"
-                    r"|\b(?:released|distributed|available|provided|covered|redistribute|modify|used?) (?:\S+ ){0,3}?under (?!the licen[cs]e\b)(?:\S+ ){0,9}?licen[cs]e\b"
-                    r"|\b(?:subject to|governed by) (?:\S+ ){0,9}?licen[cs]e\b|\b(?:into|in) the public domain\b|\bfree (?:and unencumbered )?software\b")
 _SENTENCE_END = re.compile(r"[.:;!?]\W*$")
 
 
@@ -116,8 +132,8 @@ def _encode(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _variants(rng, templates, background, n):
-    """Notices as documents carry them: alone, cut short, or with ordinary words around them."""
-    out = []
+    """Notices as documents carry them: alone, cut short, or with ordinary words around them; and these words."""
+    out, around = [], []
     for _ in range(n):
         words = templates[rng.integers(len(templates))].split()
         if rng.random() < 0.3:
@@ -125,8 +141,9 @@ def _variants(rng, templates, background, n):
         if rng.random() < 0.4 and background:
             extra = background[rng.integers(len(background))].split()[:12]
             words = extra + words if rng.random() < 0.5 else words + extra
+            around.append(" ".join(extra))
         out.append(" ".join(words))
-    return out
+    return out, around
 
 
 def fit_licence_model(background: list[str], seed: int = 5, epochs: int = 12, per_family: int = 400) -> LicenceModel:
@@ -134,14 +151,18 @@ def fit_licence_model(background: list[str], seed: int = 5, epochs: int = 12, pe
     rng = np.random.default_rng(seed)
     phrases = [_plain(t) for own in (*TEMPLATES.values(), OTHERS) for t in own]
     pairs = {p for phrase in phrases for p in _pairs(phrase)}
-    # Neither whole notices nor single lines of wrapped ones are ordinary text.
+    # Neither notices, nor single lines of wrapped ones, nor wordings close to them are ordinary text.
     background = [b for b in background if not any(p in _plain(b) for p in phrases)
-                  and (not (own := _pairs(_plain(b))) or 2 * sum(p in pairs for p in own) < len(own))]
+                  and (not (own := _pairs(_plain(b))) or 3 * sum(p in pairs for p in own) < len(own))]
     half = len(background) // 2
     lines, labels = list(background[:half]), [len(FAMILIES) + 1] * half
-    for c, templates in enumerate((*TEMPLATES.values(), OTHERS)):
-        lines += _variants(rng, templates, background[:half], per_family)
-        labels += [c] * per_family
+    for c, templates in enumerate((*TEMPLATES.values(), OTHERS, LOOKALIKES)):
+        made, around = _variants(rng, templates, background[:half] + LOOKALIKES, per_family)
+        lines += made + around
+        labels += [c] * len(made) + [len(FAMILIES) + 1] * len(around)
+    # Words that no notice has say nothing of a licence, whatever the background holds.
+    lines += [" ".join(f"{x:x}" for x in rng.integers(1 << 40, 1 << 44, size)) for size in rng.integers(1, 12, 4 * per_family)]
+    labels += [len(FAMILIES) + 1] * (4 * per_family)
     words, bounds = _encode(lines)
     feature, paragraph = _features(words, bounds)
     order = np.argsort(paragraph, kind="stable")
@@ -182,18 +203,22 @@ def template_match(text: str, family: str) -> tuple[float, str]:
     """Largest share of a template's words that ``text`` holds as one common run of word pairs."""
     pairs = set(_pairs(_plain(text)))
     best = (0.0, "")
-    if family in _NAMED and _NAMED[family] not in pairs:
-        return best
     for template in TEMPLATES[family]:
         own = _pairs(_plain(template))
+        if (named := _NAMED.get(family)) in own and named not in pairs:
+            continue
         share = sum(p in pairs for p in own) / len(own)
         best = max(best, (share, template))
     return best
 
 
-def _line_chances(model: LicenceModel, words: np.ndarray, bounds: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Class probabilities of every line, or of the words from its start on if those look more like a licence."""
+def _line_chances(model: LicenceModel, words: np.ndarray, bounds: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class probabilities of every line, or of the words from its start on if those look more like a licence.
+
+    Also returns each line's own probability of any licence.
+    """
     chances = model.probabilities(words, bounds)
+    own_chance = 1 - chances[:, -1]
     stop = np.minimum(bounds[:-1] + SPAN, bounds[last + 1])
     wrapped = np.flatnonzero(stop > bounds[1:])
     for i in range(0, len(wrapped), _WINDOWS):
@@ -203,48 +228,47 @@ def _line_chances(model: LicenceModel, words: np.ndarray, bounds: np.ndarray, la
         found = model.probabilities(words[np.repeat(bounds[own] - at[:-1], each) + np.arange(at[-1])], at)
         better = found[:, -1] < chances[own, -1]
         chances[own[better]] = found[better]
-    return chances
+    return chances, own_chance
 
 
-def notices_in(lines: dict[int, str], likely: list[int], last: np.ndarray) -> list[tuple[int, str, float, str | None]]:
+def notices_in(lines: dict[int, str], likely: dict[int, str], alone: set[int], last: np.ndarray) -> list[tuple[int, str, float, str | None]]:
     """Notices that start at the ``likely`` lines: line, family, share of the template and template.
 
-    ``lines`` holds these lines and those that may continue them, ``last`` each line's last one in its
-    paragraph.  The fullest match in the fewest lines comes first; notices don't overlap.
+    ``likely`` holds the family that the model predicts for each of these lines, ``alone`` those that look like
+    a licence without the lines below, ``lines`` their texts and those that may continue them, ``last``
+    each line's last one in its paragraph.  The fullest match in the fewest lines comes first; notices
+    don't overlap, and each runs to the end of its sentence.
     """
     matches = []
-    for i in likely:
-        text, most = "", dict.fromkeys(FAMILIES, CONFIRMED - 1e-9)
-        for j in range(i, int(last[i]) + 1):
+    for i, family in likely.items():
+        text, most = "", CONFIRMED - 1e-9
+        for j in range(i, int(last[i]) + 1) if family in TEMPLATES else ():
             # The first line counts whole; others up to the span.
             text = lines[i] if j == i else " ".join([text, *lines[j].split()[:SPAN - len(text.split())]])
-            for family in FAMILIES:
-                share, template = template_match(text, family)
-                if share > most[family]:
-                    most[family] = share
-                    matches.append((-share, j - i, i, family, template))
+            share, template = template_match(text, family)
+            if share > most:
+                most = share
+                matches.append((-share, j - i, i, family, template))
             if len(text.split()) >= SPAN:
                 break
     taken, found = set(), []
+
+    def take_sentence(j):
+        while j < last[j] and j + 1 not in taken and not _SENTENCE_END.search(lines.get(j, ".")):
+            j += 1
+            taken.add(j)
+
     for share, more, i, family, template in sorted(matches):
         if taken.isdisjoint(range(i, i + more + 1)):
             taken.update(range(i, i + more + 1))
             found.append((i, family, -share, template))
+    for i, more in [(i, more) for share, more, i, family, template in matches if (i, family, -share, template) in found]:
+        take_sentence(i + more)
     for i in likely:
-        if i in taken:
-            continue
-        text, j = _plain(lines[i]), i
-        first = len(text)
-        while j < last[i] and j + 1 not in taken and len(text.split()) < SPAN:
-            j += 1
-            text += " " + _plain(lines[j])
-        grant = _GRANT.search(text)
-        if grant and grant.start() < first:
+        if i in alone and i not in taken:
             found.append((i, "unknown", 0.0, None))
-            while i < j and not _SENTENCE_END.search(lines[i]):
-                taken.add(i)
-                i += 1
             taken.add(i)
+            take_sentence(i)
     return sorted(found, key=lambda x: x[0])
 
 
@@ -257,11 +281,13 @@ def _scan(shared):
                 starts, ends, bounds, rows, last = _paragraphs(data, offsets)
                 if not len(starts):
                     continue
-                chances = _line_chances(model, hash_spans(data, starts, ends), bounds, last)
-                likely = np.flatnonzero(1 - chances[:, -1] >= model.accepted).tolist()
+                chances, own = _line_chances(model, hash_spans(data, starts, ends), bounds, last)
+                names = (*FAMILIES, "unknown")
+                likely = {i: names[int(chances[i, :-1].argmax())] for i in np.flatnonzero(1 - chances[:, -1] >= model.accepted).tolist()}
+                alone = set(np.flatnonzero(own >= max(UNCONFIRMED, model.accepted)).tolist())
                 near = {j for i in likely for j in range(i, min(i + SPAN, int(last[i])) + 1)}
                 lines = {j: data[starts[bounds[j]]:ends[bounds[j + 1] - 1]].tobytes().decode() for j in near}
-                for i, family, share, template in notices_in(lines, likely, last):
+                for i, family, share, template in notices_in(lines, likely, alone, last):
                     chance = 1 - chances[i, -1] if template is None else chances[i, FAMILIES.index(family)]
                     out.append((ids[row + int(rows[i])].as_py(), int(starts[bounds[i]]) - int(offsets[rows[i]]), family,
                                 float(chance), share, template))

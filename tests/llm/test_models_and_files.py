@@ -111,3 +111,24 @@ def test_wrapped_and_unknown_licence_notices(spark):
     rows += [(-i, f"The river was under the bridge number {i}.\nNobody had permission to cross it.") for i in range(1, 300)]
     found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["first_byte"], r["family"]) for r in found) == sorted(expected)
+
+
+def test_licence_wordings_the_model_has_not_seen(spark):
+    """Made-up lines: short forms, unlisted licences and ordinary sentences with a notice's words."""
+    expected = {
+        "This package is distributed under the MIT license.": "mit", "SPDX-License-Identifier: MIT": "mit", "The MIT License (MIT)": "mit",
+        "Released under GPLv3.": "gpl", "BSD 2-Clause License": "bsd", "Licensed under CC BY 4.0.": "cc",
+        "Licensed under the Python Software Foundation License.": "unknown", "Licensed under the Open Font License.": "unknown",
+        "You may use free software to draw maps.": None, "The shop was licensed under a new name in May.": None,
+        "The museum was released from its debts.": None, "You can redistribute the leaflets in your street.": None,
+        "The license was revoked in 1999.": None, "The new version was distributed to schools.": None,
+        "Permission was refused.": None, "He went to the bridge with his brother.": None}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r["doc_id"]: r["family"] for r in licence_notices(docs).collect()}
+    right = sum(found.get(i) == family for i, family in enumerate(expected.values()) if family)
+    assert right / len(found) >= 0.9  # precision
+    assert right / sum(f is not None for f in expected.values()) >= 0.9  # recall
+
+
+def test_licence_notices_of_an_empty_table(spark):
+    assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
