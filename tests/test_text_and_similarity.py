@@ -182,3 +182,15 @@ def test_approximate_neighbours_recall_and_exact_scores(spark):
     for a in range(400):
         hits += sum((a, int(b)) in found for b in np.argsort(-s[a])[:10])
     assert hits / 4000 >= 0.9
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_of_blocks_shuffle_no_vectors(spark):
+    df = spark.range(50).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("v"))
+    pairs = all_pair_scores(df, key="id", vector="v", block_rows=7)
+    assert "Exchange" not in _plan(pairs)
+    assert {(r["vec_a"], r["vec_b"]): r["score"] for r in pairs.collect()} == {
+        (a, b): a * b + 1.0 for a in range(50) for b in range(50)}
