@@ -194,3 +194,20 @@ def test_pairs_of_blocks_shuffle_no_vectors(spark):
     assert "Exchange" not in _plan(pairs)
     assert {(r["vec_a"], r["vec_b"]): r["score"] for r in pairs.collect()} == {
         (a, b): a * b + 1.0 for a in range(50) for b in range(50)}
+
+
+def test_long_lists_of_items_are_ranked_exactly_without_a_shuffle_of_copies(spark):
+    from cinedex.operators.similarity import top_k_candidates
+    rng = np.random.default_rng(5)
+    vecs = np.round(rng.normal(size=(5000, 4)), 2)
+    vecs[100:160] = vecs[100]           # more equal vectors than a list holds
+    vecs[200:230] = 0
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, v array<double>")
+    seeds = df.where("id % 20 = 0").select(F.col("id").alias("seed"), "v")
+    options = dict(vector="v", k=5, seed_cols=["seed"], item_cols=["id"], exclude=[("seed", "id")], broadcast_bytes=64)
+    assert "Exchange" not in _plan(top_k_candidates(seeds, df, **options))
+    found = {}
+    for r in top_k_neighbours(seeds, df, **options).orderBy("seed", "rank").collect():
+        found.setdefault(r["seed"], []).append(r["id"])
+    scores = np.round(vecs @ vecs.T, 6)
+    assert found == {a: [int(b) for b in np.lexsort([np.arange(5000), -scores[a]]) if b != a][:5] for a in range(0, 5000, 20)}
