@@ -81,22 +81,21 @@ def recommend_batch(seed_titles: DataFrame, index: ItemIndex, k: int = 10,
     Unknown and null titles give no rows (see :func:`unknown_seeds`); a title
     requested by several seed ids gives rows for each.  Each distinct seed item is
     scored once, however often it is requested, and the ranked neighbours are joined
-    back to the requests.
+    back to the requests.  Requests and ranks are written first: both are small beside the items,
+    so the joins with the items know their size and need not shuffle the items.
     """
     items = index.items
     requests = seed_titles.join(
         items.select(F.col("Title").alias("title"), F.col("source_rank").alias("__self_rank"),
-                     F.col("source_row").alias("__self_row")), "title")
-    requests = requests.select("seed_id", F.col("title").alias("input_title"),
-                               "__self_rank", "__self_row")
-    seed_items = requests.select("__self_rank", "__self_row").dropDuplicates().join(
-        items.select(F.col("source_rank").alias("__self_rank"),
-                     F.col("source_row").alias("__self_row"), VECTOR),
-        ["__self_rank", "__self_row"])
+                     F.col("source_row").alias("__self_row"), VECTOR), "title")
+    requests = materialize(requests.select("seed_id", F.col("title").alias("input_title"),
+                                           "__self_rank", "__self_row", VECTOR), "seed-requests")
+    seed_items = requests.dropDuplicates(["__self_rank", "__self_row"])
+    requests = requests.drop(VECTOR)
     seed_items = seed_items.select(F.col("__self_rank").alias("__seed_rank"),
                                    F.col("__self_row").alias("__seed_row"),
                                    "__self_rank", "__self_row", VECTOR)
-    ranked = _neighbours(seed_items, index, ["__seed_rank", "__seed_row"], k, skip_first)
+    ranked = materialize(_neighbours(seed_items, index, ["__seed_rank", "__seed_row"], k, skip_first), "seed-ranks")
     display = items.select(*ORDER_COLUMNS, F.struct(*DISPLAY_FIELDS).alias("recommended_title"))
     answered = ranked.join(display, ORDER_COLUMNS).select(
         F.col("__seed_rank").alias("__self_rank"), F.col("__seed_row").alias("__self_row"),

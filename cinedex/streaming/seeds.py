@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cinedex.plans.recommend import ItemIndex, recommend_batch
+from cinedex.session import materialize
 from cinedex.streaming.publish import run_id
 
 
@@ -18,7 +19,8 @@ def answer_batch(batch: DataFrame, epoch_id: int, index: ItemIndex, out_root: st
     The folder is overwritten on replay, so a batch re-run after a failure leaves
     exactly one copy of its rows.
     """
-    recommend_batch(batch, index, k=k).write.mode("overwrite").parquet(
+    # Written first, as a stream's batch has no known size and would make every join shuffle the items.
+    recommend_batch(materialize(batch, "seed-batch"), index, k=k).write.mode("overwrite").parquet(
         f"{out_root}/run={run}/batch={epoch_id}")
 
 

@@ -127,3 +127,11 @@ def test_feature_table_columns(spark):
     assert got["Alpha"]["Drama"] == 1 and got["Gamma"]["Crime"] == 1
     assert got["Beta"]["Comedy"] == 1 and got["Beta"]["Romance"] == 1
     assert got["Gamma"]["Runtime_> 2 hrs"] == 1.0 and got["Beta"]["Type_Series"] == 1.0
+
+
+def test_requests_of_unknown_number_do_not_shuffle_the_items(spark):
+    index = build_item_index(_items(spark), n_terms=50, k=3)
+    seeds = spark.createDataFrame(spark.sparkContext.parallelize([(1, "Alpha"), (2, "Nope"), (3, "Eps")]), "seed_id long, title string")
+    answers = recommend_batch(seeds, index, k=2)
+    assert "SortMergeJoin" not in answers._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["seed_id"], r["rank"]) for r in answers.collect()) == [(1, 1), (1, 2), (3, 1), (3, 2)]
