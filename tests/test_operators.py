@@ -106,3 +106,11 @@ def test_timestamps_to_utc_handles_daylight_saving(spark):
                    datetime.datetime(2026, 3, 29, 1, 30), datetime.datetime(2026, 10, 25, 0, 30),
                    None]
     assert [r["ts"] for r in timestamps_to_utc(df).collect()] == [r[0] for r in rows]
+
+
+def test_row_ordinal_cuts_long_tables_into_small_ranges(spark, monkeypatch):
+    from cinedex import session
+    written, write = [], session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df, name: written.append(write(df, name)) or written[-1])
+    assert row_ordinal(spark.range(900_000), "id").where("id <> ordinal").count() == 0
+    assert max(r["count"] for r in written[0].groupBy("__b").count().collect()) < 450_000
