@@ -309,7 +309,7 @@ def _pair_indices(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return left, block_start + offsets
 
 
-def _row_blocks(rows: np.ndarray, most_pairs: int = 2_000_000) -> list[slice]:
+def _row_blocks(rows: np.ndarray, most_pairs: int = 500_000) -> list[slice]:
     """Cut entries grouped by row into runs of whole rows with about ``most_pairs`` entry pairs."""
     starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
     pairs = np.cumsum(np.diff(np.r_[starts, len(rows)]) ** 2)

@@ -57,3 +57,10 @@ def test_wide_rows_are_folded_in_blocks(spark):
     model = fit_text_model(docs, "s", 97, 5)
     whole = fit_text_model(docs.coalesce(1), "s", 97, 5)
     assert np.allclose(model.singular_values, whole.singular_values)
+
+
+def test_term_pairs_are_formed_in_small_runs():
+    rows = np.repeat(np.arange(2000), 50)
+    blocks = _row_blocks(rows)
+    assert sum(len(rows[b]) for b in blocks) == len(rows)
+    assert max(50 * len(rows[b]) for b in blocks) <= 600_000
