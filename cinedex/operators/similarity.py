@@ -79,6 +79,15 @@ def _each(seeds: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(seeds, len(items)), np.tile(items, len(seeds))
 
 
+def _true_places(flags: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for flags of which few are true: looks at eight at a time."""
+    flags = flags.ravel()
+    whole = len(flags) // 8 * 8
+    eights = np.flatnonzero(flags[:whole].view(np.uint64))
+    near = (eights[:, None] * 8 + np.arange(8)).ravel()
+    return np.concatenate([near[flags[near]], whole + np.flatnonzero(flags[whole:])])
+
+
 class _Best:
     """The best ``k`` items of each seed of a block, among the item blocks added so far.
 
@@ -120,38 +129,51 @@ class _Best:
         return int(pd.DataFrame({b: columns[b][rows] for _, b in self.exclude}).value_counts(dropna=False).max())
 
     def _close(self, matrix, columns, rows):
-        """Pairs whose score may reach a seed's list."""
+        """Pairs whose score may reach a seed's list.
+
+        No product exceeds that of the two lengths.  So items go from long to short, and each tile of
+        seeds stops at the items that are too short for its lists.
+        """
         seeds = np.flatnonzero(self.valid & (self.norms > 0))
         if not len(rows) or not len(seeds):
             return
-        items = matrix[rows]
-        longest = float(np.sqrt(np.einsum("id,id->i", items, items).max()))
+        lengths = np.sqrt(np.einsum("id,id->i", matrix[rows], matrix[rows]))
+        order = np.argsort(-lengths, kind="stable")
+        rows, lengths = rows[order], lengths[order]
+        longest = float(lengths.max())
         small = np.float32 if 1e-15 < longest < 1e15 and self.norms[seeds].max() < 1e15 else np.float64
-        items = np.ascontiguousarray(items.astype(small))
+        items = np.ascontiguousarray(matrix[rows].astype(small))
         spare = self.k + self._repeats(columns, rows[:2048])
         # What rounding can change in a sum of products, and half of the last decimal.
         slack = (matrix.shape[1] + 4) * float(np.finfo(small).eps) * longest
+        margin = 1e-6 + slack * self.norms[seeds]
+        least = self.least[seeds] - margin
+        new = np.flatnonzero(np.isinf(self.least[seeds]))
+        for s in range(0, len(new) if len(rows) > spare else 0, self.TILE[0]):
+            of = new[s:s + self.TILE[0]]
+            first = self.matrix[seeds[of]].astype(small) @ items[:2048].T
+            least[of] = np.partition(first, -spare, axis=1)[:, -spare] - 2 * margin[of]
+        shortest = least / self.norms[seeds]
+        order = np.argsort(shortest, kind="stable")
+        seeds, shortest = seeds[order], shortest[order]
+        least = np.nextafter(least[order].astype(small), small(-np.inf))[:, None]
         found_seeds, found_items, n = [], [], 0
         for s in range(0, len(seeds), self.TILE[0]):
             of = seeds[s:s + self.TILE[0]]
             block = self.matrix[of].astype(small)
-            margin = 1e-6 + slack * self.norms[of]
-            least = self.least[of] - margin
-            new = np.flatnonzero(np.isinf(self.least[of]))
-            if len(new) and len(rows) > spare:
-                first = block[new] @ items[:2048].T
-                least[new] = np.partition(first, -spare, axis=1)[:, -spare] - 2 * margin[new]
-            least = np.nextafter(least.astype(small), small(-np.inf))[:, None]
-            for i in range(0, len(items), self.TILE[1]):
-                part = items[i:i + self.TILE[1]]
-                hit = np.flatnonzero(block @ part.T >= least)
+            enough = int(np.searchsorted(-lengths, -shortest[s], side="right"))
+            for i in range(0, enough, self.TILE[1]):
+                part = items[i:min(i + self.TILE[1], enough)]
+                hit = _true_places(block @ part.T >= least[s:s + self.TILE[0]])
                 if len(hit):
                     found_seeds.append(of[hit // len(part)])
                     found_items.append(rows[i + hit % len(part)])
                     n += len(hit)
-            if n > 1_000_000 or n and s + self.TILE[0] >= len(seeds):
+            if n > 1_000_000:
                 yield np.concatenate(found_seeds), np.concatenate(found_items)
                 found_seeds, found_items, n = [], [], 0
+        if n:
+            yield np.concatenate(found_seeds), np.concatenate(found_items)
 
     def _merge(self, seed, item, matrix, valid, columns) -> None:
         keep = np.ones(len(seed), dtype=bool)
@@ -244,6 +266,8 @@ def top_k_candidates(seeds: DataFrame, items: DataFrame, *, vector: str, k: int,
     cores = spark.sparkContext.defaultParallelism
     seed_rows, item_rows = _block_rows(n_seeds, dim, cores), _block_rows(n_items, dim, cores)
     if n_seeds * dim * 8 <= broadcast_bytes:
+        # Every task meets all seeds, so cores get their share by partitions: large blocks mean fewer copies.
+        seed_rows = item_rows = max(1, _BLOCK_BYTES // (8 * dim))
         seed_blocks = F.broadcast(_packed(seeds.repartition(1), "seeds", seed_rows))
         item_blocks = _packed(spread(items) if n_seeds * n_items > 10 ** 9 else items, "items", item_rows)
     else:

@@ -211,3 +211,37 @@ def test_long_lists_of_items_are_ranked_exactly_without_a_shuffle_of_copies(spar
         found.setdefault(r["seed"], []).append(r["id"])
     scores = np.round(vecs @ vecs.T, 6)
     assert found == {a: [int(b) for b in np.lexsort([np.arange(5000), -scores[a]]) if b != a][:5] for a in range(0, 5000, 20)}
+
+
+def test_search_skips_items_too_short_for_a_list(monkeypatch):
+    import pyarrow as pa
+    from cinedex.operators import similarity
+
+    rng = np.random.default_rng(5)
+    n = 6000
+    vectors = rng.normal(size=(n, 8))
+    vectors *= (rng.uniform(0.01, 1, n) ** 2 / np.linalg.norm(vectors, axis=1))[:, None]
+    key = pa.array(np.arange(n))
+    rows = pa.StructArray.from_arrays([key, pa.array(list(vectors))], names=["id", "v"])
+    seeds = pa.StructArray.from_arrays([key[:300], pa.array(list(vectors[:300]))], names=["seed", "v"])
+    looked_at = []
+    true_places = similarity._true_places
+    monkeypatch.setattr(similarity, "_true_places", lambda flags: looked_at.append(flags.size) or true_places(flags))
+    best = similarity._Best(seeds, "v", 5, ["seed"], ["id"], ["id"], [("seed", "id")])
+    for start in range(0, n, 3000):
+        best.add(rows.slice(start, 3000), "v")
+    assert sum(looked_at) < 300 * n / 2
+    scores = vectors[:300] @ vectors.T
+    scores[np.arange(300), np.arange(300)] = -np.inf
+    found = best.table().sort_values(["seed", "score"], ascending=[True, False])
+    assert np.allclose(found["score"].to_numpy().reshape(300, 5), -np.sort(-scores, axis=1)[:, :5])
+
+
+def test_true_places_match_numpy():
+    from cinedex.operators.similarity import _true_places
+
+    rng = np.random.default_rng(6)
+    for shape in ((1, 1), (3, 5), (7, 8), (16, 33), (0, 4)):
+        for share in (0, 0.05, 1):
+            flags = rng.random(shape) < share
+            assert _true_places(flags).tolist() == np.flatnonzero(flags).tolist()
