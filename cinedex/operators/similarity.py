@@ -88,6 +88,16 @@ def _true_places(flags: np.ndarray) -> np.ndarray:
     return np.concatenate([near[flags[near]], whole + np.flatnonzero(flags[whole:])])
 
 
+def _reaching(scores: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Flat places of the scores that reach the least one of their row.
+
+    Most rows have none, which their highest score tells.  A highest score that is not a number rules nothing out.
+    """
+    rows = np.flatnonzero(~(scores.max(axis=1, keepdims=True) < least))
+    row, column = np.divmod(_true_places(scores[rows] >= least[rows]), scores.shape[1])
+    return rows[row] * scores.shape[1] + column
+
+
 class _Best:
     """The best ``k`` items of each seed of a block, among the item blocks added so far.
 
@@ -96,7 +106,7 @@ class _Best:
     """
 
     #: Seeds and items in a tile of scores, which stays in the processor's cache.
-    TILE = (256, 1024)
+    TILE = (256, 512)
 
     def __init__(self, seeds: pa.StructArray, vector: str, k: int, seed_cols: Sequence[str], item_cols: Sequence[str],
                  item_order: Sequence[str], exclude: Sequence[tuple[str, str]]):
@@ -164,7 +174,7 @@ class _Best:
             enough = int(np.searchsorted(-lengths, -shortest[s], side="right"))
             for i in range(0, enough, self.TILE[1]):
                 part = items[i:min(i + self.TILE[1], enough)]
-                hit = _true_places(block @ part.T >= least[s:s + self.TILE[0]])
+                hit = _reaching(block @ part.T, least[s:s + self.TILE[0]])
                 if len(hit):
                     found_seeds.append(of[hit // len(part)])
                     found_items.append(rows[i + hit % len(part)])

@@ -227,10 +227,14 @@ def test_search_skips_items_too_short_for_a_list(monkeypatch):
     looked_at = []
     true_places = similarity._true_places
     monkeypatch.setattr(similarity, "_true_places", lambda flags: looked_at.append(flags.size) or true_places(flags))
+    scored = []
+    reaching = similarity._reaching
+    monkeypatch.setattr(similarity, "_reaching", lambda scores, least: scored.append(scores.size) or reaching(scores, least))
     best = similarity._Best(seeds, "v", 5, ["seed"], ["id"], ["id"], [("seed", "id")])
     for start in range(0, n, 3000):
         best.add(rows.slice(start, 3000), "v")
     assert sum(looked_at) < 300 * n / 2
+    assert sum(scored) < 300 * n / 2
     scores = vectors[:300] @ vectors.T
     scores[np.arange(300), np.arange(300)] = -np.inf
     found = best.table().sort_values(["seed", "score"], ascending=[True, False])
@@ -245,3 +249,37 @@ def test_true_places_match_numpy():
         for share in (0, 0.05, 1):
             flags = rng.random(shape) < share
             assert _true_places(flags).tolist() == np.flatnonzero(flags).tolist()
+
+
+def test_scores_of_seeds_that_find_nothing_are_not_looked_through(monkeypatch):
+    import pyarrow as pa
+
+    from cinedex.operators import similarity
+
+    rng = np.random.default_rng(7)
+    n = 40_000
+    vectors = rng.normal(size=(n, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]     # of equal length: none is too short for a list
+    rows = pa.StructArray.from_arrays([pa.array(np.arange(n)), pa.array(vectors.tolist())], names=["id", "v"])
+    seeds = pa.StructArray.from_arrays([rows.field("id")[:300], rows.field("v")[:300]], names=["seed", "v"])
+    looked_at = []
+    true_places = similarity._true_places
+    monkeypatch.setattr(similarity, "_true_places", lambda flags: looked_at.append(flags.size) or true_places(flags))
+    best = similarity._Best(seeds, "v", 5, ["seed"], ["id"], ["id"], [])
+    for start in range(0, n, 10_000):
+        best.add(rows.slice(start, 10_000), "v")
+    assert sum(looked_at) < 300 * n / 2
+    scores = vectors[:300] @ vectors.T
+    found = best.table().sort_values(["seed", "score"])
+    assert np.allclose(found["score"].to_numpy().reshape(300, 5), np.sort(scores, axis=1)[:, -5:])
+
+
+def test_scores_that_reach_their_rows_least_match_numpy():
+    from cinedex.operators.similarity import _reaching
+
+    rng = np.random.default_rng(8)
+    scores = rng.normal(size=(40, 70))
+    scores[3, 5], scores[4] = np.nan, np.inf
+    for least in (-np.inf, 0.0, 2.0, np.inf):
+        column = np.full((40, 1), least)
+        assert _reaching(scores, column).tolist() == np.flatnonzero(scores >= column).tolist()
