@@ -36,6 +36,26 @@ def test_csv_inference_and_folder_conversion(spark, tmp_path):
     assert os.listdir(tmp_path / "land")
 
 
+def test_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    # made-up rows: line breaks and quotes in fields, some longer than a split of the file, blank lines between quotes
+    rows = [(i, ['plain', 'a "b", c', 'one\ntwo', '\n\n"\n', 'x,\n' * 2000][i % 5] + str(i), None if i % 7 == 0 else i / 4)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, t string, d double")
+    write_csv(df.coalesce(1), str(tmp_path / "one"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "5000")
+        for schema in (None, "k long, t string, d double"):
+            back = read_csv(spark, str(tmp_path / "one"), schema=schema, split_bytes=5000)
+            assert back.columns == df.columns and dict(back.dtypes)["d"] == "double"
+            assert sorted(tuple(r) for r in back.collect()) == rows
+            assert back.rdd.getNumPartitions() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_parquet_modes(spark, tmp_path):
     df = spark.createDataFrame([(1,), (2,)], "k long")
     path = str(tmp_path / "p")
