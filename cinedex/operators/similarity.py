@@ -192,8 +192,9 @@ class _Best:
         seed, item = seed[keep], item[keep]
         if not len(seed):
             return
-        score = np.concatenate([np.einsum("pd,pd->p", self.matrix[seed[i:i + 20_000]], matrix[item[i:i + 20_000]])
-                                for i in range(0, len(seed), 20_000)])
+        step = max(1, _BLOCK_BYTES // (8 * max(1, matrix.shape[1])))        # pairs copied at a time
+        score = np.concatenate([np.einsum("pd,pd->p", self.matrix[seed[i:i + step]], matrix[item[i:i + step]])
+                                for i in range(0, len(seed), step)])
         score = np.where(self.valid[seed] & valid[item], score, np.nan)
         rows = {"__seed": seed, "__score": score, **{c: columns[c][item] for c in dict.fromkeys([*self.item_cols, *self.item_order])}}
         rest = None

@@ -283,3 +283,24 @@ def test_scores_that_reach_their_rows_least_match_numpy():
     for least in (-np.inf, 0.0, 2.0, np.inf):
         column = np.full((40, 1), least)
         assert _reaching(scores, column).tolist() == np.flatnonzero(scores >= column).tolist()
+
+
+def test_scoring_long_vectors_copies_few_of_them_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from cinedex.operators import similarity
+
+    rng = np.random.default_rng(9)
+    vectors = rng.random((400, 1000))
+    rows = pa.StructArray.from_arrays([pa.array(np.arange(400)), pa.array(list(vectors))], names=["id", "v"])
+    seeds = pa.StructArray.from_arrays([rows.field("id"), rows.field("v")], names=["seed", "v"])
+    best = similarity._Best(seeds, "v", 100, ["seed"], ["id"], ["id"], [])
+    tracemalloc.start()
+    best.add(rows, "v")
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 << 20
+    found = best.table().sort_values(["seed", "score"])
+    assert np.allclose(found["score"].to_numpy().reshape(400, 100), np.sort(vectors @ vectors.T, axis=1)[:, -100:])
