@@ -32,6 +32,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 #: Bytes of vectors in a block, and in the item blocks that a task reads.
 _BLOCK_BYTES = 8 << 20
 _SHARE_BYTES = 128 << 20
+#: Rows that look for their clusters at a time.
+_PROBING_ROWS = 512
 
 
 def _matrix(vectors: pa.Array, dim: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -372,6 +374,16 @@ def all_pair_scores(df: DataFrame, *, key: str, vector: str, block_rows: int = 2
             .mapInArrow(score, schema))
 
 
+def _probes(rows: pd.DataFrame, centres: np.ndarray, n_probes: int) -> Iterator[pd.DataFrame]:
+    """Each row once for each of the ``n_probes`` clusters ``__c`` whose centres give it the highest products, a few rows at a time."""
+    for start in range(0, len(rows), _PROBING_ROWS):
+        part = rows.iloc[start:start + _PROBING_ROWS]
+        best = np.argsort(-(np.stack(part["__v"].to_numpy()) @ centres.T), axis=1)[:, :n_probes]
+        out = part.iloc[np.repeat(np.arange(len(part)), best.shape[1])].reset_index(drop=True)
+        out["__c"] = best.ravel().astype(np.int32)
+        yield out
+
+
 def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols: Sequence[str],
                             n_clusters: int | None = None, n_probes: int = 24,
                             max_block: int = 20_000, seed: int = 0) -> DataFrame:
@@ -409,12 +421,7 @@ def approx_top_k_neighbours(items: DataFrame, *, vector: str, k: int, key_cols:
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            q = np.stack(pdf["__v"].to_numpy())
-            best = np.argsort(-(q @ centres.T), axis=1)[:, :n_probes]
-            rep = np.repeat(np.arange(len(pdf)), best.shape[1])
-            out = pdf.iloc[rep][[*key_cols, "__v"]].reset_index(drop=True)
-            out["__c"] = best.ravel().astype(np.int32)
-            yield out
+            yield from _probes(pdf, centres, n_probes)
 
     probe_schema = assigned.select(*key_cols, "__v", "__c").schema
     probes = assigned.select(*key_cols, "__v").mapInPandas(probe, probe_schema)

@@ -304,3 +304,17 @@ def test_scoring_long_vectors_copies_few_of_them_at_a_time():
     assert most < 100 << 20
     found = best.table().sort_values(["seed", "score"])
     assert np.allclose(found["score"].to_numpy().reshape(400, 100), np.sort(vectors @ vectors.T, axis=1)[:, -100:])
+
+
+def test_rows_look_for_their_clusters_a_few_at_a_time():
+    import pandas as pd
+
+    from cinedex.operators.similarity import _probes
+
+    rng = np.random.default_rng(10)
+    vectors, centres = rng.normal(size=(3000, 4)), rng.normal(size=(30, 4))
+    parts = list(_probes(pd.DataFrame({"id": range(3000), "__v": list(vectors)}), centres, 24))
+    assert max(len(p) for p in parts) <= 24 * 512
+    found = pd.concat(parts)
+    assert found["id"].tolist() == np.repeat(np.arange(3000), 24).tolist()
+    assert found["__c"].tolist() == np.argsort(-(vectors @ centres.T), axis=1)[:, :24].ravel().tolist()
